@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.operators.marts import DIM_COMPANY_SQL, STAGED_PRICES_SQL
+
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 
@@ -71,3 +73,27 @@ def sector_correlation(returns: DataFrame, dim: DataFrame, min_common: int = 60)
     ).select("sector", "symbol", "n_common", "correlation", "avg_peers")
 
 
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+_DIM, _SP = DIM_COMPANY_SQL, STAGED_PRICES_SQL
+
+SECTOR_BREADTH_SQL = """
+with sp as (""" + _SP + """),
+s as (select symbol, trading_date, cast(close_price as double) close,
+        case when count(*) over w = 20 then avg(cast(close_price as double)) over w end sma_20
+      from sp window w as (partition by symbol order by trading_date rows between 19 preceding and current row)),
+d as (""" + _DIM + """)
+select trading_date, d.sector, count(*) companies, count(*) filter (where close > sma_20) above,
+  count(*) filter (where close > sma_20) / count(*) breadth
+from s join d using (symbol) where sma_20 is not null group by trading_date, d.sector
+"""
+
+SECTOR_RETURNS_SQL = """
+with sp as (""" + _SP + """),
+r as (select symbol, case when lag(close_price) over w <> 0 then
+        cast(close_price - lag(close_price) over w as double) / cast(lag(close_price) over w as double) * 100 end ret
+      from sp window w as (partition by symbol order by trading_date)),
+d as (""" + _DIM + """)
+select d.sector, ret from r join d using (symbol) where ret is not null
+"""

@@ -224,3 +224,59 @@ def check_constraints(prices: DataFrame, companies: DataFrame) -> DataFrame:
         F.lit("company_info").alias("table_name"), F.col("symbol").alias("row_id"), F.lit("duplicate_key").alias("rule")
     )
     return price_rules.unionByName(price_dups).unionByName(company_rules).unionByName(company_dups).distinct()
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+CHECK_UNIQUE_SQL = """
+select symbol, date, count(*) n_records from stock_prices
+where symbol is not null and date is not null group by symbol, date having count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+select request_id, interval from fetch_requests
+where interval is not null and interval not in ('1min', '5min', '15min', '30min', '60min')
+"""
+
+CHECK_RELATIONSHIPS_SQL = """
+select symbol, count(*) n_rows from stock_prices
+where symbol is not null and symbol not in (select symbol from company_info where symbol is not null)
+group by symbol
+"""
+
+CHECK_RANGE_SQL = """
+select symbol, trading_date, low_price, close_price, high_price from (
+  select distinct symbol, date trading_date, cast(low as decimal(10,2)) low_price,
+    cast(close as decimal(10,2)) close_price, cast(high as decimal(10,2)) high_price
+  from stock_prices where close is not null)
+where close_price < low_price or close_price > high_price
+"""
+
+CHECK_NOT_NULL_SQL = """
+select distinct symbol, date trading_date, cast(open as decimal(10,2)) open_price, cast(high as decimal(10,2)) high_price,
+  cast(low as decimal(10,2)) low_price, cast(close as decimal(10,2)) close_price, volume
+from stock_prices where close is not null and volume is null
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+with p as (select *, symbol || '|' || strftime(date, '%Y-%m-%d') row_id from stock_prices),
+c as (select *, symbol row_id from company_info)
+select distinct * from (
+  select 'stock_prices' table_name, row_id, 'null_symbol' rule from p where symbol is null
+  union all select 'stock_prices', row_id, 'long_symbol' from p where length(symbol) > 10
+  union all select 'stock_prices', row_id, 'null_date' from p where date is null
+  union all select 'stock_prices', row_id, 'price_overflow' from p
+    where abs(open) >= 1e8 or abs(high) >= 1e8 or abs(low) >= 1e8 or abs(close) >= 1e8
+  union all select 'stock_prices', row_id, 'duplicate_key' from p
+    where symbol is not null and date is not null and (symbol, date) in
+      (select (symbol, date) from stock_prices group by symbol, date having count(*) > 1)
+  union all select 'company_info', row_id, 'long_symbol' from c where length(symbol) > 10
+  union all select 'company_info', row_id, 'null_name' from c where company_name is null
+  union all select 'company_info', row_id, 'long_name' from c where length(company_name) > 255
+  union all select 'company_info', row_id, 'long_sector' from c where length(sector) > 100
+  union all select 'company_info', row_id, 'long_industry' from c where length(industry) > 100
+  union all select 'company_info', row_id, 'long_country' from c where length(country) > 50
+  union all select 'company_info', row_id, 'long_currency' from c where length(currency) > 3
+  union all select 'company_info', row_id, 'eps_overflow' from c where abs(earnings_per_share) >= 1e8
+  union all select 'company_info', row_id, 'duplicate_key' from c
+    where symbol in (select symbol from company_info group by symbol having count(*) > 1))
+"""

@@ -279,3 +279,50 @@ def audit_records(payloads: DataFrame) -> DataFrame:
         "response",
         F.col("extracted_at").alias("created_at"),
     )
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+_CLEAN = "upper(trim(symbol, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+
+CLASSIFY_PAYLOADS_SQL = f"""
+select distinct payload_id, {_CLEAN} symbol,
+  case when not coalesce(json_valid(response), false) or json_type(response) <> 'OBJECT' then 'malformed'
+       when list_contains(json_keys(response), 'Error Message') then 'error'
+       when list_contains(json_keys(response), 'Note')
+            and coalesce(strpos(json_extract_string(response, '$.Note'), 'API call frequency') > 0, false)
+         then 'rate_limited'
+       else 'ok' end status
+from price_payloads
+"""
+
+PAYLOAD_STATS_SQL = f"""
+with p as (select distinct payload_id, {_CLEAN} symbol, response from price_payloads),
+k as (select payload_id, symbol,
+        case when coalesce(json_valid(response), false) and json_type(response) = 'OBJECT'
+              and json_type(response, '$."Time Series (Daily)"') = 'OBJECT'
+             then json_keys(response, '$."Time Series (Daily)"') end ks
+      from p)
+select payload_id, symbol, coalesce(len(list_distinct(ks)), 0) n_dates, list_max(ks) latest_date from k
+"""
+
+INGEST_OUTCOMES_SQL = f"""
+with u as (
+  select distinct {_CLEAN} symbol from fetch_requests where {_CLEAN} <> ''),
+c as (""" + CLASSIFY_PAYLOADS_SQL + """),
+d as (select symbol, count(*) attempts, bool_or(status = 'ok') daily_ok from c group by symbol),
+o as (select distinct symbol from company_overviews)
+select u.symbol, coalesce(d.attempts, 0) attempts, coalesce(d.daily_ok, false) daily_ok,
+  o.symbol is not null overview_ok,
+  coalesce(d.daily_ok, false) and o.symbol is not null success,
+  case when coalesce(d.attempts, 0) = 0 then 'no daily response'
+       when not coalesce(d.daily_ok, false) then 'daily fetch failed'
+       when o.symbol is null then 'no overview' end error
+from u left join d using (symbol) left join o on o.symbol = u.symbol
+"""
+
+INGEST_METRICS_SQL = """
+select count(*) filter (where success) successful, count(*) filter (where not success) failed, count(*) total,
+  case when count(*) > 0 then count(*) filter (where success) * 100.0 / count(*) end success_rate,
+  count(*) > 0 and count(*) filter (where success) = 0 run_failed
+from (""" + INGEST_OUTCOMES_SQL + """)
+"""

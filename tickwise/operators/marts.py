@@ -190,3 +190,35 @@ select trading_date, sector, count(distinct symbol) companies_count,
 from ch where prev_close is not null
 group by trading_date, sector
 """
+
+STAGED_COMPANIES_SQL = """
+select symbol, company_name, sector, industry, country, shares_outstanding, currency,
+  cast(earnings_per_share as decimal(10,2)) earnings_per_share
+from company_info where company_name is not null
+"""
+
+LATEST_PRICES_SQL = """
+with sp as (""" + STAGED_PRICES_SQL + """)
+select symbol, max(trading_date) trading_date, arg_max(close_price, trading_date) last_close_price,
+  arg_max(volume, trading_date) last_volume
+from sp group by symbol
+"""
+
+AVERAGE_DAILY_VOLUME_SQL = """
+with sp as (""" + STAGED_PRICES_SQL + """)
+select symbol, avg(volume) avg_daily_volume from sp where trading_date >= date '2024-06-01' group by symbol
+"""
+
+COMPANY_VALUATION_SQL = """
+with d as (""" + DIM_COMPANY_SQL + """)
+select symbol, market_cap, pe_ratio from d where last_close_price is not null
+"""
+
+DAILY_CHANGES_SQL = """
+with dim as (""" + DIM_COMPANY_SQL + """),
+sp as (""" + STAGED_PRICES_SQL + """)
+select sp.trading_date, sp.symbol, sp.close_price, sp.volume,
+  lag(sp.close_price) over (partition by sp.symbol order by sp.trading_date) prev_close,
+  dim.sector, dim.market_cap
+from sp join dim on sp.symbol = dim.symbol
+"""

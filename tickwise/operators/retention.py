@@ -22,3 +22,12 @@ def retention_tiers(raw: DataFrame, as_of: datetime, hot_days: int = HOT_DAYS, c
     age = F.datediff(F.lit(as_of_date(as_of)), F.col("date"))
     tier = F.when(age <= hot_days, "hot").when(age <= compressed_days, "compressed").otherwise("archived")
     return raw.dropDuplicates(["symbol", "date"]).select("*", age.alias("age_days"), tier.alias("tier"))
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+RETENTION_TIERS_SQL = """
+select *, cast(date '2024-07-01' - date as integer) age_days,
+  case when date '2024-07-01' - date <= 90 then 'hot' when date '2024-07-01' - date <= 365 then 'compressed'
+       else 'archived' end tier
+from (select distinct * from stock_prices)
+"""

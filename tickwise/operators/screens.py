@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.marts import DIM_COMPANY_SQL
+
 SCREEN_SECTORS = ("Technology", "Communication Services")
 SCREEN_COLUMNS = (
     "symbol",
@@ -126,3 +128,37 @@ def oversold_screen(screened: DataFrame, signals: DataFrame) -> DataFrame:
             F.col("band_signal").alias("band"),
         )
     )
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+SECTOR_SCREEN_SQL = """
+select symbol, company_name, sector, market_cap, pe_ratio, last_close_price, avg_daily_volume, currency
+from (""" + DIM_COMPANY_SQL + """)
+where sector in ('Technology', 'Communication Services') and market_cap is not null
+"""
+
+MARKET_CAP_SCREEN_SQL = """
+select symbol, company_name, sector, market_cap, cast(market_cap as double) / 1e9 market_cap_billions,
+  pe_ratio, last_close_price, avg_daily_volume, currency
+from (""" + SECTOR_SCREEN_SQL + """) where cast(market_cap as double) / 1e9 >= 10
+"""
+
+SECTOR_BREAKDOWN_SQL = """
+select sector, sum(market_cap_billions) market_cap_billions, count(*) companies_count,
+  sum(market_cap_billions) / sum(sum(market_cap_billions)) over () cap_share
+from (""" + MARKET_CAP_SCREEN_SQL + """) group by sector
+"""
+
+MARKET_CAP_HIERARCHY_SQL = """
+with s as (""" + MARKET_CAP_SCREEN_SQL + """)
+select 'all' level, null sector, null symbol, 'Tech Sector' label, sum(market_cap_billions) market_cap_billions from s
+union all
+select 'sector', sector, null, sector, sum(market_cap_billions) from s group by sector
+union all
+select 'symbol', sector, symbol, symbol, market_cap_billions from s
+"""
+
+MARKET_OVERVIEW_SQL = """
+select sum(market_cap_billions) total_market_cap_billions, avg(pe_ratio) avg_pe_ratio, count(*) companies_count
+from (""" + MARKET_CAP_SCREEN_SQL + """)
+"""

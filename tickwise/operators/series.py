@@ -26,13 +26,14 @@ def trailing(n: int, order: str = "trading_date") -> Window:
 
 
 def rolling_mean(c: str | Column, w: Window) -> Column:
-    """Mean over a window frame: an exact decimal sum divided last.
+    """Mean over a window frame, summed and divided in decimal, then made a double.
 
     Doubles are taken at their shortest decimal form, so two-decimal prices
-    sum without binary rounding and the mean is correctly rounded.
+    sum without binary rounding; a window of equal values has exactly that
+    value as its mean, which keeps ties (close equal to its average) ties.
     """
     x = F.col(c) if isinstance(c, str) else c
-    return F.sum(x.cast("decimal(38,18)")).over(w).cast("double") / F.count(x).over(w)
+    return (F.sum(x.cast("decimal(38,18)")).over(w) / F.count(x).over(w)).cast("double")
 
 
 def percent_change(now: Column, before: Column) -> Column:
@@ -169,3 +170,62 @@ def staged_as_raw(staged: DataFrame) -> DataFrame:
         to_price("close_price").alias("close"),
         "volume",
     )
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+_STAGED = """
+with sp as (
+  select distinct symbol, date as trading_date,
+    cast(open as decimal(10,2)) open_price, cast(high as decimal(10,2)) high_price,
+    cast(low as decimal(10,2)) low_price, cast(close as decimal(10,2)) close_price, volume
+  from stock_prices where close is not null)
+"""
+
+DAILY_RETURNS_SQL = _STAGED + """
+select symbol, trading_date, close_price, volume, prev_close,
+  case when prev_close <> 0 then cast(close_price - prev_close as double) / cast(prev_close as double) * 100 end
+    daily_return_pct
+from (select *, lag(close_price) over (partition by symbol order by trading_date) prev_close from sp)
+"""
+
+CLOSE_SERIES_SQL = _STAGED + """
+select trading_date, symbol, close_price from sp order by trading_date desc, symbol
+"""
+
+MOVING_AVERAGE_SQL = _STAGED + """
+select symbol, trading_date, close_price,
+  avg(cast(close_price as double)) over (partition by symbol order by trading_date
+    rows between 19 preceding and current row) ma_20
+from sp
+"""
+
+MOVING_AVERAGE_VOLUME_SQL = _STAGED + """
+select symbol, trading_date, volume,
+  avg(volume) over (partition by symbol order by trading_date rows between 19 preceding and current row)
+    avg_volume_20d
+from sp
+"""
+
+RECENT_PRICES_SQL = _STAGED + """
+select symbol, trading_date, open_price, high_price, low_price, close_price, volume
+from (select *, row_number() over (partition by symbol order by trading_date desc) rn from sp)
+where rn <= 180
+"""
+
+RESAMPLE_BARS_SQL = _STAGED + """,
+tagged as (
+  select *, 'week' grain, cast(date_trunc('week', trading_date) as date) period_start from sp
+  union all
+  select *, 'month' grain, cast(date_trunc('month', trading_date) as date) period_start from sp)
+select symbol, grain, period_start, arg_min_null(open_price, trading_date) open_price, max(high_price) high_price,
+  min(low_price) low_price, arg_max(close_price, trading_date) close_price, cast(sum(volume) as bigint) volume,
+  count(*) bar_count
+from tagged group by symbol, grain, period_start
+"""
+
+LIMIT_HISTORY_SQL = """
+select symbol, date, open, high, low, close, volume, created_at
+from (select *, row_number() over (partition by symbol order by date desc) rn
+      from (select distinct * from stock_prices))
+where rn <= 100
+"""

@@ -47,3 +47,16 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("payload"),
         F.col("_metadata.file_modification_time").alias("extracted_at"),
     )
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+_CLEAN = "upper(trim(symbol, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+
+READ_PAYLOADS_SQL = f"""
+select distinct 'TIME_SERIES_DAILY' endpoint, payload_id source_id, {_CLEAN} symbol, cast(null as varchar) interval,
+  response payload, extracted_at from price_payloads
+union all
+select distinct 'TIME_SERIES_INTRADAY', snapshot_id, {_CLEAN}, interval, response, extracted_at from intraday_payloads
+union all
+select distinct 'OVERVIEW', snapshot_id, {_CLEAN}, null, response, extracted_at from company_overviews
+"""
