@@ -81,6 +81,7 @@ def test_stored_table_rewrites_only_touched_buckets(spark, store_dir):
     folder = run_dir(spark, "test_price_table")
     table = PriceTable.create(spark, f"{folder}/prices", raw)
     before = table.read()
+    n_before = before.count()
     first = before.select("symbol").distinct().orderBy("symbol").first()["symbol"]
     bucket_of = before.where(F.col("symbol") == first).select(symbol_bucket().alias("b")).first()["b"]
     listing = {
@@ -88,7 +89,7 @@ def test_stored_table_rewrites_only_touched_buckets(spark, store_dir):
     }
     updates = spark.createDataFrame([(first, date(2030, 1, 2), d(1), d(2), d(0.5), d(1.5), 7)], UPDATES)
     after = table.upsert(updates, AS_OF)
-    assert after.count() == before.count() + 1
+    assert after.count() == n_before + 1
     for b, files in listing.items():
         if b != f"bucket={bucket_of}":
             assert sorted(os.listdir(f"{folder}/prices/{b}")) == files
