@@ -48,21 +48,30 @@ def meta_symbol(obj: Column) -> Column:
     return parse_object(obj[META_KEY])[META_SYMBOL]
 
 
-def last_entries(series: Column) -> Column:
-    """Entries of a map (key, value) keeping only the last occurrence of each key.
-
-    Entries are tagged with their negated position, sorted by (key, -pos) and
-    the first of each key is kept: a per-row sort, no shuffle.
-    """
+def sorted_entries(series: Column) -> Column:
+    """Entries of a map as (key, neg_pos, value), sorted by key, later occurrences first."""
     tagged = F.transform(
         F.map_entries(series),
         lambda e, i: F.struct(e["key"].alias("key"), (-i).alias("neg_pos"), e["value"].alias("value")),
     )
-    ordered = F.sort_array(tagged)
-    return F.filter(
-        ordered,
-        lambda e, i: F.when(i == 0, F.lit(True)).otherwise(e["key"] != F.element_at(ordered, i)["key"]),
+    return F.sort_array(tagged)
+
+
+def first_of_each_key(ordered: Column) -> Column:
+    """Keeps the first entry of each key of an array sorted by key.
+
+    Each entry is paired with the key before it (``arrays_zip`` of the array
+    and its keys shifted by one), so no lambda refers back to the array and
+    the array is evaluated once per row.
+    """
+    keys = F.transform(ordered, lambda e: e["key"])
+    shifted = F.concat(
+        F.array(F.lit(None).cast("string")),
+        F.slice(keys, 1, F.greatest(F.size(ordered) - 1, F.lit(0))),
     )
+    pairs = F.arrays_zip(ordered.alias("entry"), shifted.alias("prev"))
+    kept = F.filter(pairs, lambda p: p["prev"].isNull() | (p["prev"] != p["entry"]["key"]))
+    return F.transform(kept, lambda p: p["entry"])
 
 
 def distinct_key_count(series: Column) -> Column:

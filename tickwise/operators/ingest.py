@@ -21,19 +21,25 @@ from tickwise.functions.payloads import (
     BUNDLE_KEY,
     SERIES_KEY,
     distinct_key_count,
+    first_of_each_key,
     greatest_key,
-    last_entries,
     meta_symbol,
     parse_object,
     response_status,
+    sorted_entries,
 )
 
 NO_SAMPLE_NOTE = "No sample data available for "
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id (rows sharing an id are copies)."""
-    return payloads.dropDuplicates(["payload_id"])
+    """One row per payload_id.
+
+    Rows sharing an id are copies, so a distinct over whole rows is the same
+    and runs as a hash aggregate with a map-side step, without sorting the
+    response texts.
+    """
+    return payloads.distinct()
 
 
 def with_status(payloads: DataFrame) -> DataFrame:
@@ -113,13 +119,19 @@ def bar_entries(series: DataFrame) -> DataFrame:
     field that is absent reads as 0; a JSON null, non-numeric text or a price
     outside decimal(10,2) refuses the bar; volume is truncated toward zero.
     """
-    entries = series.select(
-        "payload_id",
-        "symbol",
-        "extracted_at",
-        F.inline(last_entries(parse_object(F.col("series")))),
-    ).select("payload_id", "symbol", "extracted_at", F.col("key").alias("date_key"), F.col("value").alias("bar_text"))
-    bar = parse_object(F.col("bar_text"))
+    ordered = series.select(
+        "payload_id", "symbol", "extracted_at", sorted_entries(parse_object(F.col("series"))).alias("_sorted")
+    )
+    # Each bar is parsed inside the array, so the parsed map is a column of
+    # the generator's output and every check below reads it once.
+    parsed = F.transform(
+        first_of_each_key(F.col("_sorted")),
+        lambda e: F.struct(
+            e["key"].alias("date_key"), e["value"].alias("bar_text"), parse_object(e["value"]).alias("_bar")
+        ),
+    )
+    entries = ordered.select("payload_id", "symbol", "extracted_at", F.inline(parsed))
+    bar = F.col("_bar")
     values, has_null, has_text, has_overflow = _field_checks(bar)
     date = F.when(F.col("date_key").rlike(DATE_KEY), F.try_to_date(F.col("date_key"), "yyyy-MM-dd"))
     reason = (
