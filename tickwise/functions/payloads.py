@@ -70,7 +70,9 @@ def first_of_each_key(ordered: Column) -> Column:
         F.slice(keys, 1, F.greatest(F.size(ordered) - 1, F.lit(0))),
     )
     pairs = F.arrays_zip(ordered.alias("entry"), shifted.alias("prev"))
-    kept = F.filter(pairs, lambda p: p["prev"].isNull() | (p["prev"] != p["entry"]["key"]))
+    kept = F.filter(
+        pairs, lambda p: p["entry"].isNotNull() & (p["prev"].isNull() | (p["prev"] != p["entry"]["key"]))
+    )
     return F.transform(kept, lambda p: p["entry"])
 
 
