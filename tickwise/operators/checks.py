@@ -251,11 +251,13 @@ select symbol, trading_date, low_price, close_price, high_price from (
 where close_price < low_price or close_price > high_price
 """
 
-CHECK_NOT_NULL_SQL = """
-select distinct symbol, date trading_date, cast(open as decimal(10,2)) open_price, cast(high as decimal(10,2)) high_price,
-  cast(low as decimal(10,2)) low_price, cast(close as decimal(10,2)) close_price, volume
-from stock_prices where close is not null and volume is null
-"""
+def _check_not_null_sql():
+    from tickwise.operators.marts import STAGED_PRICES_SQL
+
+    return "select * from (" + STAGED_PRICES_SQL + ") where volume is null"
+
+
+CHECK_NOT_NULL_SQL = _check_not_null_sql()
 
 CHECK_CONSTRAINTS_SQL = """
 with p as (select *, symbol || '|' || strftime(date, '%Y-%m-%d') row_id from stock_prices),
@@ -280,3 +282,15 @@ select distinct * from (
   union all select 'company_info', row_id, 'duplicate_key' from c
     where symbol in (select symbol from company_info group by symbol having count(*) > 1))
 """
+
+
+def _check_positive_sql():
+    from tickwise.operators.marts import FACT_MARKET_METRICS_SQL
+
+    return (
+        "select trading_date, sector, total_market_cap from (" + FACT_MARKET_METRICS_SQL + ")"
+        " where total_market_cap <= 0 or total_market_cap is null"
+    )
+
+
+CHECK_POSITIVE_SQL = _check_positive_sql()

@@ -201,3 +201,23 @@ def technical_indicators(
     if wanted:
         out = _recursive_pass(out, wanted, n, rsi_n, macd_spans, "close")
     return out
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+_CLOSES_SQL = """
+with sp as (select distinct symbol, date trading_date, cast(cast(close as decimal(10,2)) as double) close
+            from stock_prices where close is not null)
+"""
+
+SMA_SQL = _CLOSES_SQL + """
+select symbol, trading_date, close,
+  case when count(*) over w = 20 then avg(close) over w end sma_20
+from sp window w as (partition by symbol order by trading_date rows between 19 preceding and current row)
+"""
+
+BOLLINGER_BANDS_SQL = _CLOSES_SQL + """
+select symbol, trading_date, close, bb_middle, bb_middle + 2 * sd bb_upper, bb_middle - 2 * sd bb_lower
+from (select *, case when count(*) over w = 20 then avg(close) over w end bb_middle,
+        case when count(*) over w = 20 then stddev_pop(close) over w end sd
+      from sp window w as (partition by symbol order by trading_date rows between 19 preceding and current row))
+"""

@@ -150,11 +150,13 @@ def fact_market_metrics(changes: DataFrame, as_of: datetime) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
+AS_OF_SQL = "timestamptz '2024-07-01 18:30:00+00'"
+
 STAGED_PRICES_SQL = """
 select distinct symbol, date as trading_date,
   cast(open as decimal(10,2)) open_price, cast(high as decimal(10,2)) high_price,
   cast(low as decimal(10,2)) low_price, cast(close as decimal(10,2)) close_price,
-  volume
+  volume, """ + AS_OF_SQL + """ extracted_at, """ + AS_OF_SQL + """ transformed_at
 from stock_prices where close is not null
 """
 
@@ -168,7 +170,7 @@ select sc.symbol, sc.company_name, sc.sector, sc.industry, sc.country, sc.shares
   cast(lp.last_close_price * sc.shares_outstanding as decimal(31,2)) market_cap,
   case when cast(sc.earnings_per_share as decimal(10,2)) > 0
        then cast(lp.last_close_price as double) / cast(cast(sc.earnings_per_share as decimal(10,2)) as double) end pe_ratio,
-  lp.last_close_price, av.avg_daily_volume
+  lp.last_close_price, av.avg_daily_volume, """ + AS_OF_SQL + """ created_at, """ + AS_OF_SQL + """ last_updated_at
 from sc left join lp using (symbol) left join av using (symbol)
 """
 
@@ -186,14 +188,15 @@ select trading_date, sector, count(distinct symbol) companies_count,
   count(*) filter (where close_price < prev_close) losers_count,
   cast(sum(volume) as bigint) total_volume,
   avg(case when prev_close <> 0 then cast(close_price - prev_close as double) / cast(prev_close as double) * 100 end)
-    avg_price_change_pct
+    avg_price_change_pct, """ + AS_OF_SQL + """ calculated_at
 from ch where prev_close is not null
 group by trading_date, sector
 """
 
 STAGED_COMPANIES_SQL = """
 select symbol, company_name, sector, industry, country, shares_outstanding, currency,
-  cast(earnings_per_share as decimal(10,2)) earnings_per_share
+  cast(earnings_per_share as decimal(10,2)) earnings_per_share, """ + AS_OF_SQL + """ created_at,
+  """ + AS_OF_SQL + """ updated_at
 from company_info where company_name is not null
 """
 

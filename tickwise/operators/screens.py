@@ -135,6 +135,7 @@ SECTOR_SCREEN_SQL = """
 select symbol, company_name, sector, market_cap, pe_ratio, last_close_price, avg_daily_volume, currency
 from (""" + DIM_COMPANY_SQL + """)
 where sector in ('Technology', 'Communication Services') and market_cap is not null
+order by market_cap desc
 """
 
 MARKET_CAP_SCREEN_SQL = """

@@ -229,3 +229,22 @@ from (select *, row_number() over (partition by symbol order by date desc) rn
       from (select distinct * from stock_prices))
 where rn <= 100
 """
+
+
+def _market_data_sql():
+    from tickwise.operators.marts import DIM_COMPANY_SQL, STAGED_PRICES_SQL
+
+    return (
+        """
+with sp as (""" + STAGED_PRICES_SQL + """), d as (""" + DIM_COMPANY_SQL + """)
+select sp.symbol, sp.trading_date date, cast(open_price as double) open, cast(high_price as double) high,
+  cast(low_price as double) low, cast(close_price as double) close, cast(close_price as double) adjusted_close,
+  volume, d.sector, d.industry, d.market_cap
+from sp join d on sp.symbol = d.symbol
+where sp.trading_date > timestamptz '2024-07-01 18:30:00+00' - interval 180 day
+order by sp.symbol, sp.trading_date
+"""
+    )
+
+
+MARKET_DATA_SQL = _market_data_sql()
