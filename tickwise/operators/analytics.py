@@ -14,7 +14,8 @@ QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 def sector_breadth(ind: DataFrame, dim: DataFrame, n: int = 20) -> DataFrame:
     """Per (trading_date, sector): companies with an SMA, how many close above it, and the share.
 
-    ``ind`` holds per-symbol bars with ``close`` and ``sma_<n>``.
+    ``ind`` holds per-symbol bars with ``close`` and ``sma_<n>``; ``dim``
+    gives each company's sector (the staged companies or the dimension).
     """
     rows = ind.where(F.col(f"sma_{n}").isNotNull()).join(dim.select("symbol", "sector"), "symbol", "inner")
     return (

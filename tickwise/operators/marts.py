@@ -41,8 +41,13 @@ def average_daily_volume(staged: DataFrame, as_of: datetime, days: int = 30) ->
     )
 
 
+def market_cap_of(close: F.Column, shares: F.Column) -> F.Column:
+    """Close x shares as decimal(31,2); NULL when either is NULL."""
+    return (close * shares.cast("decimal(20,0)")).cast("decimal(31,2)")
+
+
 def _valuation(close: F.Column, shares: F.Column, eps: F.Column) -> tuple[F.Column, F.Column]:
-    market_cap = (close * shares.cast("decimal(20,0)")).cast("decimal(31,2)")
+    market_cap = market_cap_of(close, shares)
     pe_ratio = F.when(eps > 0, close.cast("double") / eps.cast("double"))
     return market_cap, pe_ratio
 
@@ -96,26 +101,29 @@ def dim_company(
     )
 
 
-def daily_changes(staged: DataFrame, dim: DataFrame) -> DataFrame:
-    """Each staged bar of a dimension company with its previous close, sector and cap.
+def daily_changes(staged: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each staged bar of a staged company with its previous close, sector and cap.
 
     ``prev_close`` is the close of the symbol's previous staged row however
-    many days back. The cap is the dimension's current one on every date,
-    as the sector fact defines it.
+    many days back. The cap is the company's current one (last close x
+    shares, as in :func:`dim_company`) on every date, as the sector fact
+    defines it. Previous and last close come from one window over the
+    symbol's bars, so prices are scanned and shuffled by symbol once.
     """
     w = Window.partitionBy("symbol").orderBy("trading_date")
-    return (
-        staged.select("symbol", "trading_date", "close_price", "volume")
-        .join(dim.select("symbol", "sector", "market_cap"), "symbol", "inner")
-        .select(
-            "trading_date",
-            "symbol",
-            "close_price",
-            "volume",
-            F.lag("close_price").over(w).alias("prev_close"),
-            "sector",
-            "market_cap",
-        )
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bars = staged.select(
+        "symbol",
+        "trading_date",
+        "close_price",
+        "volume",
+        F.lag("close_price").over(w).alias("prev_close"),
+        F.last("close_price").over(whole).alias("_last_close"),
+    )
+    joined = bars.join(companies.select("symbol", "sector", "shares_outstanding"), "symbol", "inner")
+    cap = market_cap_of(F.col("_last_close"), F.col("shares_outstanding"))
+    return joined.select(
+        "trading_date", "symbol", "close_price", "volume", "prev_close", "sector", cap.alias("market_cap")
     )
 
 

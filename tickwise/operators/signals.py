@@ -9,13 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.marts import market_cap_of
 from tickwise.operators.series import percent_change
 
 
 def _newest(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per symbol holding ``cols`` from its newest bar."""
-    newest = F.max_by(F.struct(*[F.col(c) for c in ["trading_date", *cols]]), "trading_date")
-    return df.groupBy("symbol").agg(newest.alias("_n")).select("symbol", "_n.*")
+    """One row per symbol holding ``cols`` from its newest bar.
+
+    One ``max_by`` per column keeps fixed-width buffers, so this stays a hash
+    aggregate; a symbol has one bar per date, so the picks agree.
+    """
+    picks = [F.max_by(c, "trading_date").alias(c) for c in cols]
+    return df.groupBy("symbol").agg(F.max("trading_date").alias("trading_date"), *picks)
 
 
 def rsi_label(rsi):
@@ -62,15 +67,18 @@ def with_previous_close(ind: DataFrame) -> DataFrame:
     return ind.withColumn("_prev_close", F.lag("close").over(w))
 
 
-def latest_quotes(ind: DataFrame, dim: DataFrame) -> DataFrame:
+def latest_quotes(ind: DataFrame, companies: DataFrame) -> DataFrame:
     """Latest price, change from the previous bar, RSI, volume and cap per company.
 
-    Symbols must be in both the bars and the dimension. The change is NULL on
-    a one-bar series and its percentage NULL when the previous close is 0.
+    Symbols must be in both the bars and ``companies`` (staged companies).
+    The cap is the newest close times shares outstanding, as the company
+    dimension defines it. The change is NULL on a one-bar series and its
+    percentage NULL when the previous close is 0.
     """
     last = _newest(with_previous_close(ind), ["close", "_prev_close", "rsi", "volume"])
     change = F.col("close") - F.col("_prev_close")
-    return last.join(dim.select("symbol", "market_cap"), "symbol", "inner").select(
+    cap = market_cap_of(F.col("close").try_cast("decimal(10,2)"), F.col("shares_outstanding"))
+    return last.join(companies.select("symbol", "shares_outstanding"), "symbol", "inner").select(
         "symbol",
         "trading_date",
         F.col("close").alias("latest_price"),
@@ -78,7 +86,7 @@ def latest_quotes(ind: DataFrame, dim: DataFrame) -> DataFrame:
         F.when(F.col("_prev_close") != 0, change / F.col("_prev_close") * 100.0).alias("price_change_pct"),
         "rsi",
         "volume",
-        "market_cap",
+        cap.alias("market_cap"),
     )
 
 

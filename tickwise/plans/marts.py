@@ -55,12 +55,11 @@ def dim_company(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_changes(spark: SparkSession, root: str) -> DataFrame:
     """Staged bars with previous close, sector and cap."""
-    return marts.daily_changes(staged_prices(spark, root), company_dimension(spark, root))
+    return marts.daily_changes(staged_prices(spark, root), staged_companies(spark, root))
 
 
 def fact_market_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The daily sector fact: companies, cap, gainers, losers, volume, mean change."""
     as_of = as_of_time(spark)
-    staged = staged_prices(spark, root)
-    dim = marts.dim_company(staged_companies(spark, root), staged, as_of)
-    return marts.fact_market_metrics(marts.daily_changes(staged, dim), as_of)
+    changes = marts.daily_changes(staged_prices(spark, root), staged_companies(spark, root))
+    return marts.fact_market_metrics(changes, as_of)

@@ -80,7 +80,7 @@ def layer_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "stg_daily_prices": staged,
         "stg_company_info": companies,
         "dim_company": dim,
-        "fact_market_metrics": marts.fact_market_metrics(marts.daily_changes(staged, dim), as_of),
+        "fact_market_metrics": marts.fact_market_metrics(marts.daily_changes(staged, companies), as_of),
     }
 
 

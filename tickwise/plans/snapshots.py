@@ -41,7 +41,7 @@ def intraday_load(spark: SparkSession, root: str) -> DataFrame:
 def overview_load(spark: SparkSession, root: str) -> DataFrame:
     """Overview snapshots appended, then each symbol's newest published as typed columns."""
     folder = run_dir(spark, "overview_load")
-    tables.company_overviews(spark, root).dropDuplicates(["snapshot_id"]).write.mode("append").parquet(
+    tables.company_overviews(spark, root).distinct().write.mode("append").parquet(
         f"{folder}/snapshots"
     )
     stored = spark.read.parquet(f"{folder}/snapshots")

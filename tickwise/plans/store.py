@@ -26,7 +26,7 @@ def publish(spark: SparkSession, root: str, folder: str) -> DataFrame:
     staged = staged_prices(spark, root)
     companies = staged_companies(spark, root)
     dim = marts.dim_company(companies, staged, as_of)
-    fact = marts.fact_market_metrics(marts.daily_changes(staged, dim), as_of)
+    fact = marts.fact_market_metrics(marts.daily_changes(staged, companies), as_of)
     return store.publish_layers(spark, folder, staged, companies, dim, fact)
 
 

@@ -65,7 +65,7 @@ def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
 def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Each company's latest quote."""
     ind = indicators.rsi(bars(spark, root).select(*KEY, "close", "volume"), 14)
-    return signals.latest_quotes(ind, company_dimension(spark, root))
+    return signals.latest_quotes(ind, staged_companies(spark, root))
 
 
 def rsi_signal(spark: SparkSession, root: str) -> DataFrame:
@@ -103,14 +103,14 @@ def all_signals(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Per sector and day: share of companies closing above their 20-row SMA."""
-    return analytics.sector_breadth(indicators.sma(closes(spark, root), 20), company_dimension(spark, root), 20)
+    return analytics.sector_breadth(indicators.sma(closes(spark, root), 20), staged_companies(spark, root), 20)
 
 
 def return_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Approximate percentiles of daily returns per sector."""
-    return analytics.return_distribution(series.daily_returns(staged_prices(spark, root)), company_dimension(spark, root))
+    return analytics.return_distribution(series.daily_returns(staged_prices(spark, root)), staged_companies(spark, root))
 
 
 def sector_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Each company's return correlation with its sector's mean return."""
-    return analytics.sector_correlation(series.daily_returns(staged_prices(spark, root)), company_dimension(spark, root))
+    return analytics.sector_correlation(series.daily_returns(staged_prices(spark, root)), staged_companies(spark, root))

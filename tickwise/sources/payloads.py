@@ -11,12 +11,12 @@ from tickwise.functions.columns import clean_symbol
 def read_payloads(prices: DataFrame, intraday: DataFrame, overviews: DataFrame) -> DataFrame:
     """All landed responses as (endpoint, source_id, symbol, interval, payload, extracted_at).
 
-    Repeated source rows appear once; payload text is unchanged even when it
-    does not parse; the symbol is trimmed and upper-cased.
+    Repeated source rows (copies) appear once; payload text is unchanged even
+    when it does not parse; the symbol is trimmed and upper-cased.
     """
 
     def shape(df, endpoint, id_col, interval):
-        return df.dropDuplicates([id_col]).select(
+        return df.distinct().select(
             F.lit(endpoint).alias("endpoint"),
             F.col(id_col).alias("source_id"),
             clean_symbol("symbol").alias("symbol"),

@@ -133,7 +133,7 @@ class BarStream:
         else:
             open_bars = spark.createDataFrame([], BAR_STATE)
             seen = spark.createDataFrame([], "trade_id bigint, trade_ts timestamp")
-        ticks = batch.dropDuplicates(["trade_id"]).join(seen.select("trade_id"), "trade_id", "left_anti")
+        ticks = batch.distinct().join(seen.select("trade_id"), "trade_id", "left_anti")
         attempt = f"{self.folder}/state/epoch={epoch}/attempt={uuid.uuid4().hex[:12]}"
         greatest_earlier(ticks, prior_max).write.parquet(f"{attempt}/ticks")
         ticks = spark.read.parquet(f"{attempt}/ticks")
