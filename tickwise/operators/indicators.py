@@ -56,19 +56,25 @@ def _frame(n: int) -> Window:
     return Window.partitionBy("symbol").orderBy("trading_date").rowsBetween(-(n - 1), 0)
 
 
-def sma(bars: DataFrame, n: int = 20, price: str = "close") -> DataFrame:
-    """Adds ``sma_<n>``: mean of the last ``n`` rows, NULL until the window is full."""
+def sma(bars: DataFrame, n: int = 20, price: str = "close", decimals: int | None = 2) -> DataFrame:
+    """Adds ``sma_<n>``: mean of the last ``n`` rows, NULL until the window is full.
+
+    ``decimals`` is the number of places prices are stored to (see
+    :func:`~tickwise.operators.series.rolling_mean`).
+    """
     w = _frame(n)
     full = F.count(price).over(w) == n
-    return bars.withColumn(f"sma_{n}", F.when(full, rolling_mean(price, w)))
+    return bars.withColumn(f"sma_{n}", F.when(full, rolling_mean(price, w, decimals)))
 
 
-def bollinger_bands(bars: DataFrame, n: int = 20, k: float = 2.0, price: str = "close") -> DataFrame:
+def bollinger_bands(
+    bars: DataFrame, n: int = 20, k: float = 2.0, price: str = "close", decimals: int | None = 2
+) -> DataFrame:
     """Adds ``bb_middle`` (the SMA) and ``bb_upper``/``bb_lower`` at ``k``
     population standard deviations either side; NULL until the window is full."""
     w = _frame(n)
     full = F.count(price).over(w) == n
-    middle = F.when(full, rolling_mean(price, w))
+    middle = F.when(full, rolling_mean(price, w, decimals))
     sd = F.when(full, F.stddev_pop(price).over(w))
     return (
         bars.withColumn("bb_middle", middle)
@@ -80,14 +86,14 @@ def bollinger_bands(bars: DataFrame, n: int = 20, k: float = 2.0, price: str = "
 
 
 def smooth(values: np.ndarray, alpha: float) -> np.ndarray:
-    """e[0] = x[0]; e[i] = (1 - alpha) * e[i-1] + alpha * x[i]."""
-    out = np.empty(len(values), dtype="float64")
-    keep = 1.0 - alpha
-    acc = 0.0
-    for i, v in enumerate(values.tolist()):
-        acc = v if i == 0 else keep * acc + alpha * v
-        out[i] = acc
-    return out
+    """e[0] = x[0]; e[i] = (1 - alpha) * e[i-1] + alpha * x[i].
+
+    pandas' ``ewm(adjust=False)`` runs this recursion in compiled code; the
+    inputs here never hold NaN, where the two would differ.
+    """
+    if len(values) == 0:
+        return np.empty(0, dtype="float64")
+    return pd.Series(values, dtype="float64").ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
 def ema_values(x: np.ndarray, span: int) -> np.ndarray:

@@ -25,15 +25,21 @@ def trailing(n: int, order: str = "trading_date") -> Window:
     return by_symbol(order).rowsBetween(-(n - 1), 0)
 
 
-def rolling_mean(c: str | Column, w: Window) -> Column:
-    """Mean over a window frame, summed and divided in decimal, then made a double.
-
-    Doubles are taken at their shortest decimal form, so two-decimal prices
-    sum without binary rounding; a window of equal values has exactly that
-    value as its mean, which keeps ties (close equal to its average) ties.
+def rolling_mean(c: str | Column, w: Window, decimals: int | None = 2) -> Column:
+    """Mean over a window frame, exact for prices with ``decimals`` places.
+
+    Prices are stored to the cent, so each value is summed as a whole number
+    of cents (a bigint, exact) and divided once by 100 x count: the mean is
+    correctly rounded, and a window of equal values has exactly that value
+    as its mean, which keeps ties (a close equal to its average) ties. With
+    ``decimals=None`` the values are averaged as doubles.
     """
     x = F.col(c) if isinstance(c, str) else c
-    return (F.sum(x.cast("decimal(38,18)")).over(w) / F.count(x).over(w)).cast("double")
+    if decimals is None:
+        return F.avg(x).over(w)
+    scale = 10**decimals
+    units = F.round(x * F.lit(scale)).cast("bigint")
+    return F.sum(units).over(w).cast("double") / (F.count(x).over(w) * F.lit(scale))
 
 
 def percent_change(now: Column, before: Column) -> Column:
