@@ -18,64 +18,78 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.upsert import raw_target, upsert_prices
 
-# Hash buckets of the stored raw price table; an upsert rewrites only the
-# buckets its updates touch.
-PRICE_BUCKETS = 64
-
-
-def symbol_bucket(buckets: int = PRICE_BUCKETS):
-    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
-
-
 class PriceTable:
     """A stored raw price table that this run created.
 
-    The table is partitioned by a hash bucket of the symbol and sorted by
-    (symbol, date) inside each file, so Parquet statistics skip data. Only a
-    table created through :meth:`create` is ever rewritten, and an upsert
-    rewrites only the buckets that its updates touch.
+    The table is partitioned by month of the bar date and sorted by
+    (symbol, date) inside each file, so Parquet statistics skip data. Daily
+    loads mostly restate and add recent bars, so an upsert rewrites only the
+    months its updates touch; older months are not read or rewritten. Only a
+    table created through :meth:`create` is ever rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int):
+    PARTITION = "month"
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, raw: DataFrame, buckets: int = PRICE_BUCKETS) -> "PriceTable":
+    def create(cls, spark: SparkSession, path: str, raw: DataFrame) -> "PriceTable":
         """Write a new table at ``path`` (which must not exist) from raw rows."""
-        table = cls(spark, path, buckets)
-        table._write(raw_target(raw), path, mode="errorifexists")
+        table = cls(spark, path)
+        table._write(table._start_rows(raw), path, mode="errorifexists")
         return table
 
+    def _start_rows(self, raw: DataFrame) -> DataFrame:
+        return raw_target(raw)
+
+    @staticmethod
+    def month_of(date_col="date"):
+        return F.date_format(F.col(date_col), "yyyy-MM")
+
     def _write(self, df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+        # A range split on (month, symbol) gives each task a contiguous slice,
+        # so a month is spread over several files without a file per task
+        # and month, and each file is sorted.
         writer = (
-            df.withColumn("bucket", symbol_bucket(self.buckets))
-            .repartition("bucket")
-            .sortWithinPartitions("symbol", "date")
+            df.withColumn(self.PARTITION, self.month_of())
+            .repartitionByRange(self.PARTITION, "symbol")
+            .sortWithinPartitions(self.PARTITION, "symbol", "date")
             .write.mode(mode)
         )
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("bucket").parquet(path)
+        writer.partitionBy(self.PARTITION).parquet(path)
+
+    def _read_all(self) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("bucket")
+        return self._read_all().drop(self.PARTITION)
+
+    def touched_months(self, updates: DataFrame) -> list[str]:
+        """Months holding an updated bar; at most one entry per calendar month."""
+        return sorted(r[0] for r in updates.select(self.month_of().alias("m")).distinct().collect())
+
+    def _merge(self, current: DataFrame, updates: DataFrame, when) -> DataFrame:
+        return upsert_prices(current, updates, when)
 
     def upsert(self, updates: DataFrame, as_of: datetime) -> DataFrame:
         """Merge ``updates`` (one row per key) and return the table as read back.
 
-        The touched buckets are read, merged and staged in a folder of this
-        table, then replace those buckets by dynamic partition overwrite;
-        rows of other buckets are not rewritten.
+        The touched months are read (partition pruning), merged and staged in a
+        folder of this table, then replace those months by dynamic partition
+        overwrite.
         """
-        upd = updates.withColumn("bucket", symbol_bucket(self.buckets))
-        touched = upd.select("bucket").distinct()
-        current = self.spark.read.parquet(self.path).join(touched, "bucket", "left_semi").drop("bucket")
-        merged = upsert_prices(current, upd.drop("bucket"), as_of)
+        months = self.touched_months(updates)
+        if not months:
+            return self.read()
+        current = self._read_all().where(F.col(self.PARTITION).isin(months)).drop(self.PARTITION)
+        merged = self._merge(current, updates, as_of)
         staging = f"{self.path}_staging/{uuid.uuid4().hex[:12]}"
         self._write(merged, staging, mode="errorifexists")
-        staged = self.spark.read.parquet(staging).drop("bucket")
+        staged = self.spark.read.parquet(staging).drop(self.PARTITION)
         self._write(staged, self.path, mode="overwrite", dynamic=True)
         return self.read()
 
