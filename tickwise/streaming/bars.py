@@ -24,15 +24,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.ticks import bar_start
+from tickwise.operators.ticks import bar_start, trade_order
 from tickwise.schemas import TRADE_TICKS
 
 BAR_MINUTES = 5
 LATENESS = timedelta(minutes=10)
 BAR_STATE = (
-    "symbol string, bar_start timestamp, first struct<trade_ts:timestamp,trade_id:bigint,price:double>, "
-    "last struct<trade_ts:timestamp,trade_id:bigint,price:double>, high double, low double, volume bigint, "
-    "trade_count bigint"
+    "symbol string, bar_start timestamp, first_key decimal(38,0), open double, last_key decimal(38,0), "
+    "close double, high double, low double, volume bigint, trade_count bigint"
 )
 
 
@@ -57,11 +56,17 @@ def greatest_earlier(ticks: DataFrame, prior_max) -> DataFrame:
 
 
 def partial_bars(ticks: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
-    """Mergeable bar aggregates of accepted ticks."""
-    point = F.struct("trade_ts", "trade_id", "price")
+    """Mergeable bar aggregates of accepted ticks.
+
+    Open and close carry the trade-order key of their trade, so partial bars
+    of different micro-batches merge with the same hash aggregates.
+    """
+    key = trade_order()
     return ticks.groupBy("symbol", bar_start("trade_ts", minutes).alias("bar_start")).agg(
-        F.min(point).alias("first"),
-        F.max(point).alias("last"),
+        F.min(key).alias("first_key"),
+        F.min_by("price", key).alias("open"),
+        F.max(key).alias("last_key"),
+        F.max_by("price", key).alias("close"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume"),
@@ -71,8 +76,10 @@ def partial_bars(ticks: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
 
 def merge_bars(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol", "bar_start").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
+        F.min("first_key").alias("first_key"),
+        F.min_by("open", "first_key").alias("open"),
+        F.max("last_key").alias("last_key"),
+        F.max_by("close", "last_key").alias("close"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.sum("volume").cast("bigint").alias("volume"),
@@ -81,16 +88,7 @@ def merge_bars(bars: DataFrame) -> DataFrame:
 
 
 def finished_bars(bars: DataFrame) -> DataFrame:
-    return bars.select(
-        "symbol",
-        "bar_start",
-        F.col("first.price").alias("open"),
-        "high",
-        "low",
-        F.col("last.price").alias("close"),
-        "volume",
-        "trade_count",
-    )
+    return bars.select("symbol", "bar_start", "open", "high", "low", "close", "volume", "trade_count")
 
 
 class BarStream:
