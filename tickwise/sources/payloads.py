@@ -42,8 +42,8 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.option("wholetext", True).option("recursiveFileLookup", False).text(path)
     return files.select(
-        F.col("endpoint") if "endpoint" in files.columns else F.lit(None).cast("string").alias("endpoint"),
-        clean_symbol(F.col("symbol")) if "symbol" in files.columns else F.lit(None).cast("string").alias("symbol"),
+        (F.col("endpoint") if "endpoint" in files.columns else F.lit(None).cast("string")).alias("endpoint"),
+        (clean_symbol(F.col("symbol")) if "symbol" in files.columns else F.lit(None).cast("string")).alias("symbol"),
         F.col("value").alias("payload"),
         F.col("_metadata.file_modification_time").alias("extracted_at"),
     )
