@@ -12,7 +12,6 @@ from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import duck_rows, same_value
 from tests.conftest import data_dir

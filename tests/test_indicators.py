@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import same_value
 from tests.conftest import data_dir
 from tickwise.operators import indicators, signals
+from tickwise.plans import marts as mart_jobs
 from tickwise.plans import technical
 
 WORKED = [10.0, 11.0, 13.0, 12.0, 12.0, 15.0]
@@ -170,7 +171,7 @@ def test_latest_quotes_change_and_cap(spark):
     per = {}
     for r in ind:
         per.setdefault(r["symbol"], []).append(r)
-    dims = {r["symbol"]: r for r in technical.company_dimension(spark, root).collect()}
+    dims = {r["symbol"]: r for r in mart_jobs.company_dimension(spark, root).collect()}
     assert set(quotes) == set(per) & set(dims)
     for s, q in quotes.items():
         rows = sorted(per[s], key=lambda r: r["trading_date"])

@@ -13,7 +13,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import to_price
 
 
 def by_symbol(order: str = "trading_date") -> Window:
@@ -165,19 +164,6 @@ def limit_history(raw: DataFrame, output_size: str = "compact", compact_points:
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= compact_points).drop("_rank")
 
 
-def staged_as_raw(staged: DataFrame) -> DataFrame:
-    """Staged bars under raw column names, prices as decimal."""
-    return staged.select(
-        "symbol",
-        F.col("trading_date").alias("date"),
-        to_price("open_price").alias("open"),
-        to_price("high_price").alias("high"),
-        to_price("low_price").alias("low"),
-        to_price("close_price").alias("close"),
-        "volume",
-    )
-
-
 # Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
 _STAGED = """
 with sp as (

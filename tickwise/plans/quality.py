@@ -71,8 +71,10 @@ def check_positive(spark: SparkSession, root: str) -> DataFrame:
 def layer_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The six tables of the layered store, computed from the raw tables."""
     as_of = as_of_time(spark)
-    staged = staged_prices(spark, root)
-    companies = staged_companies(spark, root)
+    # Staged frames feed their own checks, the dimension and the fact;
+    # checkpointing them (in the shared checkpoint folder) computes each once.
+    staged = staged_prices(spark, root).checkpoint()
+    companies = staged_companies(spark, root).checkpoint()
     dim = marts.dim_company(companies, staged, as_of)
     return {
         "raw_stock_prices": tables.stock_prices(spark, root),
