@@ -1,9 +1,9 @@
 """Writing to the layered store.
 
 Writers return DataFrames that read back what was written, so a caller can
-verify a write without collecting it. Intermediate results that feed an
-overwrite are first written to a staging folder of the same run, which cuts
-the lineage and means a lost executor only re-runs tasks of the current step.
+verify a write without collecting it. Overwrites are dynamic partition
+overwrites: Spark stages the new partitions and swaps them in at job commit,
+so a lost executor only re-runs tasks against intact inputs.
 """
 
 from __future__ import annotations
@@ -78,19 +78,17 @@ class PriceTable:
     def upsert(self, updates: DataFrame, as_of: datetime) -> DataFrame:
         """Merge ``updates`` (one row per key) and return the table as read back.
 
-        The touched months are read (partition pruning), merged and staged in a
-        folder of this table, then replace those months by dynamic partition
-        overwrite.
+        The touched months are read (partition pruning), merged and written
+        back by dynamic partition overwrite. Spark writes the new months to a
+        staging folder and swaps them in only when the job commits, so a task
+        lost mid-job re-reads intact inputs.
         """
         months = self.touched_months(updates)
         if not months:
             return self.read()
         current = self._read_all().where(F.col(self.PARTITION).isin(months)).drop(self.PARTITION)
         merged = self._merge(current, updates, as_of)
-        staging = f"{self.path}_staging/{uuid.uuid4().hex[:12]}"
-        self._write(merged, staging, mode="errorifexists")
-        staged = self.spark.read.parquet(staging).drop(self.PARTITION)
-        self._write(staged, self.path, mode="overwrite", dynamic=True)
+        self._write(merged, self.path, mode="overwrite", dynamic=True)
         return self.read()
 
 
