@@ -10,7 +10,7 @@ its end, exactly once, and is never revised.
 Spark's built-in watermark advances only between micro-batches, so it
 cannot apply this per-tick rule inside a batch. Each micro-batch therefore
 computes, for every tick, the greatest earlier trade time as a distributed
-prefix maximum: per received second, then within the second. Open bars,
+prefix maximum over hours, seconds and the ticks of each second. Open bars,
 the running maximum and the trade ids that can still be re-delivered are
 state, written as a new version per micro-batch under the stream's folder
 and committed last, so a replayed batch finds its work already done.
@@ -40,18 +40,34 @@ def greatest_earlier(ticks: DataFrame, prior_max) -> DataFrame:
 
     ``prior_max`` is the greatest trade time of earlier micro-batches (or
     None). Ticks are ordered by (received_at, trade_id) and must be unique
-    by trade_id.
+    by trade_id. The running maximum is built in three levels so no task
+    holds more than one hour of seconds or the batch's hourly maxima: a
+    prefix over hours (one row per hour), a prefix over the seconds of each
+    hour, and a prefix over the ticks of each second.
     """
-    sec = F.floor(F.unix_micros("received_at") / F.lit(1_000_000)).alias("_sec")
-    rows = ticks.withColumn("_sec", sec)
-    per_sec = rows.groupBy("_sec").agg(F.max("trade_ts").alias("_sec_max"))
-    before = Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_sec.select("_sec", F.max("_sec_max").over(before).alias("_before_sec"))
+    sec = F.floor(F.unix_micros("received_at") / F.lit(1_000_000))
+    rows = ticks.withColumn("_sec", sec).withColumn("_hour", F.floor(F.col("_sec") / F.lit(3600)))
+    per_sec = rows.groupBy("_hour", "_sec").agg(F.max("trade_ts").alias("_sec_max"))
+    per_hour = per_sec.groupBy("_hour").agg(F.max("_sec_max").alias("_hour_max"))
+    hours_before = per_hour.select(
+        "_hour",
+        F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_hour"),
+    )
+    secs_before = per_sec.select(
+        "_sec",
+        F.max("_sec_max")
+        .over(Window.partitionBy("_hour").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_sec"),
+    )
     within = Window.partitionBy("_sec").orderBy("received_at", "trade_id").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_within", F.max("trade_ts").over(within)).join(prefix, "_sec", "left")
+    rows = (
+        rows.withColumn("_within", F.max("trade_ts").over(within))
+        .join(secs_before, "_sec", "left")
+        .join(hours_before, "_hour", "left")
+    )
     prior = F.lit(prior_max).cast("timestamp")
-    return rows.withColumn("earlier_max", F.greatest("_within", "_before_sec", prior)).drop(
-        "_sec", "_within", "_before_sec"
+    return rows.withColumn("earlier_max", F.greatest("_within", "_before_sec", "_before_hour", prior)).drop(
+        "_sec", "_hour", "_within", "_before_sec", "_before_hour"
     )
 
 
