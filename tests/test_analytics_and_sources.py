@@ -197,3 +197,24 @@ def test_intraday_bars_match_brute_force(spark, store_dir):
     for k, (_, vals) in expected.items():
         g = got[k]
         assert [g["open"], g["high"], g["low"], g["close"], g["volume"]] == vals
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_gaps_match_brute_force(spark, folder):
+    from datetime import timedelta
+
+    from tickwise.plans import quality as quality_jobs
+
+    root = data_dir(folder)
+    per = {}
+    for r in tables.stock_prices(spark, root).select("symbol", "date").distinct().collect():
+        per.setdefault(r["symbol"], []).append(r["date"])
+    expected = set()
+    for s, days in per.items():
+        days.sort()
+        for a, b in zip(days, days[1:]):
+            missing = sum(1 for k in range(1, (b - a).days) if (a + timedelta(days=k)).weekday() < 5)
+            if missing >= 1:
+                expected.add((s, a + timedelta(days=1), b, missing))
+    got = {tuple(r) for r in quality_jobs.history_gaps(spark, root).collect()}
+    assert got == expected

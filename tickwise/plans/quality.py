@@ -46,6 +46,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(tables.stock_prices(spark, root), universe(spark, root), as_of_time(spark))
 
 
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing weekdays between consecutive raw bars of each symbol."""
+    return quality.history_gaps(tables.stock_prices(spark, root))
+
+
 def failure_digest(spark: SparkSession, root: str) -> DataFrame:
     """The failure alert's figures."""
     return quality.failure_digest(ingest_metrics(spark, root), quality_report(spark, root))
