@@ -41,3 +41,14 @@ def utc_date(ts: str | Column) -> Column:
 def exact_mean(dec: Column, n: Column) -> Column:
     """Mean of decimals as a double: exact decimal sum, divided last."""
     return dec.cast("double") / n
+
+
+def time_then_id(ts: str | Column, ident: str | Column) -> Column:
+    """One decimal(38,0) that orders rows by a timestamp, then by a 64-bit id.
+
+    A fixed-width key keeps ``max_by``/``min_by`` in hash aggregation, where
+    a struct key would force a sort of every row.
+    """
+    micros = F.unix_micros(col(ts)).cast("decimal(38,0)")
+    shifted = col(ident).cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
+    return (micros * F.lit(str(10**20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")

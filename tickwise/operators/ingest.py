@@ -67,6 +67,24 @@ def payload_stats(payloads: DataFrame) -> DataFrame:
     )
 
 
+CARRIER = "array<struct<symbol:string,series:string>>"
+
+
+def _carriers(top_symbol: Column, top_series: Column, bundle: Column, top_when: Column) -> Column:
+    """The series a response carries, as an array of (symbol, series text).
+
+    The top-level series (when ``top_when`` holds) and every series under
+    ``Additional Symbols`` come out of one pass over the response.
+    """
+    empty = F.array().cast(CARRIER)
+    top = F.when(top_when, F.array(F.struct(top_symbol.alias("symbol"), top_series.alias("series")))).otherwise(empty)
+    bundled = F.transform(
+        F.map_entries(F.coalesce(bundle, F.create_map().cast("map<string,string>"))),
+        lambda e: F.struct(e["key"].alias("symbol"), e["value"].alias("series")),
+    )
+    return F.concat(top.cast(CARRIER), bundled.cast(CARRIER))
+
+
 def series_rows(payloads: DataFrame, include_bundles: bool = False) -> DataFrame:
     """One row per (accepted response, series): payload_id, symbol, extracted_at, series text.
 
@@ -76,15 +94,15 @@ def series_rows(payloads: DataFrame, include_bundles: bool = False) -> DataFrame
     """
     rows = with_status(distinct_payloads(payloads)).where(F.col("status") == "ok")
     sym = F.coalesce(clean_symbol(meta_symbol(F.col("_obj"))), clean_symbol("symbol"))
-    top = rows.where(F.col("_obj")[SERIES_KEY].isNotNull()).select(
-        "payload_id", sym.alias("symbol"), "extracted_at", F.col("_obj")[SERIES_KEY].alias("series")
-    )
+    series = F.col("_obj")[SERIES_KEY]
     if not include_bundles:
-        return top
-    bundled = rows.select(
-        "payload_id", "extracted_at", F.explode(parse_object(F.col("_obj")[BUNDLE_KEY])).alias("symbol", "series")
+        return rows.where(series.isNotNull()).select(
+            "payload_id", sym.alias("symbol"), "extracted_at", series.alias("series")
+        )
+    bundle = parse_object(F.col("_obj")[BUNDLE_KEY])
+    return rows.select(
+        "payload_id", "extracted_at", F.inline(_carriers(sym, series, bundle, series.isNotNull()))
     ).select("payload_id", "symbol", "extracted_at", "series")
-    return top.unionByName(bundled)
 
 
 def _field_checks(bar: Column) -> tuple[list[Column], Column, Column, Column]:
@@ -175,17 +193,23 @@ def split_price_bundle(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     the note ``no data``.
     """
     rows = with_status(distinct_payloads(payloads)).where(F.col("status") == "ok")
-    bundle = parse_object(F.col("_obj")[BUNDLE_KEY])
-    bundled = rows.select(
-        "payload_id", "extracted_at", F.explode(bundle).alias("symbol", "series")
+    parsed = rows.select(
+        "payload_id",
+        "extracted_at",
+        F.col("_obj")[SERIES_KEY].alias("_top"),
+        clean_symbol(meta_symbol(F.col("_obj"))).alias("_top_symbol"),
+        parse_object(F.col("_obj")[BUNDLE_KEY]).alias("_bundle"),
+    )
+    top_when = (
+        F.col("_top").isNotNull()
+        & F.col("_top_symbol").isNotNull()
+        & ~F.coalesce(F.map_contains_key(F.col("_bundle"), F.col("_top_symbol")), F.lit(False))
     )
-    top_symbol = clean_symbol(meta_symbol(F.col("_obj")))
-    top = rows.where(
-        F.col("_obj")[SERIES_KEY].isNotNull()
-        & top_symbol.isNotNull()
-        & ~F.coalesce(F.map_contains_key(bundle, top_symbol), F.lit(False))
-    ).select("payload_id", "extracted_at", top_symbol.alias("symbol"), F.col("_obj")[SERIES_KEY].alias("series"))
-    carriers = bundled.unionByName(top).withColumn("_series", parse_object(F.col("series")))
+    carriers = parsed.select(
+        "payload_id",
+        "extracted_at",
+        F.inline(_carriers(F.col("_top_symbol"), F.col("_top"), F.col("_bundle"), top_when)),
+    ).withColumn("_series", parse_object(F.col("series")))
     chosen = carriers.groupBy("symbol").agg(
         F.max_by(
             F.struct(
