@@ -3,7 +3,7 @@ co-movement with the sector."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.marts import DIM_COMPANY_SQL, STAGED_PRICES_SQL
@@ -49,8 +49,8 @@ def sector_correlation(returns: DataFrame, dim: DataFrame, min_common: int = 60)
 
     The sector's return on a date is the mean over the sector's companies
     that have one; each company is compared with that series over its own
-    dates. This is linear in the bars: one aggregate by (date, sector), a
-    join back, and one aggregate per symbol. Companies with fewer than
+    dates. This is linear in the bars: one window by (sector, date) for the
+    sector's return and one aggregate per symbol. Companies with fewer than
     ``min_common`` dates, or a constant series on either side, are omitted.
     """
     rows = (
@@ -58,10 +58,8 @@ def sector_correlation(returns: DataFrame, dim: DataFrame, min_common: int = 60)
         .join(dim.where(F.col("sector").isNotNull()).select("symbol", "sector"), "symbol", "inner")
         .select("symbol", "sector", "trading_date", F.col("daily_return_pct").alias("r"))
     )
-    sector_day = rows.groupBy("sector", "trading_date").agg(
-        F.avg("r").alias("sector_r"), F.count(F.lit(1)).alias("sector_n")
-    )
-    paired = rows.join(sector_day, ["sector", "trading_date"], "inner")
+    day = Window.partitionBy("sector", "trading_date")
+    paired = rows.withColumn("sector_r", F.avg("r").over(day)).withColumn("sector_n", F.count(F.lit(1)).over(day))
     stats = paired.groupBy("sector", "symbol").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.corr("r", "sector_r").alias("correlation"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -186,6 +186,7 @@ def check_constraints(prices: DataFrame, companies: DataFrame) -> DataFrame:
         return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]))
 
     price_key = F.concat_ws("|", F.col("symbol"), F.col("date").cast("string"))
+    key_rows = F.count(F.lit(1)).over(Window.partitionBy("symbol", "date"))
     price_rules = prices.select(
         price_key.alias("row_id"),
         rules(
@@ -194,17 +195,11 @@ def check_constraints(prices: DataFrame, companies: DataFrame) -> DataFrame:
                 ("long_symbol", too_long("symbol", 10)),
                 ("null_date", F.col("date").isNull()),
                 ("price_overflow", over("open") | over("high") | over("low") | over("close")),
+                ("duplicate_key", F.col("symbol").isNotNull() & F.col("date").isNotNull() & (key_rows > 1)),
             ]
         ).alias("rules"),
     ).select(F.lit("stock_prices").alias("table_name"), "row_id", F.explode("rules").alias("rule"))
-    price_dups = (
-        check_unique(prices, ["symbol", "date"])
-        .select(
-            F.lit("stock_prices").alias("table_name"),
-            F.concat_ws("|", F.col("symbol"), F.col("date").cast("string")).alias("row_id"),
-            F.lit("duplicate_key").alias("rule"),
-        )
-    )
+    symbol_rows = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
     company_rules = companies.select(
         F.col("symbol").alias("row_id"),
         rules(
@@ -217,13 +212,11 @@ def check_constraints(prices: DataFrame, companies: DataFrame) -> DataFrame:
                 ("long_country", too_long("country", 50)),
                 ("long_currency", too_long("currency", 3)),
                 ("eps_overflow", over("earnings_per_share")),
+                ("duplicate_key", F.col("symbol").isNotNull() & (symbol_rows > 1)),
             ]
         ).alias("rules"),
     ).select(F.lit("company_info").alias("table_name"), "row_id", F.explode("rules").alias("rule"))
-    company_dups = check_unique(companies, "symbol").select(
-        F.lit("company_info").alias("table_name"), F.col("symbol").alias("row_id"), F.lit("duplicate_key").alias("rule")
-    )
-    return price_rules.unionByName(price_dups).unionByName(company_rules).unionByName(company_dups).distinct()
+    return price_rules.unionByName(company_rules).distinct()
 
 
 # Reference SQL (DuckDB, over views named as the raw tables) used by the tests.

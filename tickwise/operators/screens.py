@@ -99,21 +99,32 @@ def sector_breakdown(screened: DataFrame) -> DataFrame:
 def market_cap_hierarchy(screened: DataFrame, root_label: str = "Tech Sector") -> DataFrame:
     """Cap in billions at three levels: everything, each sector, each symbol.
 
-    The root comes from a global aggregate, so it exists (with a NULL cap)
-    even when the screen is empty; sectors and symbols come from a rollup.
+    One rollup gives all three levels. A rollup of an empty screen has no
+    root row, so a one-row default root is merged in by ``max``, which keeps
+    the rollup's total when there is one.
     """
+    rolled = screened.rollup("sector", "symbol").agg(F.sum("market_cap").alias("_cap"), F.grouping_id().alias("_gid"))
+    level = F.when(F.col("_gid") == 0, "symbol").when(F.col("_gid") == 1, "sector").otherwise("all")
+    label = (
+        F.when(F.col("_gid") == 0, F.col("symbol"))
+        .when(F.col("_gid") == 1, F.col("sector"))
+        .otherwise(F.lit(root_label))
+    )
+    nodes = rolled.select(
+        level.alias("level"), "sector", "symbol", label.alias("label"), billions(F.col("_cap")).alias("market_cap_billions")
+    )
     null = F.lit(None).cast("string")
-    root = screened.agg(billions(F.sum("market_cap")).alias("market_cap_billions")).select(
+    default_root = screened.sparkSession.range(1).select(
         F.lit("all").alias("level"), null.alias("sector"), null.alias("symbol"), F.lit(root_label).alias("label"),
-        "market_cap_billions",
+        F.lit(None).cast("double").alias("market_cap_billions"),
     )
-    rolled = screened.rollup("sector", "symbol").agg(F.sum("market_cap").alias("_cap"), F.grouping_id().alias("_gid"))
-    level = F.when(F.col("_gid") == 0, "symbol").otherwise("sector")
-    label = F.when(F.col("_gid") == 0, F.col("symbol")).otherwise(F.col("sector"))
-    branches = rolled.where(F.col("_gid") < 3).select(
-        level.alias("level"), "sector", "symbol", label.alias("label"), billions(F.col("_cap")).alias("market_cap_billions")
+    roots = (
+        nodes.where(F.col("level") == "all")
+        .unionByName(default_root)
+        .groupBy("level", "sector", "symbol", "label")
+        .agg(F.max("market_cap_billions").alias("market_cap_billions"))
     )
-    return root.unionByName(branches)
+    return roots.unionByName(nodes.where(F.col("level") != "all"))
 
 
 def oversold_screen(screened: DataFrame, signals: DataFrame) -> DataFrame:
