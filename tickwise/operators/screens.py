@@ -118,13 +118,13 @@ def market_cap_hierarchy(screened: DataFrame, root_label: str = "Tech Sector") -
         F.lit("all").alias("level"), null.alias("sector"), null.alias("symbol"), F.lit(root_label).alias("label"),
         F.lit(None).cast("double").alias("market_cap_billions"),
     )
-    roots = (
-        nodes.where(F.col("level") == "all")
-        .unionByName(default_root)
+    # Every node is unique by (level, sector, symbol), so the merge only
+    # changes the root; it is one small aggregate over the screened companies.
+    return (
+        nodes.unionByName(default_root)
         .groupBy("level", "sector", "symbol", "label")
         .agg(F.max("market_cap_billions").alias("market_cap_billions"))
     )
-    return roots.unionByName(nodes.where(F.col("level") != "all"))
 
 
 def oversold_screen(screened: DataFrame, signals: DataFrame) -> DataFrame:
