@@ -218,3 +218,19 @@ def test_history_gaps_match_brute_force(spark, folder):
                 expected.add((s, a + timedelta(days=1), b, missing))
     got = {tuple(r) for r in quality_jobs.history_gaps(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_oversold_screen_agrees_with_screen_and_signals(spark, folder):
+    root = data_dir(folder)
+    screened = {r["symbol"]: r for r in market.market_cap_screen(spark, root).collect()}
+    sig = {r["symbol"]: r for r in technical.all_signals(spark, root).collect()}
+    expected = {
+        s: (r["company_name"], r["market_cap_billions"], sig[s]["rsi"], sig[s]["trend_signal"], sig[s]["band_signal"])
+        for s, r in screened.items()
+        if s in sig and sig[s]["rsi_signal"] == "oversold"
+    }
+    got = {r["symbol"]: tuple(r)[1:] for r in market.oversold_screen(spark, root).collect()}
+    assert set(got) == set(expected)
+    for s, v in expected.items():
+        assert all(same_value(a, b) for a, b in zip(got[s], v))

@@ -127,6 +127,38 @@ def market_cap_hierarchy(screened: DataFrame, root_label: str = "Tech Sector") -
     )
 
 
+def oversold_from_signals(
+    companies: DataFrame, signals: DataFrame, sectors: Iterable[str] = SCREEN_SECTORS, min_billions: float = 10
+) -> DataFrame:
+    """The oversold screen in one pass over the bars.
+
+    ``signals`` has one row per symbol from its newest bar (``close``,
+    ``rsi`` and the three signals), so the screen's cap, newest close x
+    shares, comes from the same pass as the signals; ``companies`` are the
+    staged companies.
+    """
+    from tickwise.operators.marts import market_cap_of
+
+    cap = market_cap_of(F.col("close").try_cast("decimal(10,2)"), F.col("shares_outstanding"))
+    screened = (
+        companies.where(F.col("sector").isin(list(sectors)))
+        .select("symbol", "company_name", "shares_outstanding")
+        .join(signals, "symbol", "inner")
+        .withColumn("market_cap", cap)
+        .where(F.col("market_cap").isNotNull())
+        .withColumn("market_cap_billions", billions(F.col("market_cap")))
+        .where(F.col("market_cap_billions") >= F.lit(float(min_billions)))
+    )
+    return screened.where(F.col("rsi_signal") == "oversold").select(
+        "symbol",
+        "company_name",
+        "market_cap_billions",
+        "rsi",
+        F.col("trend_signal").alias("trend"),
+        F.col("band_signal").alias("band"),
+    )
+
+
 def oversold_screen(screened: DataFrame, signals: DataFrame) -> DataFrame:
     """Screened companies whose newest RSI is oversold, with trend and band signals.
 

@@ -103,17 +103,26 @@ def lookback_start(as_of: datetime, days: int):
     return (as_of - timedelta(days=days)).date() + timedelta(days=1)
 
 
-def market_data(staged: DataFrame, dim: DataFrame, as_of: datetime, days: int = 180, symbols=None) -> DataFrame:
+def market_data(staged: DataFrame, companies: DataFrame, as_of: datetime, days: int = 180, symbols=None) -> DataFrame:
     """The technical page's bars: the last ``days`` of bars with sector, industry and cap.
 
-    Prices become doubles and ``adjusted_close`` copies the close. Rows are
-    ordered by symbol, then date.
+    ``companies`` are the staged companies. A symbol appears only when it has
+    bars in the look-back, and then its newest bar is among them, so the cap
+    (newest close x shares, as in the company dimension) comes from a window
+    over those bars without reading the older history. Prices become
+    doubles and ``adjusted_close`` copies the close. Rows are ordered by
+    symbol, then date.
     """
     bars = staged.where(F.col("trading_date") >= F.lit(lookback_start(as_of, days)))
     if symbols is not None:
         bars = bars.where(F.col("symbol").isin(list(symbols)))
+    whole = Window.partitionBy("symbol").orderBy("trading_date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    bars = bars.withColumn("_last_close", F.last("close_price").over(whole))
+    cap = (F.col("_last_close") * F.col("shares_outstanding").cast("decimal(20,0)")).cast("decimal(31,2)")
     return (
-        bars.join(dim.select("symbol", "sector", "industry", "market_cap"), "symbol", "inner")
+        bars.join(companies.select("symbol", "sector", "industry", "shares_outstanding"), "symbol", "inner")
         .select(
             "symbol",
             F.col("trading_date").alias("date"),
@@ -125,7 +134,7 @@ def market_data(staged: DataFrame, dim: DataFrame, as_of: datetime, days: int =
             "volume",
             "sector",
             "industry",
-            "market_cap",
+            cap.alias("market_cap"),
         )
         .orderBy("symbol", "date")
     )

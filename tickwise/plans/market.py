@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import screens
-from tickwise.plans.marts import company_dimension
+from tickwise.plans.marts import company_dimension, staged_companies
 from tickwise.plans.technical import all_signals
 
 
@@ -57,4 +57,4 @@ def market_page(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def oversold_screen(spark: SparkSession, root: str) -> DataFrame:
     """Large screened companies whose newest RSI is oversold."""
-    return screens.oversold_screen(screened(spark, root), all_signals(spark, root))
+    return screens.oversold_from_signals(staged_companies(spark, root), all_signals(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.config import as_of_time
 from tickwise.operators import series
-from tickwise.plans.marts import company_dimension, staged_prices
+from tickwise.plans.marts import staged_companies, staged_prices
 from tickwise.sources import tables
 
 
@@ -37,7 +37,7 @@ def recent_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def market_data(spark: SparkSession, root: str) -> DataFrame:
     """The last 180 days of bars with sector, industry and cap."""
-    return series.market_data(staged_prices(spark, root), company_dimension(spark, root), as_of_time(spark), 180)
+    return series.market_data(staged_prices(spark, root), staged_companies(spark, root), as_of_time(spark), 180)
 
 
 def resample_bars(spark: SparkSession, root: str) -> DataFrame:
