@@ -10,7 +10,10 @@ its end, exactly once, and is never revised.
 Spark's built-in watermark advances only between micro-batches, so it
 cannot apply this per-tick rule inside a batch. Each micro-batch therefore
 computes, for every tick, the greatest earlier trade time as a distributed
-prefix maximum over hours, seconds and the ticks of each second. Open bars,
+prefix maximum: the batch is split into balanced ranges of arrival order, a
+window gives the running maximum inside each range and a prefix over the
+ranges' maxima adds what came before, so a burst of ticks in one second is
+spread over many tasks. Open bars,
 the running maximum and the trade ids that can still be re-delivered are
 state, written as a new version per micro-batch under the stream's folder
 and committed last, so a replayed batch finds its work already done.
@@ -35,39 +38,38 @@ BAR_STATE = (
 )
 
 
+def arrival_ranges(ticks: DataFrame) -> DataFrame:
+    """Adds ``_range``: ticks split into contiguous, balanced ranges of arrival order.
+
+    The split is on (received_at, trade_id); trade ids are unique after
+    de-duplication, so even a burst that fills one second is spread over
+    ranges. The range number must be stored with the rows (it is fixed once
+    written), so that later steps agree on it.
+    """
+    return ticks.repartitionByRange("received_at", "trade_id").withColumn("_range", F.spark_partition_id())
+
+
 def greatest_earlier(ticks: DataFrame, prior_max) -> DataFrame:
     """Adds ``earlier_max``: the greatest trade_ts among ticks received before each tick.
 
+    ``ticks`` carry ``_range`` from :func:`arrival_ranges` (as stored);
     ``prior_max`` is the greatest trade time of earlier micro-batches (or
-    None). Ticks are ordered by (received_at, trade_id) and must be unique
-    by trade_id. The running maximum is built in three levels so no task
-    holds more than one hour of seconds or the batch's hourly maxima: a
-    prefix over hours (one row per hour), a prefix over the seconds of each
-    hour, and a prefix over the ticks of each second.
+    None). Within a range a window gives the running maximum; across ranges
+    a prefix over the ranges' maxima (one row per range) adds what came
+    before. Every task holds one balanced range.
     """
-    sec = F.floor(F.unix_micros("received_at") / F.lit(1_000_000))
-    rows = ticks.withColumn("_sec", sec).withColumn("_hour", F.floor(F.col("_sec") / F.lit(3600)))
-    per_sec = rows.groupBy("_hour", "_sec").agg(F.max("trade_ts").alias("_sec_max"))
-    per_hour = per_sec.groupBy("_hour").agg(F.max("_sec_max").alias("_hour_max"))
-    hours_before = per_hour.select(
-        "_hour",
-        F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_hour"),
-    )
-    secs_before = per_sec.select(
-        "_sec",
-        F.max("_sec_max")
-        .over(Window.partitionBy("_hour").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_sec"),
-    )
-    within = Window.partitionBy("_sec").orderBy("received_at", "trade_id").rowsBetween(Window.unboundedPreceding, -1)
-    rows = (
-        rows.withColumn("_within", F.max("trade_ts").over(within))
-        .join(secs_before, "_sec", "left")
-        .join(hours_before, "_hour", "left")
+    per_range = ticks.groupBy("_range").agg(F.max("trade_ts").alias("_range_max"))
+    before_range = per_range.select(
+        "_range",
+        F.max("_range_max")
+        .over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_range"),
     )
+    within = Window.partitionBy("_range").orderBy("received_at", "trade_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = ticks.withColumn("_within", F.max("trade_ts").over(within)).join(before_range, "_range", "left")
     prior = F.lit(prior_max).cast("timestamp")
-    return rows.withColumn("earlier_max", F.greatest("_within", "_before_sec", "_before_hour", prior)).drop(
-        "_sec", "_hour", "_within", "_before_sec", "_before_hour"
+    return rows.withColumn("earlier_max", F.greatest("_within", "_before_range", prior)).drop(
+        "_range", "_within", "_before_range"
     )
 
 
@@ -149,7 +151,8 @@ class BarStream:
             seen = spark.createDataFrame([], "trade_id bigint, trade_ts timestamp")
         ticks = batch.distinct().join(seen.select("trade_id"), "trade_id", "left_anti")
         attempt = f"{self.folder}/state/epoch={epoch}/attempt={uuid.uuid4().hex[:12]}"
-        greatest_earlier(ticks, prior_max).write.parquet(f"{attempt}/ticks")
+        arrival_ranges(ticks).write.parquet(f"{attempt}/arrivals")
+        greatest_earlier(spark.read.parquet(f"{attempt}/arrivals"), prior_max).write.parquet(f"{attempt}/ticks")
         ticks = spark.read.parquet(f"{attempt}/ticks")
         batch_max = ticks.agg(F.max("trade_ts")).first()[0]
         new_max = max([t for t in (prior_max, batch_max) if t is not None], default=None)
