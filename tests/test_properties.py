@@ -50,7 +50,7 @@ def test_history_versions_do_not_overlap(spark):
             assert a["valid_to"] == b["valid_from"] and a["valid_from"] < b["valid_from"]
 
 
-def test_contract_run_has_every_check(spark):
+def test_declared_checks_all_run(spark):
     rows = quality_jobs.run_contracts(spark, data_dir("sf0.01")).collect()
     assert len(rows) == 28
     assert all(r["passed"] == (r["failures"] == 0) for r in rows)

@@ -1,7 +1,7 @@
-"""Generic data checks and the declared column contracts.
+"""Generic data checks and the declared column checks of the layered store.
 
-Each check returns the failing rows (an empty result passes). The contract
-run evaluates all checks of a table in a single aggregate pass.
+Each check returns the failing rows (an empty result passes). Running the
+declared checks evaluates all checks of a table in a single aggregate pass.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def check_range(df: DataFrame, column: str, low: str | Column | None, high: str
     return df.where(cond)
 
 
-# The declared column contracts of the layered store: (table, column, check).
+# The declared column checks of the layered store: (table, column, check).
 DECLARED_CHECKS = (
     ("raw_stock_prices", "symbol", "not_null"),
     ("raw_stock_prices", "date", "not_null"),
