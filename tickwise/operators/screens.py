@@ -51,9 +51,11 @@ def market_cap_screen(screened: DataFrame, min_billions: float = 10) -> DataFram
     )
 
 
-def company_profiles(screened: DataFrame) -> DataFrame:
+def company_profiles(screened: DataFrame, symbols=None) -> DataFrame:
     """Display label, header and formatted figures per screened company.
 
+    ``symbols`` restricts the companies shown.
+
     Figures are rounded half up on their decimal value before formatting:
     the cap in billions and the price to cents, the P/E to two places ('N/A'
     when missing) and the mean volume to a whole number with thousands
@@ -62,6 +64,8 @@ def company_profiles(screened: DataFrame) -> DataFrame:
     cap_billions = (F.round(F.col("market_cap"), -7) / F.lit(1_000_000_000)).cast("decimal(38,2)").cast("string")
     pe = F.round(F.col("pe_ratio").cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string")
     volume = F.round(F.col("avg_daily_volume").cast("decimal(38,6)"), 0)
+    if symbols is not None:
+        screened = screened.where(F.col("symbol").isin(list(symbols)))
     return screened.select(
         "symbol",
         F.concat_ws(" - ", "symbol", "company_name").alias("label"),

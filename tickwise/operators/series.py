@@ -78,13 +78,16 @@ def moving_average_volume(staged: DataFrame, n: int = 20) -> DataFrame:
     return staged.select("symbol", "trading_date", "volume", mean.alias(f"avg_volume_{n}d"))
 
 
-def recent_prices(staged: DataFrame, n: int = 180) -> DataFrame:
+def recent_prices(staged: DataFrame, n: int = 180, symbols=None) -> DataFrame:
     """Each symbol's newest ``n`` bars, oldest first within a symbol.
 
     A rank filter over the symbol window (planned as a per-group limit); the
     result stays partitioned by symbol and is sorted inside each partition,
-    so no second shuffle is needed for the order.
+    so no second shuffle is needed for the order. ``symbols`` restricts the
+    symbols (the filter reaches the scan).
     """
+    if symbols is not None:
+        staged = staged.where(F.col("symbol").isin(list(symbols)))
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("trading_date").desc()))
     return (
         staged.withColumn("_rank", rank)
