@@ -157,3 +157,14 @@ def test_retention_keeps_every_row(spark, store_dir, folder):
     tiers = store_jobs.retention_tiers(spark, root)
     assert tiers.count() == tables.stock_prices(spark, root).dropDuplicates(["symbol", "date"]).count()
     assert {r["tier"] for r in tiers.select("tier").distinct().collect()} <= {"hot", "compressed", "archived"}
+
+
+def test_missing_symbols_stop_the_load(spark, store_dir):
+    from tickwise.operators.quality import QualityGateError
+
+    root = data_dir("sf0.01")
+    with pytest.raises(QualityGateError):
+        ingest_jobs.run_daily_ingest(spark, root, raise_on_failure=True)
+    run = ingest_jobs.run_daily_ingest(spark, root, raise_on_failure=False)
+    status = spark.read.parquet(f"{run.folder}/run_status").first()
+    assert status["run_failed"] and status["errors"] > 0

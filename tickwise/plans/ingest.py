@@ -132,13 +132,18 @@ def run_daily_ingest(spark: SparkSession, root: str, raise_on_failure: bool = Tr
     audited = append_audit(ingest.audit_records(landed), f"{folder}/api_responses")
     quality.quality_report(prices, universe(spark, root), as_of).write.parquet(f"{folder}/quality_report")
     report = spark.read.parquet(f"{folder}/quality_report")
-    failed = False
+    failed, error = False, None
     try:
         quality.gate(report)
-    except quality.QualityGateError:
-        failed = True
-        if raise_on_failure:
-            raise
+    except quality.QualityGateError as exc:
+        failed, error = True, exc
+    status = report.agg(
+        F.count_if(F.col("severity") == "error").alias("errors"),
+        F.count_if(F.col("severity") == "warning").alias("warnings"),
+    ).select(F.lit(failed).alias("run_failed"), "errors", "warnings", F.lit(audited).alias("audited"))
+    status.write.parquet(f"{folder}/run_status")
+    if error is not None and raise_on_failure:
+        raise error
     return IngestRun(folder, prices, report, failed, audited)
 
 
