@@ -61,3 +61,15 @@ def store_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the store root."""
     return f"{store_root(spark)}/tickwise/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the cluster's checkpoint folder when one is set.
+
+    Without a checkpoint folder the frame is returned as is and recomputed
+    where it is used again; this never picks a folder of its own.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df

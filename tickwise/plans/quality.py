@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.config import as_of_time
+from tickwise.config import as_of_time, cut_lineage
 from tickwise.operators import checks, marts, quality
 from tickwise.plans.ingest import ingest_metrics
 from tickwise.plans.marts import fact_market_metrics, staged_companies, staged_prices
@@ -78,8 +78,8 @@ def layer_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     as_of = as_of_time(spark)
     # Staged frames feed their own checks, the dimension and the fact;
     # checkpointing them (in the shared checkpoint folder) computes each once.
-    staged = staged_prices(spark, root).checkpoint()
-    companies = staged_companies(spark, root).checkpoint()
+    staged = cut_lineage(staged_prices(spark, root))
+    companies = cut_lineage(staged_companies(spark, root))
     dim = marts.dim_company(companies, staged, as_of)
     return {
         "raw_stock_prices": tables.stock_prices(spark, root),
