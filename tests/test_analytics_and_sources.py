@@ -234,3 +234,23 @@ def test_oversold_screen_agrees_with_screen_and_signals(spark, folder):
     assert set(got) == set(expected)
     for s, v in expected.items():
         assert all(same_value(a, b) for a, b in zip(got[s], v))
+
+
+def test_payload_lines(spark):
+    from tickwise.sources.payloads import read_payload_lines
+
+    folder = tempfile.mkdtemp(prefix="lines-")
+    # Made-up bulk file for the test: two envelopes and one broken line.
+    with open(os.path.join(folder, "bulk.jsonl"), "w") as f:
+        f.write(json.dumps({"endpoint": "TIME_SERIES_DAILY", "symbol": " aaa ", "payload": '{"Note": "x"}',
+                            "extracted_at": "2024-07-01T12:00:00Z"}) + "\n")
+        f.write(json.dumps({"endpoint": "OVERVIEW", "symbol": "BBB", "payload": "{}",
+                            "extracted_at": "2024-07-02T12:00:00Z"}) + "\n")
+        f.write("{not json\n")
+    rows = read_payload_lines(spark, folder).collect()
+    good = [r for r in rows if r["_corrupt_record"] is None]
+    assert {(r["endpoint"], r["symbol"], r["payload"]) for r in good} == {
+        ("TIME_SERIES_DAILY", "AAA", '{"Note": "x"}'),
+        ("OVERVIEW", "BBB", "{}"),
+    }
+    assert sum(1 for r in rows if r["_corrupt_record"] is not None) == 1

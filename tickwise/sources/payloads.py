@@ -49,6 +49,34 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# One landed response per line of a bulk file.
+ENVELOPE = "endpoint string, symbol string, interval string, payload string, extracted_at timestamp"
+
+
+def read_payload_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk loads: JSON Lines files of envelopes (endpoint, symbol, interval, payload, extracted_at).
+
+    ``payload`` is the response as JSON text (a string field), kept unchanged;
+    a line that is not an envelope is kept with NULL fields and its text in
+    ``_corrupt_record`` so it can be quarantined rather than lost.
+    """
+    schema = ENVELOPE + ", _corrupt_record string"
+    rows = (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
+    return rows.select(
+        "endpoint",
+        clean_symbol("symbol").alias("symbol"),
+        "interval",
+        "payload",
+        "extracted_at",
+        "_corrupt_record",
+    )
+
+
 # Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
 _CLEAN = "upper(trim(symbol, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 
