@@ -195,3 +195,30 @@ def test_dashboard_uses_the_look_back_only(spark):
         exp = brute_force([r["close"] for r in rows])
         assert same_value(d["rsi"], exp["rsi"][-1])
         assert d["trading_date"] == rows[-1]["trading_date"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dashboard_matches_brute_force(spark, folder):
+    root = data_dir(folder)
+    companies = {r["symbol"] for r in mart_jobs.staged_companies(spark, root).collect()}
+    bars = technical.bars(spark, root).where(F.col("trading_date") >= F.lit(date(2024, 1, 4))).collect()
+    per = {}
+    for r in bars:
+        if r["symbol"] in companies:
+            per.setdefault(r["symbol"], []).append(r)
+    got = {r["symbol"]: r for r in technical.technical_dashboard(spark, root).collect()}
+    assert set(got) == set(per)
+    for s, rows in per.items():
+        rows.sort(key=lambda r: r["trading_date"])
+        closes = [r["close"] for r in rows]
+        exp = brute_force(closes)
+        last, prev = closes[-1], (closes[-2] if len(closes) > 1 else None)
+        change = None if prev is None else last - prev
+        pct = None if prev in (None, 0) else (last - prev) / prev * 100
+        rsi, sma, up, lo = exp["rsi"][-1], exp["sma_20"][-1], exp["bb_upper"][-1], exp["bb_lower"][-1]
+        g = got[s]
+        assert g["close"] == last and g["volume"] == rows[-1]["volume"]
+        assert same_value(g["change"], change) and same_value(g["change_pct"], pct) and same_value(g["rsi"], rsi)
+        assert g["rsi_signal"] == ("neutral" if rsi is None else "overbought" if rsi > 70 else "oversold" if rsi < 30 else "neutral")
+        assert g["trend_signal"] == ("bullish" if sma is not None and last > sma else "bearish")
+        assert g["band_signal"] == (None if up is None else "resistance" if last >= up else "support" if last <= lo else None)

@@ -213,3 +213,63 @@ def test_flatten_matches_brute_force(spark, folder):
     assert got == accepted
     got_bad = {(r["payload_id"], r["date_key"]): r["reason"] for r in ingest_jobs.rejected_price_rows(spark, root).collect()}
     assert got_bad == rejected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_bundle_split_matches_brute_force(spark, folder):
+    root = data_dir(folder)
+    universe = {r["symbol"].strip().upper() for r in tables.fetch_requests(spark, root).collect()} - {""}
+    best = {}
+    for r in tables.price_payloads(spark, root).dropDuplicates(["payload_id"]).collect():
+        try:
+            obj = json.loads(r["response"])
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or "Error Message" in obj:
+            continue
+        if "Note" in obj and "API call frequency" in str(obj["Note"]):
+            continue
+        carried = {}
+        bundle = obj.get("Additional Symbols")
+        if isinstance(bundle, dict):
+            carried.update({s: v for s, v in bundle.items()})
+        meta = obj.get("Meta Data") if isinstance(obj.get("Meta Data"), dict) else {}
+        top = meta.get("2. Symbol")
+        if top is not None and "Time Series (Daily)" in obj and top.strip().upper() not in carried:
+            carried[top.strip().upper()] = obj["Time Series (Daily)"]
+        for s, series in carried.items():
+            rank = (r["extracted_at"], r["payload_id"])
+            if s not in best or rank > best[s][0]:
+                keys = list(series) if isinstance(series, dict) else []
+                best[s] = (rank, r["payload_id"], len(set(keys)), max(keys) if keys else None)
+    expected = {
+        s: (best[s][1], best[s][2], best[s][3], None) if s in best else (None, 0, None, "no data") for s in universe
+    }
+    got = {r["symbol"]: tuple(r)[1:] for r in ingest_jobs.split_price_bundle(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upsert_preview_matches_brute_force(spark, folder):
+    from tickwise.operators import upsert
+
+    root = data_dir(folder)
+    target = {(r["symbol"], r["date"]): tuple(r)[2:7] for r in upsert.raw_target(tables.stock_prices(spark, root)).collect()}
+    newest = {}
+    for r in ingest_jobs.flatten_daily_prices(spark, root).collect():
+        k = (r["symbol"], r["date"])
+        rank = (r["extracted_at"], r["payload_id"])
+        if k not in newest or rank > newest[k][0]:
+            newest[k] = (rank, (r["open"], r["high"], r["low"], r["close"], r["volume"]))
+    expected = {}
+    for (s, d), (_, values) in newest.items():
+        e = expected.setdefault(s, [0, 0, 0, None])
+        if (s, d) not in target:
+            e[0] += 1
+        elif target[(s, d)] == values:
+            e[2] += 1
+        else:
+            e[1] += 1
+            e[3] = d if e[3] is None or d < e[3] else e[3]
+    got = {r["symbol"]: list(tuple(r)[1:]) for r in ingest_jobs.upsert_preview(spark, root).collect()}
+    assert got == expected

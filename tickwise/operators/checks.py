@@ -287,3 +287,35 @@ def _check_positive_sql():
 
 
 CHECK_POSITIVE_SQL = _check_positive_sql()
+
+
+def _run_contracts_sql():
+    from tickwise.operators.marts import DIM_COMPANY_SQL, FACT_MARKET_METRICS_SQL, STAGED_COMPANIES_SQL, STAGED_PRICES_SQL
+
+    sources = {
+        "raw_stock_prices": "stock_prices",
+        "raw_company_info": "company_info",
+        "stg_daily_prices": "(" + STAGED_PRICES_SQL + ")",
+        "stg_company_info": "(" + STAGED_COMPANIES_SQL + ")",
+        "dim_company": "(" + DIM_COMPANY_SQL + ")",
+        "fact_market_metrics": "(" + FACT_MARKET_METRICS_SQL + ")",
+    }
+    parts = []
+    for table, column, check in DECLARED_CHECKS:
+        src = sources[table]
+        if check == "not_null":
+            count = f"(select count(*) from {src} where {column} is null)"
+        elif check == "positive":
+            count = f"(select count(*) from {src} where {column} <= 0 or {column} is null)"
+        else:
+            count = (
+                f"(select count(*) from (select {column} from {src} where {column} is not null"
+                f" group by {column} having count(*) > 1))"
+            )
+        parts.append(
+            f"select '{table}' table_name, '{column}' column_name, '{check}' check_name, {count} failures"
+        )
+    return "select *, failures = 0 passed from (\n" + "\nunion all\n".join(parts) + "\n)"
+
+
+RUN_CONTRACTS_SQL = _run_contracts_sql()
