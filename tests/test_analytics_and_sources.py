@@ -254,3 +254,24 @@ def test_payload_lines(spark):
         ("OVERVIEW", "BBB", "{}"),
     }
     assert sum(1 for r in rows if r["_corrupt_record"] is not None) == 1
+
+
+def test_profiles_match_python_formatting(spark):
+    from decimal import ROUND_HALF_UP
+
+    root = data_dir("sf0.01")
+    screened = {r["symbol"]: r for r in market.market_cap_screen(spark, root).collect()}
+    got = {r["symbol"]: r for r in market.company_profiles(spark, root).collect()}
+    assert set(got) == set(screened)
+    for s, r in screened.items():
+        cap = (r["market_cap"] / Decimal(10**9)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        pe = "N/A" if r["pe_ratio"] is None else str(Decimal(repr(r["pe_ratio"])).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        vol = "nan" if r["avg_daily_volume"] is None else "{:,}".format(
+            int(Decimal(repr(r["avg_daily_volume"])).quantize(Decimal("1"), ROUND_HALF_UP))
+        )
+        g = got[s]
+        assert (g["label"], g["header"]) == (f"{s} - {r['company_name']}", f"{r['company_name']} ({s})")
+        assert g["market_cap_text"] == f"${cap}B"
+        assert g["pe_text"] == pe
+        assert g["last_price_text"] == f"${r['last_close_price']}"
+        assert g["avg_volume_text"] == vol

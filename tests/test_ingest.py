@@ -273,3 +273,27 @@ def test_upsert_preview_matches_brute_force(spark, folder):
             e[3] = d if e[3] is None or d < e[3] else e[3]
     got = {r["symbol"]: list(tuple(r)[1:]) for r in ingest_jobs.upsert_preview(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_matches_brute_force(spark, store_dir, folder):
+    root = data_dir(folder)
+    expected = {}
+    for r in tables.price_payloads(spark, root).dropDuplicates(["payload_id"]).collect():
+        try:
+            obj = json.loads(r["response"])
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or "Error Message" in obj:
+            continue
+        if "Note" in obj and "API call frequency" in str(obj["Note"]):
+            continue
+        params = json.loads(r["request_params"])
+        key = params.get("apikey")
+        kept = {k: str(v) for k, v in params.items() if k != "apikey" and (key is None or key not in str(v))}
+        expected[r["payload_id"]] = (r["endpoint"], kept, r["response"])
+    got = {
+        r["payload_id"]: (r["endpoint"], dict(r["request_params"]), r["response"])
+        for r in ingest_jobs.audit_responses(spark, root).collect()
+    }
+    assert got == expected
