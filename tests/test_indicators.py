@@ -222,3 +222,12 @@ def test_dashboard_matches_brute_force(spark, folder):
         assert g["rsi_signal"] == ("neutral" if rsi is None else "overbought" if rsi > 70 else "oversold" if rsi < 30 else "neutral")
         assert g["trend_signal"] == ("bullish" if sma is not None and last > sma else "bearish")
         assert g["band_signal"] == (None if up is None else "resistance" if last >= up else "support" if last <= lo else None)
+
+
+def test_volume_average_of_null_volumes_is_null(spark):
+    from tickwise.operators import series
+
+    rows = [("AAA", date(2024, 1, 1) + timedelta(days=i), None) for i in range(3)]
+    staged = spark.createDataFrame(rows, "symbol string, trading_date date, volume bigint")
+    out = series.moving_average_volume(staged).collect()
+    assert [r["avg_volume_20d"] for r in out] == [None, None, None]

@@ -96,7 +96,7 @@ def sector_breakdown(screened: DataFrame) -> DataFrame:
         "sector",
         billions(F.col("_cap")).alias("market_cap_billions"),
         "companies_count",
-        (F.col("_cap").cast("double") / total.cast("double")).alias("cap_share"),
+        F.try_divide(F.col("_cap").cast("double"), total.cast("double")).alias("cap_share"),
     )
 
 

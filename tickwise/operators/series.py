@@ -38,7 +38,7 @@ def rolling_mean(c: str | Column, w: Window, decimals: int | None = 2) -> Column
         return F.avg(x).over(w)
     scale = 10**decimals
     units = F.round(x * F.lit(scale)).cast("bigint")
-    return F.sum(units).over(w).cast("double") / (F.count(x).over(w) * F.lit(scale))
+    return F.try_divide(F.sum(units).over(w).cast("double"), F.count(x).over(w) * F.lit(scale))
 
 
 def percent_change(now: Column, before: Column) -> Column:
@@ -74,7 +74,8 @@ def moving_average(staged: DataFrame, n: int = 20) -> DataFrame:
 def moving_average_volume(staged: DataFrame, n: int = 20) -> DataFrame:
     """``avg_volume_<n>d``: mean of non-NULL volumes over up to ``n`` rows."""
     w = trailing(n)
-    mean = F.sum("volume").over(w).cast("double") / F.count("volume").over(w)
+    # NULL, not an error, when every volume in the frame is NULL.
+    mean = F.try_divide(F.sum("volume").over(w).cast("double"), F.count("volume").over(w))
     return staged.select("symbol", "trading_date", "volume", mean.alias(f"avg_volume_{n}d"))
 
 
