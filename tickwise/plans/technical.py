@@ -96,8 +96,13 @@ def technical_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_signals(spark: SparkSession, root: str) -> DataFrame:
-    """Per symbol: newest RSI and the three signals, from one indicator pass."""
-    ind = indicators.technical_indicators(bars(spark, root), ["sma", "bollinger", "rsi"])
+    """Per symbol: newest close, RSI and the three signals, from one indicator pass.
+
+    Only close and volume are carried, so the grouped pass moves no more
+    columns than the signals need.
+    """
+    ind = bars(spark, root).select(*KEY, "close", "volume")
+    ind = indicators.rsi(indicators.bollinger_bands(indicators.sma(ind, 20), 20, 2.0), 14)
     return signals.dashboard_summary(ind, 20)
 
 
