@@ -90,8 +90,10 @@ def technical_dashboard(spark: SparkSession, root: str) -> DataFrame:
     companies = staged_companies(spark, root).select("symbol")
     start = series.lookback_start(as_of, 180)
     recent = staged.where(F.col("trading_date") >= F.lit(start)).join(companies, "symbol", "left_semi")
-    # The page shows RSI, the SMA trend and the bands; EMA and MACD do not reach the summary.
-    ind = indicators.technical_indicators(indicators.indicator_bars(recent), ["sma", "bollinger", "rsi"])
+    # The page shows RSI, the SMA trend and the bands; EMA and MACD do not reach
+    # the summary, and only close and volume are carried through the passes.
+    ind = indicators.indicator_bars(recent).select(*KEY, "close", "volume")
+    ind = indicators.rsi(indicators.bollinger_bands(indicators.sma(ind, 20), 20, 2.0), 14)
     return signals.dashboard_summary(ind, 20)
 
 
