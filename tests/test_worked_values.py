@@ -70,3 +70,31 @@ def test_sector_fact_after_three_days(spark):
         assert (r["gainers_count"], r["losers_count"]) == (1, 0)
         assert r["total_volume"] == volume
         assert r["avg_price_change_pct"] == pytest.approx(change, abs=1e-6)
+
+
+def test_quality_gate_boundaries(spark):
+    from datetime import timedelta
+
+    from tickwise.operators import quality
+
+    as_of = datetime(2024, 7, 1, 18, 30, tzinfo=timezone.utc)
+    rows = []
+    # Made-up histories for the test: FIVE ends 5 days before as_of, SIX ends 6 days before.
+    for symbol, last, n in [("FIVE", date(2024, 6, 26), 100), ("SIX", date(2024, 6, 25), 99)]:
+        for k in range(n):
+            rows.append((symbol, last - timedelta(days=k), 1.0, 2.0, 0.5, 1.5, 10, LOADED))
+    rows.append(("NEG", date(2024, 7, 1), -1.0, 2.0, 0.5, -1.5, 10, LOADED))
+    rows.append(("ZERO", date(2024, 7, 1), 1.0, 2.0, 0.5, 1.5, 0, LOADED))
+    raw = spark.createDataFrame(rows, PRICES)
+    universe = spark.createDataFrame([("FIVE",), ("SIX",), ("NEG",), ("ZERO",), ("GONE",)], "symbol string")
+    report = {(r["category"], r["symbol"], r["issue"]): r["value"] for r in quality.quality_report(raw, universe, as_of).collect()}
+    assert report == {
+        ("missing_data", "GONE", "missing"): None,
+        ("stale_data", "SIX", "stale"): 6,
+        ("data_anomalies", "SIX", "insufficient_history"): 99,
+        ("data_anomalies", "NEG", "insufficient_history"): 1,
+        ("data_anomalies", "ZERO", "insufficient_history"): 1,
+        ("data_anomalies", "ZERO", "invalid_values"): 1,
+    }
+    with pytest.raises(quality.QualityGateError):
+        quality.gate(quality.quality_report(raw, universe, as_of))
