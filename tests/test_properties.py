@@ -106,3 +106,27 @@ def test_symbol_windows_are_partitioned(spark):
     plan = technical.technical_indicators(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert plan.count("FlatMapGroupsInPandas") == 1
+
+
+ZONE_SENSITIVE = [
+    (mart_jobs.fact_market_metrics, ["trading_date", "sector"]),
+    (tick_jobs.ohlcv_bars, ["symbol", "bar_start"]),
+    (tick_jobs.late_tick_report, ["symbol", "day"]),
+    (tick_jobs.tick_daily_reconciliation, ["symbol", "date"]),
+    (series_jobs.market_data, ["symbol", "date"]),
+    (series_jobs.resample_bars, ["symbol", "grain", "period_start"]),
+    (quality_jobs.stale_symbols, ["symbol"]),
+]
+
+
+@pytest.mark.parametrize("job,key", ZONE_SENSITIVE, ids=lambda x: getattr(x, "__name__", "key"))
+def test_results_do_not_depend_on_session_zone(spark, job, key):
+    root = data_dir("odd")
+    c1, r1 = spark_rows(job(spark, root))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        c2, r2 = spark_rows(job(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(c2, r2, c1, r1, key=key, label=job.__name__)
