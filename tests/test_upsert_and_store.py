@@ -168,3 +168,41 @@ def test_missing_symbols_stop_the_load(spark, store_dir):
     run = ingest_jobs.run_daily_ingest(spark, root, raise_on_failure=False)
     status = spark.read.parquet(f"{run.folder}/run_status").first()
     assert status["run_failed"] and status["errors"] > 0
+
+
+def test_snapshot_stores_merge_with_what_is_stored(spark):
+    from tickwise.operators import snapshots
+
+    t1 = datetime(2024, 6, 1, tzinfo=timezone.utc)
+    t2 = datetime(2024, 6, 2, tzinfo=timezone.utc)
+    # Made-up intraday and overview responses for the test.
+    first = spark.createDataFrame(
+        [(1, "aaa", "5min", '{"a": 1}', t1), (2, "BBB", "5min", '{"b": 1}', t1)],
+        "snapshot_id bigint, symbol string, interval string, response string, extracted_at timestamp",
+    )
+    stored = snapshots.save_intraday_snapshots(first, AS_OF)
+    again = spark.createDataFrame(
+        [(3, "AAA", "5min", '{"a": 2}', t1), (4, "CCC", "5min", '{"c": 1}', t2)],
+        "snapshot_id bigint, symbol string, interval string, response string, extracted_at timestamp",
+    )
+    got = {r["symbol"]: r for r in snapshots.save_intraday_snapshots(again, AS_OF, stored).collect()}
+    assert set(got) == {"AAA", "BBB", "CCC"}
+    assert got["AAA"]["response"] == '{"a": 2}' and got["AAA"]["snapshot_id"] == 3
+    assert got["AAA"]["extracted_at"].replace(tzinfo=timezone.utc) == AS_OF
+    assert got["BBB"]["extracted_at"].replace(tzinfo=timezone.utc) == t1
+    assert got["CCC"]["extracted_at"].replace(tzinfo=timezone.utc) == t2
+
+    ov = "snapshot_id bigint, symbol string, response string, extracted_at timestamp"
+    stored = snapshots.save_overview_snapshots(
+        spark.createDataFrame([(1, "AAA", '{"Name": "A"}', t1), (2, "BBB", '{"Name": "B"}', t1)], ov), AS_OF
+    )
+    landed = spark.createDataFrame(
+        [(3, "AAA", '{"Name": "A"}', t1), (4, "BBB", '{"Name": "B2"}', t1), (5, "AAA", '{"Name": "A"}', t2)], ov
+    )
+    got = {(r["symbol"], r["original_extracted_at"].replace(tzinfo=timezone.utc)): r
+           for r in snapshots.save_overview_snapshots(landed, AS_OF, stored).collect()}
+    assert set(got) == {("AAA", t1), ("BBB", t1), ("AAA", t2)}
+    assert got[("AAA", t1)]["snapshot_id"] == 1 and got[("AAA", t1)]["extracted_at"].replace(tzinfo=timezone.utc) == t1
+    assert got[("BBB", t1)]["response"] == '{"Name": "B2"}'
+    assert got[("BBB", t1)]["extracted_at"].replace(tzinfo=timezone.utc) == AS_OF
+    assert got[("AAA", t2)]["snapshot_id"] == 5
