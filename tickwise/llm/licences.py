@@ -98,7 +98,7 @@ def canonical_lines(text: Column) -> Column:
     for other, one in EQUIVALENT.items():
         text = F.replace(text, F.lit(other), F.lit(one))
     return F.filter(
-        F.transform(F.split(text, "\n"), F.trim),
+        F.transform(F.split(text, "\n"), lambda x: F.trim(x)),
         lambda x: (x != "") & ~x.startswith("copyright ") & ~(x.startswith("c ") & x.rlike("^c [0-9]{4}")),
     )
 
