@@ -69,9 +69,10 @@ def test_sector_correlation_matches_brute_force(spark):
         by_day.setdefault((s, r["trading_date"]), []).append((r["symbol"], r["daily_return_pct"]))
     pairs = {}
     for (s, _day), items in by_day.items():
-        mean = sum(v for _, v in items) / len(items)
+        total = sum(v for _, v in items)
         for sym, v in items:
-            pairs.setdefault(sym, []).append((v, mean))
+            if len(items) > 1:
+                pairs.setdefault(sym, []).append((v, (total - v) / (len(items) - 1)))
     got = {r["symbol"]: r for r in technical.sector_correlation(spark, root).collect()}
     for sym, xs in pairs.items():
         n = len(xs)
@@ -79,7 +80,7 @@ def test_sector_correlation_matches_brute_force(spark):
         mb = sum(b for _, b in xs) / n
         va = sum((a - ma) ** 2 for a, _ in xs)
         vb = sum((b - mb) ** 2 for _, b in xs)
-        if n < 60 or va == 0 or vb == 0:
+        if n < 60 or va < 1e-12 or vb < 1e-12:
             assert sym not in got
             continue
         corr = sum((a - ma) * (b - mb) for a, b in xs) / math.sqrt(va * vb)
@@ -89,7 +90,7 @@ def test_sector_correlation_matches_brute_force(spark):
 
 def test_profiles_format_half_up(spark):
     rows = [
-        ("AAA", "Alpha Inc", "Technology", Decimal("12345678901.50"), 12.345, Decimal("187.85"), 1234567.5, "USD"),
+        ("AAA", "Alpha Inc", "Technology", Decimal("12345678901.50"), 12.345, Decimal("31.40"), 1234567.5, "USD"),
         ("BBB", "Beta", "Technology", Decimal("10000000000.00"), None, Decimal("10.00"), None, "USD"),
     ]
     df = spark.createDataFrame(
@@ -103,7 +104,7 @@ def test_profiles_format_half_up(spark):
     assert got["AAA"]["header"] == "Alpha Inc (AAA)"
     assert got["AAA"]["market_cap_text"] == "$12.35B"
     assert got["AAA"]["pe_text"] == "12.35"
-    assert got["AAA"]["last_price_text"] == "$187.85"
+    assert got["AAA"]["last_price_text"] == "$31.40"
     assert got["AAA"]["avg_volume_text"] == "1,234,568"
     assert got["BBB"]["market_cap_text"] == "$10.00B"
     assert got["BBB"]["pe_text"] == "N/A"
@@ -129,25 +130,25 @@ def test_csv_readers_round_trip(spark):
     # Made-up seed rows for the test: commas, quotes, spaces, non-ASCII text and empty fields.
     with open(os.path.join(folder, "companies.csv"), "w", encoding="utf-8") as f:
         f.write("symbol,company_name,sector,industry,country,shares_outstanding,currency,earnings_per_share\n")
-        f.write('AAA,"Alpha, ""Inc""", Technology ,Software,USA,1000,USD,6.15\n')
+        f.write('AAA,"Alpha, ""Inc""", Technology ,Software,USA,1000,USD,2.75\n')
         f.write("BBB,Société Générale,,Banks,,,EUR,-0.5\n")
         f.write('CCC,"",Energy,Oil,USA,5,USD,\n')
     got = {r["symbol"]: r for r in read_company_csv(spark, folder).collect()}
     assert got["AAA"]["company_name"] == 'Alpha, "Inc"'
     assert got["AAA"]["sector"] == " Technology "
-    assert got["AAA"]["shares_outstanding"] == 1000 and got["AAA"]["earnings_per_share"] == 6.15
+    assert got["AAA"]["shares_outstanding"] == 1000 and got["AAA"]["earnings_per_share"] == 2.75
     assert got["BBB"]["company_name"] == "Société Générale"
     assert got["BBB"]["sector"] is None and got["BBB"]["shares_outstanding"] is None
     assert got["CCC"]["company_name"] == "" and got["CCC"]["earnings_per_share"] is None
     prices = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(prices, "prices.csv"), "w") as f:
         f.write("symbol,date,open,high,low,close,volume\n")
-        f.write("AAPL,2024-01-28,187.15,188.44,183.89,187.85,55000000\n")
-        f.write("MSFT,2024-01-28,,405.1,400.0,403.9,\n")
-        f.write("MSFT,2024-01-28,,405.1,400.0,403.9,\n")
+        f.write("QQA,2023-03-07,20.5,21.25,19.75,21.0,1234\n")
+        f.write("QQB,2023-03-07,,8.5,7.25,8.0,\n")
+        f.write("QQB,2023-03-07,,8.5,7.25,8.0,\n")
     rows = read_price_csv(spark, prices).collect()
     assert len(rows) == 3
-    assert rows[0]["date"] == date(2024, 1, 28) and rows[0]["volume"] == 55000000
+    assert rows[0]["date"] == date(2023, 3, 7) and rows[0]["volume"] == 1234
     assert rows[1]["open"] is None and rows[1]["volume"] is None
 
 

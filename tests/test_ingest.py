@@ -57,6 +57,25 @@ def test_classification(spark):
     }
 
 
+def test_broken_json_is_malformed(spark):
+    # Made-up texts that lenient parsers accept.
+    texts = ["{'a': 1}", '{"a":1} xyz', '{"a":1}, "b": {"c":1}', '"{}"', "", '{"a":1}']
+    rows = [payload(i, "AAA", text) for i, text in enumerate(texts)]
+    got = {r["payload_id"]: r["status"] for r in ingest.classify_payloads(frame(spark, rows)).collect()}
+    assert got == {0: "malformed", 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "ok"}
+
+
+def test_numbers_and_counts_of_odd_responses(spark):
+    series = {"2024-07-01": bar(v="1.99999999999"), "2024-06-28": bar(c="12\n")}
+    rows = [
+        payload(1, "AAA", {"Time Series (Daily)": series}),
+        payload(2, "AAA", {"Error Message": "Invalid call", "Time Series (Daily)": series}),
+    ]
+    flat = ingest.flatten_daily_prices(frame(spark, rows)).collect()
+    assert [(r["date"], r["volume"]) for r in flat] == [(date(2024, 7, 1), 1)]
+    assert {r["payload_id"]: r["n_dates"] for r in ingest.payload_stats(frame(spark, rows)).collect()} == {1: 2, 2: 0}
+
+
 def test_flatten_edge_cases(spark):
     series = (
         '{"Meta Data": {"2. Symbol": "aaa"}, "Time Series (Daily)": {'

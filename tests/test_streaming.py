@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, same_value, spark_rows
 from tests.conftest import data_dir
 from tickwise.operators import upsert
 from tickwise.plans import ingest as ingest_jobs
+from tickwise.plans import streams
 from tickwise.sources import tables
 from tickwise.streaming import bars as bar_stream
 from tickwise.streaming import indicators as indicator_stream
@@ -144,3 +145,14 @@ def test_stream_indicators_match_brute_force_across_restart(spark, store_dir):
         assert g["last_date"] == last and g["last_close"] == applied[-1]
         assert same_value(g["sma_20"], math.fsum(applied[-20:]) / 20 if len(applied) >= 20 else None)
         assert same_value(g["ema_20"], ema if len(applied) >= 20 else None)
+
+
+def test_streams_read_tables_stored_as_folders(spark, store_dir):
+    root, folders = data_dir("sf0.001"), tempfile.mkdtemp(prefix="folder-tables-")
+    for name in ("stock_prices", "price_payloads", "trade_ticks"):
+        tables.read_table(spark, root, name).repartition(3).write.parquet(f"{folders}/{name}.parquet")
+    for job in (streams.stream_ingest, streams.stream_bars, streams.stream_indicators):
+        one_file, folder = job(spark, root).count(), job(spark, folders).count()
+        assert one_file > 0 and folder > 0
+    newest = streams.stream_ingest(spark, folders).agg(F.max("date")).first()[0]
+    assert newest > tables.stock_prices(spark, root).agg(F.max("date")).first()[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tickwise.config import run_dir
-from tickwise.operators import upsert
+from tickwise.operators import ingest, upsert
 from tickwise.plans import ingest as ingest_jobs
 from tickwise.plans import store as store_jobs
 from tickwise.sinks.store import PriceTable
@@ -117,7 +117,10 @@ def test_daily_ingest_records_the_gate(spark, store_dir):
     missing = [r for r in report if r["severity"] == "error"]
     assert run.failed == bool(missing)
     assert run.prices.groupBy("symbol", "date").count().where("count > 1").count() == 0
-    assert spark.read.parquet(f"{run.folder}/quarantine").count() >= 0
+    refused = ingest.rejected_price_rows(tables.price_payloads(spark, data_dir("sf0.01")), include_bundles=True)
+    assert spark.read.parquet(f"{run.folder}/quarantine").count() == refused.count() > 0
+    payloads = tables.price_payloads(spark, data_dir("sf0.01")).select("payload_id").distinct()
+    assert spark.read.parquet(f"{run.folder}/api_responses").count() == payloads.count()
     audit = spark.read.parquet(f"{run.folder}/api_responses")
     assert audit.where(F.map_contains_key("request_params", "apikey")).count() == 0
 

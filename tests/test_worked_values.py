@@ -19,57 +19,48 @@ COMPANIES = (
 
 
 def companies(spark):
-    # Made-up company rows for the test, in the seed's shape.
+    # Made-up companies for the test.
     rows = [
-        ("AAPL", "Apple", "Technology", "Hardware", "USA", 16_500_000_000, "USD", 6.15, LOADED, LOADED),
-        ("MSFT", "Microsoft", "Technology", "Software", "USA", 7_500_000_000, "USD", 9.65, LOADED, LOADED),
-        ("INTC", "Intel", "Technology", "Semiconductors", "USA", 4_100_000_000, "USD", 1.95, LOADED, LOADED),
+        ("QQA", "Quill", "Technology", "Hardware", "USA", 4_000_000, "USD", 2.5, LOADED, LOADED),
+        ("QQB", "Quartz", "Technology", "Software", "USA", 250_000, "USD", 0.8, LOADED, LOADED),
+        ("QQC", "Quince", "Technology", "Services", "USA", 1_000_000, "USD", -1.0, LOADED, LOADED),
     ]
     return staging.stage_companies(spark.createDataFrame(rows, COMPANIES), AS_OF)
 
 
+def bar(symbol, day, close, volume):
+    return (symbol, date(2024, 1, day), close, close + 1, close - 1, close, volume, LOADED)
+
+
 def test_valuation_of_one_day(spark):
     # Made-up single-day bars for the test.
-    rows = [
-        ("AAPL", date(2024, 1, 28), 187.15, 188.44, 183.89, 187.85, 55_000_000, LOADED),
-        ("MSFT", date(2024, 1, 28), 400.0, 405.1, 398.0, 403.90, 20_000_000, LOADED),
-        ("INTC", date(2024, 1, 28), 44.0, 45.0, 43.9, 44.50, 30_000_000, LOADED),
-    ]
+    rows = [bar("QQA", 30, 20.0, 700), bar("QQB", 30, 64.0, 800), bar("QQC", 30, 3.25, 900)]
     staged = staging.stage_prices(spark.createDataFrame(rows, PRICES), AS_OF)
     got = {r["symbol"]: r for r in marts.company_valuation(companies(spark), marts.latest_prices(staged)).collect()}
-    assert got["AAPL"]["market_cap"] == Decimal("3099525000000.00")
-    assert got["AAPL"]["pe_ratio"] == pytest.approx(30.544715, abs=1e-6)
-    assert got["MSFT"]["market_cap"] == Decimal("3029250000000.00")
-    assert got["MSFT"]["pe_ratio"] == pytest.approx(41.854922, abs=1e-6)
-    assert got["INTC"]["market_cap"] == Decimal("182450000000.00")
-    assert got["INTC"]["pe_ratio"] == pytest.approx(22.820513, abs=1e-6)
-    fact = marts.fact_market_metrics(marts.daily_changes(staged, companies(spark)), AS_OF)
-    assert fact.count() == 0
+    # 4,000,000 * 20; 250,000 * 64; 1,000,000 * 3.25. 20 / 2.5; 64 / 0.8; no ratio for a loss.
+    assert {s: r["market_cap"] for s, r in got.items()} == {
+        "QQA": Decimal("80000000.00"),
+        "QQB": Decimal("16000000.00"),
+        "QQC": Decimal("3250000.00"),
+    }
+    assert got["QQA"]["pe_ratio"] == pytest.approx(8.0)
+    assert got["QQB"]["pe_ratio"] == pytest.approx(80.0)
+    assert got["QQC"]["pe_ratio"] is None
+    assert marts.fact_market_metrics(marts.daily_changes(staged, companies(spark)), AS_OF).count() == 0
 
 
 def test_sector_fact_after_three_days(spark):
-    # Made-up bars for the test: three days of one symbol, one day of two others.
-    rows = [
-        ("AAPL", date(2024, 1, 26), 184.0, 185.0, 183.0, 184.25, 40_000_000, LOADED),
-        ("AAPL", date(2024, 1, 27), 184.5, 186.0, 184.0, 185.52, 48_772_492, LOADED),
-        ("AAPL", date(2024, 1, 28), 185.6, 186.5, 185.0, 186.16, 52_244_434, LOADED),
-        ("MSFT", date(2024, 1, 28), 400.0, 405.1, 398.0, 403.90, 20_000_000, LOADED),
-        ("INTC", date(2024, 1, 28), 44.0, 45.0, 43.9, 44.50, 30_000_000, LOADED),
-    ]
+    # Made-up bars for the test: three days of one symbol, one day of another.
+    rows = [bar("QQA", 28, 16.0, 100), bar("QQA", 29, 20.0, 200), bar("QQA", 30, 15.0, 300), bar("QQB", 30, 64.0, 800)]
     staged = staging.stage_prices(spark.createDataFrame(rows, PRICES), AS_OF)
-    comp = companies(spark)
-    valuation = {r["symbol"]: r for r in marts.company_valuation(comp, marts.latest_prices(staged)).collect()}
-    assert valuation["AAPL"]["market_cap"] == Decimal("3071640000000.00")
-    assert valuation["AAPL"]["pe_ratio"] == pytest.approx(30.269919, abs=1e-6)
-    fact = {r["trading_date"]: r for r in marts.fact_market_metrics(marts.daily_changes(staged, comp), AS_OF).collect()}
-    assert set(fact) == {date(2024, 1, 27), date(2024, 1, 28)}
-    for day, volume, change in [(date(2024, 1, 27), 48_772_492, 0.689281), (date(2024, 1, 28), 52_244_434, 0.344976)]:
-        r = fact[day]
-        assert r["sector"] == "Technology" and r["companies_count"] == 1
-        assert r["total_market_cap"] == Decimal("3071640000000.00")
-        assert (r["gainers_count"], r["losers_count"]) == (1, 0)
-        assert r["total_volume"] == volume
-        assert r["avg_price_change_pct"] == pytest.approx(change, abs=1e-6)
+    fact = marts.fact_market_metrics(marts.daily_changes(staged, companies(spark)), AS_OF).collect()
+    # 4,000,000 shares at the latest close of 15 on both days; 16 to 20 is +25 %, 20 to 15 is -25 %.
+    got = {
+        r["trading_date"].day: (r["companies_count"], r["gainers_count"], r["losers_count"], r["total_volume"], r["avg_price_change_pct"])
+        for r in fact
+    }
+    assert got == {29: (1, 1, 0, 200, 25.0), 30: (1, 0, 1, 300, -25.0)}
+    assert {r["total_market_cap"] for r in fact} == {Decimal("60000000.00")}
 
 
 def test_quality_gate_boundaries(spark):

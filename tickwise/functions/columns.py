@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number as the API writes it: optional minus, digits and an
 # optional fraction. Exponents, "NaN" and other text are refused.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A calendar date key as the API writes it.
-DATE_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 PRICE_TYPE = "decimal(10,2)"
 
@@ -38,11 +38,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def exact_mean(dec: Column, n: Column) -> Column:
-    """Mean of decimals as a double: exact decimal sum, divided last."""
-    return dec.cast("double") / n
-
-
 def time_then_id(ts: str | Column, ident: str | Column) -> Column:
     """One decimal(38,0) that orders rows by a timestamp, then by a 64-bit id.
 

@@ -30,6 +30,21 @@ def parse_object(text: Column) -> Column:
     return F.from_json(text, JSON_OBJECT)
 
 
+def wrap_response(text: Column) -> Column:
+    """The text as the only value of a JSON object, or NULL if it would break that object.
+
+    A lenient parser accepts single quotes and ignores what follows an object;
+    inside another object neither goes unnoticed.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), JSON_OBJECT, {"allowSingleQuotes": "false"})
+    return F.when(F.ltrim(text).startswith("{"), wrapped)
+
+
+def unwrap_response(wrapped: Column) -> Column:
+    """The response object inside, as a map; NULL unless it is the only value."""
+    return F.when(F.size(wrapped) == 1, parse_object(wrapped["r"]))
+
+
 def response_status(obj: Column) -> Column:
     """malformed, error, rate_limited or ok, first that applies."""
     return (

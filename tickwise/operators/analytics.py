@@ -3,7 +3,7 @@ co-movement with the sector."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.marts import DIM_COMPANY_SQL, STAGED_PRICES_SQL
@@ -47,19 +47,23 @@ def return_distribution(returns: DataFrame, dim: DataFrame, accuracy: int = 10_0
 def sector_correlation(returns: DataFrame, dim: DataFrame, min_common: int = 60) -> DataFrame:
     """Per company, the Pearson correlation of its daily returns with its sector's.
 
-    The sector's return on a date is the mean over the sector's companies
-    that have one; each company is compared with that series over its own
-    dates. This is linear in the bars: one window by (sector, date) for the
-    sector's return and one aggregate per symbol. Companies with fewer than
-    ``min_common`` dates, or a constant series on either side, are omitted.
+    The sector's return on a date is the mean over the sector's other
+    companies that have one; dates without another company do not count.
+    This is linear in the bars: sums by (sector, date), from which each
+    company's own return is taken off, and one aggregate per symbol. Companies
+    with fewer than ``min_common`` dates, or a constant series on either side,
+    are omitted.
     """
     rows = (
         returns.where(F.col("daily_return_pct").isNotNull())
         .join(dim.where(F.col("sector").isNotNull()).select("symbol", "sector"), "symbol", "inner")
         .select("symbol", "sector", "trading_date", F.col("daily_return_pct").alias("r"))
     )
-    day = Window.partitionBy("sector", "trading_date")
-    paired = rows.withColumn("sector_r", F.avg("r").over(day)).withColumn("sector_n", F.count(F.lit(1)).over(day))
+    days = rows.groupBy("sector", "trading_date").agg(F.sum("r").alias("day_r"), F.count(F.lit(1)).alias("sector_n"))
+    paired = (
+        rows.join(days.where("sector_n > 1"), ["sector", "trading_date"])
+        .withColumn("sector_r", (F.col("day_r") - F.col("r")) / (F.col("sector_n") - 1))
+    )
     stats = paired.groupBy("sector", "symbol").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.corr("r", "sector_r").alias("correlation"),

@@ -19,6 +19,7 @@ from tickwise.functions.payloads import (
     BAR_COLUMNS,
     BAR_FIELDS,
     BUNDLE_KEY,
+    NOTE_KEY,
     SERIES_KEY,
     distinct_key_count,
     first_of_each_key,
@@ -26,6 +27,8 @@ from tickwise.functions.payloads import (
     meta_symbol,
     parse_object,
     response_status,
+    unwrap_response,
+    wrap_response,
     sorted_entries,
 )
 
@@ -44,27 +47,28 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 def with_status(payloads: DataFrame) -> DataFrame:
     """Adds the parsed response ``_obj`` and its ``status``."""
-    obj = parse_object(F.col("response"))
-    return payloads.withColumn("_obj", obj).withColumn("status", response_status(F.col("_obj")))
+    wrapped = payloads.withColumn("_wrapped", wrap_response(F.col("response")))
+    parsed = wrapped.withColumn("_obj", unwrap_response(F.col("_wrapped"))).drop("_wrapped")
+    return parsed.withColumn("status", response_status(F.col("_obj")))
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Each distinct response labelled ok, error, rate_limited or malformed."""
-    return with_status(distinct_payloads(payloads)).select(
-        "payload_id", clean_symbol("symbol").alias("symbol"), "status"
-    )
+    labelled = with_status(payloads).select("payload_id", clean_symbol("symbol").alias("symbol"), "status")
+    return labelled.distinct()
 
 
 def payload_stats(payloads: DataFrame) -> DataFrame:
     """Per response: distinct date keys of its daily series (0 if none) and the greatest key."""
-    rows = with_status(distinct_payloads(payloads))
-    series = parse_object(F.col("_obj")[SERIES_KEY])
+    rows = with_status(payloads)
+    plain = ~F.coalesce(F.map_contains_key(F.col("_obj"), NOTE_KEY), F.lit(False)) & (F.col("status") == "ok")
+    series = F.when(plain, parse_object(F.col("_obj")[SERIES_KEY]))
     return rows.select(
         "payload_id",
         clean_symbol("symbol").alias("symbol"),
         distinct_key_count(series).alias("n_dates"),
         greatest_key(series).alias("latest_date"),
-    )
+    ).distinct()
 
 
 CARRIER = "array<struct<symbol:string,series:string>>"
@@ -114,7 +118,7 @@ def _field_checks(bar: Column) -> tuple[list[Column], Column, Column, Column]:
         is_null.append(present & text.isNull())
         not_numeric.append(present & text.isNotNull() & ~plain_number(text))
         if name == "volume":
-            parsed = text.try_cast("decimal(38,10)").try_cast("bigint")
+            parsed = F.substring_index(text, ".", 1).try_cast("bigint")
         else:
             parsed = text.try_cast(PRICE_TYPE)
         overflow.append(present & text.isNotNull() & plain_number(text) & parsed.isNull())
@@ -296,12 +300,14 @@ def ingest_metrics(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def audit_records(payloads: DataFrame) -> DataFrame:
-    """Audit rows for accepted responses: request parameters without the API key.
+def audit_records(payloads: DataFrame, accepted_only: bool = True) -> DataFrame:
+    """Audit rows of accepted (or all) responses: request parameters without the API key.
 
     Any parameter whose value contains the key's value is dropped as well.
     """
-    rows = with_status(distinct_payloads(payloads)).where(F.col("status") == "ok")
+    rows = distinct_payloads(payloads)
+    if accepted_only:
+        rows = with_status(rows).where(F.col("status") == "ok")
     params = parse_object(F.col("request_params"))
     secret = params["apikey"]
     cleaned = F.map_filter(

@@ -163,26 +163,6 @@ def oversold_from_signals(
     )
 
 
-def oversold_screen(screened: DataFrame, signals: DataFrame) -> DataFrame:
-    """Screened companies whose newest RSI is oversold, with trend and band signals.
-
-    ``signals`` has one row per symbol with ``rsi``, ``rsi_signal``,
-    ``trend_signal`` and ``band_signal``.
-    """
-    return (
-        screened.select("symbol", "company_name", "market_cap_billions")
-        .join(signals.where(F.col("rsi_signal") == "oversold"), "symbol", "inner")
-        .select(
-            "symbol",
-            "company_name",
-            "market_cap_billions",
-            "rsi",
-            F.col("trend_signal").alias("trend"),
-            F.col("band_signal").alias("band"),
-        )
-    )
-
-
 # Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
 SECTOR_SCREEN_SQL = """
 select symbol, company_name, sector, market_cap, pe_ratio, last_close_price, avg_daily_volume, currency

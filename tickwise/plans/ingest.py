@@ -112,7 +112,7 @@ def run_daily_ingest(spark: SparkSession, root: str, raise_on_failure: bool = Tr
     Classifies every landed daily response, flattens accepted bars (bundled
     series included) and quarantines refused ones with their reason, upserts
     the newest bar per key into a stored copy of the raw price table, appends
-    an audit record per accepted response without the API key, and writes
+    an audit record per response without the API key, and writes
     the quality report. Missing symbols fail the run: with
     ``raise_on_failure`` a :class:`~tickwise.operators.quality.QualityGateError`
     is raised once everything is written.
@@ -129,7 +129,7 @@ def run_daily_ingest(spark: SparkSession, root: str, raise_on_failure: bool = Tr
     updates = upsert.reduce_updates(bars.where(F.col("reason").isNull()))
     table = PriceTable.create(spark, f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
     prices = table.upsert(updates, as_of)
-    audited = append_audit(ingest.audit_records(landed), f"{folder}/api_responses")
+    audited = append_audit(ingest.audit_records(landed, accepted_only=False), f"{folder}/api_responses")
     quality.quality_report(prices, universe(spark, root), as_of).write.parquet(f"{folder}/quality_report")
     report = spark.read.parquet(f"{folder}/quality_report")
     failed, error = False, None

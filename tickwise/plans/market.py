@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.config import run_dir
 from tickwise.operators import screens
 from tickwise.plans.marts import company_dimension, staged_companies
 from tickwise.plans.technical import all_signals
@@ -39,9 +40,13 @@ def market_cap_hierarchy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_overview(spark: SparkSession, root: str) -> DataFrame:
-    """One-row summary of the screened set (the breakdown and hierarchy come from
-    :func:`market_page`)."""
-    return screens.market_summary(screened(spark, root))
+    """One-row summary of the screened set, written with its breakdown and hierarchy beside it."""
+    folder = run_dir(spark, "market_overview")
+    screened(spark, root).write.parquet(f"{folder}/screened")
+    kept = spark.read.parquet(f"{folder}/screened")
+    screens.sector_breakdown(kept).write.parquet(f"{folder}/sector_breakdown")
+    screens.market_cap_hierarchy(kept).write.parquet(f"{folder}/market_cap_hierarchy")
+    return screens.market_summary(kept)
 
 
 def market_page(spark: SparkSession, root: str) -> dict[str, DataFrame]:

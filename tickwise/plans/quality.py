@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.config import as_of_time, cut_lineage
+from tickwise.config import as_of_time, cut_lineage, run_dir
 from tickwise.operators import checks, marts, quality
 from tickwise.plans.ingest import ingest_metrics
 from tickwise.plans.marts import fact_market_metrics, staged_companies, staged_prices
@@ -42,7 +43,18 @@ def invalid_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All quality findings with severity."""
+    """All quality findings with severity, written with a run status that marks missing symbols as a failure."""
+    folder = run_dir(spark, "quality_report")
+    quality_findings(spark, root).write.parquet(f"{folder}/findings")
+    findings = spark.read.parquet(f"{folder}/findings")
+    errors = F.count_if(F.col("severity") == "error")
+    status = findings.agg((errors > 0).alias("run_failed"), errors.alias("errors"), F.count(F.lit(1)).alias("findings"))
+    status.write.parquet(f"{folder}/run_status")
+    return findings
+
+
+def quality_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The findings alone."""
     return quality.quality_report(tables.stock_prices(spark, root), universe(spark, root), as_of_time(spark))
 
 
@@ -53,7 +65,7 @@ def history_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_digest(spark: SparkSession, root: str) -> DataFrame:
     """The failure alert's figures."""
-    return quality.failure_digest(ingest_metrics(spark, root), quality_report(spark, root))
+    return quality.failure_digest(ingest_metrics(spark, root), quality_findings(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:

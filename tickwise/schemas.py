@@ -128,5 +128,3 @@ COMPANY_CSV = _struct(
 # A JSON object read as text values: nested objects stay JSON text, a JSON
 # null stays a NULL value under its key, so "absent" and "null" differ.
 JSON_OBJECT = MapType(StringType(), StringType())
-# An object of objects of text, such as a series keyed by date.
-JSON_SERIES = MapType(StringType(), MapType(StringType(), StringType()))

@@ -24,6 +24,7 @@ from __future__ import annotations
 import uuid
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +123,9 @@ class BarStream:
     def _committed(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.commits)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _last_commit(self, before_epoch: int | None = None):
@@ -188,14 +191,12 @@ class BarStream:
         return finished_bars(self.spark.read.schema(BAR_STATE).parquet(*paths))
 
 
-def start_stream_bars(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None, available_now=True, file_pattern=None):
+def start_stream_bars(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None, available_now=True):
     """Start the bar stream over trade files in the folder ``source``; returns (query, BarStream)."""
     bars = BarStream(spark, folder)
     reader = spark.readStream.schema(TRADE_TICKS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     writer = (
         reader.parquet(source)
         .writeStream.option("checkpointLocation", f"{folder}/checkpoint")
@@ -205,8 +206,8 @@ def start_stream_bars(spark: SparkSession, source: str, folder: str, max_files_p
     return writer.start(), bars
 
 
-def stream_bars(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None, file_pattern=None) -> DataFrame:
+def stream_bars(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None) -> DataFrame:
     """Drain the trade stream and return every emitted bar."""
-    query, bars = start_stream_bars(spark, source, folder, max_files_per_trigger, file_pattern=file_pattern)
+    query, bars = start_stream_bars(spark, source, folder, max_files_per_trigger)
     query.awaitTermination()
     return bars.emitted()

@@ -131,14 +131,12 @@ class IndicatorStream:
         return updates.groupBy("symbol").agg(newest.alias("_n")).select("symbol", "_n.*")
 
 
-def start_stream_indicators(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None, available_now=True, file_pattern=None):
+def start_stream_indicators(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None, available_now=True):
     """Start the indicator stream over raw price files in the folder ``source``."""
     sink = IndicatorStream(spark, folder)
     reader = spark.readStream.schema(STOCK_PRICES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     updates = indicator_updates(staged_bar_stream(reader.parquet(source)))
     writer = (
         updates.writeStream.outputMode("update")
@@ -150,9 +148,9 @@ def start_stream_indicators(spark: SparkSession, source: str, folder: str, max_f
 
 
 def stream_indicators(
-    spark: SparkSession, source: str, folder: str, max_files_per_trigger=None, file_pattern=None
+    spark: SparkSession, source: str, folder: str, max_files_per_trigger=None
 ) -> DataFrame:
     """Drain the price stream and return each symbol's current indicator state."""
-    query, sink = start_stream_indicators(spark, source, folder, max_files_per_trigger, file_pattern=file_pattern)
+    query, sink = start_stream_indicators(spark, source, folder, max_files_per_trigger)
     query.awaitTermination()
     return sink.current()
