@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, same_value, spark_rows
 from tests.conftest import data_dir
+from tickwise.operators import ingest as ingest_ops
 from tickwise.operators import upsert
 from tickwise.plans import ingest as ingest_jobs
 from tickwise.plans import streams
@@ -116,6 +118,8 @@ def test_stream_indicators_match_brute_force_across_restart(spark, store_dir):
     move_parts(staging, landing, [1], spark)
     indicator_stream.stream_indicators(spark, f"{landing}/*", f"{work}/stream", max_files_per_trigger=1)
     move_parts(staging, landing, [2, 3], spark)
+    # Bars that were delivered before land once more: they are not counted as skipped.
+    spark.read.parquet(f"{staging}/part-1").coalesce(1).write.parquet(f"{landing}/part-4")
     got = {r["symbol"]: r for r in indicator_stream.stream_indicators(
         spark, f"{landing}/*", f"{work}/stream", max_files_per_trigger=1).collect()}
     staged = (
@@ -147,6 +151,31 @@ def test_stream_indicators_match_brute_force_across_restart(spark, store_dir):
         assert same_value(g["ema_20"], ema if len(applied) >= 20 else None)
 
 
+def test_stream_ingest_survives_a_stop_at_any_point(spark, store_dir):
+    root = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="stream-stop-")
+    raw = tables.stock_prices(spark, root)
+    # A first start that was cut off left a folder without a success marker.
+    os.makedirs(f"{work}/prices-0/month=2024-06")
+    table = ingest_stream.StreamedPriceTable.open(spark, f"{work}/prices", raw)
+    assert table.path == f"{work}/prices-1"
+    assert table.read().count() == upsert.raw_target(raw).count()
+    assert ingest_stream.StreamedPriceTable.open(spark, f"{work}/prices", raw).path == table.path
+
+    bars = ingest_ops.flatten_daily_prices(tables.price_payloads(spark, root), include_bundles=True)
+    updates = upsert.newest_updates(bars)
+    now = datetime(2024, 7, 1, 18, 30, tzinfo=timezone.utc)
+    table.merge_batch(updates, now, 0)
+    columns, rows = spark_rows(table.read())
+    # The stop came after a month was deleted and before its new files were in place.
+    month = table.touched_months(updates)[0]
+    os.rename(f"{table.path}/month={month}", f"{work}/lost-month")
+    assert table.read().count() < len(rows)
+    table.merge_batch(updates, now, 0)
+    again_columns, again = spark_rows(table.read())
+    assert_same_rows(again_columns, again, columns, rows, key=["symbol", "date"], label="repeated batch")
+
+
 def test_streams_read_tables_stored_as_folders(spark, store_dir):
     root, folders = data_dir("sf0.001"), tempfile.mkdtemp(prefix="folder-tables-")
     for name in ("stock_prices", "price_payloads", "trade_ticks"):

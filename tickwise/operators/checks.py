@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -185,37 +185,56 @@ def check_constraints(prices: DataFrame, companies: DataFrame) -> DataFrame:
     def rules(pairs):
         return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]))
 
+    n_rows = F.count(F.lit(1))
     price_key = F.concat_ws("|", F.col("symbol"), F.col("date").cast("string"))
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy("symbol", "date"))
-    price_rules = prices.select(
-        price_key.alias("row_id"),
-        rules(
-            [
-                ("null_symbol", F.col("symbol").isNull()),
-                ("long_symbol", too_long("symbol", 10)),
-                ("null_date", F.col("date").isNull()),
-                ("price_overflow", over("open") | over("high") | over("low") | over("close")),
-                ("duplicate_key", F.col("symbol").isNotNull() & F.col("date").isNotNull() & (key_rows > 1)),
-            ]
-        ).alias("rules"),
-    ).select(F.lit("stock_prices").alias("table_name"), "row_id", F.explode("rules").alias("rule"))
-    symbol_rows = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
-    company_rules = companies.select(
-        F.col("symbol").alias("row_id"),
-        rules(
-            [
-                ("long_symbol", too_long("symbol", 10)),
-                ("null_name", F.col("company_name").isNull()),
-                ("long_name", too_long("company_name", 255)),
-                ("long_sector", too_long("sector", 100)),
-                ("long_industry", too_long("industry", 100)),
-                ("long_country", too_long("country", 50)),
-                ("long_currency", too_long("currency", 3)),
-                ("eps_overflow", over("earnings_per_share")),
-                ("duplicate_key", F.col("symbol").isNotNull() & (symbol_rows > 1)),
-            ]
-        ).alias("rules"),
-    ).select(F.lit("company_info").alias("table_name"), "row_id", F.explode("rules").alias("rule"))
+    price_rules = (
+        prices.groupBy("symbol", "date")
+        .agg(
+            n_rows.alias("n_rows"),
+            F.bool_or(F.coalesce(over("open") | over("high") | over("low") | over("close"), F.lit(False))).alias("overflow"),
+        )
+        .select(
+            F.lit("stock_prices").alias("table_name"),
+            price_key.alias("row_id"),
+            F.explode(
+                rules(
+                    [
+                        ("null_symbol", F.col("symbol").isNull()),
+                        ("long_symbol", too_long("symbol", 10)),
+                        ("null_date", F.col("date").isNull()),
+                        ("price_overflow", F.col("overflow")),
+                        ("duplicate_key", F.col("symbol").isNotNull() & F.col("date").isNotNull() & (F.col("n_rows") > 1)),
+                    ]
+                )
+            ).alias("rule"),
+        )
+    )
+    company_tests = {
+        "null_name": F.col("company_name").isNull(),
+        "long_name": too_long("company_name", 255),
+        "long_sector": too_long("sector", 100),
+        "long_industry": too_long("industry", 100),
+        "long_country": too_long("country", 50),
+        "long_currency": too_long("currency", 3),
+        "eps_overflow": over("earnings_per_share"),
+    }
+    company_rules = (
+        companies.groupBy("symbol")
+        .agg(n_rows.alias("n_rows"), *[F.bool_or(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in company_tests.items()])
+        .select(
+            F.lit("company_info").alias("table_name"),
+            F.col("symbol").alias("row_id"),
+            F.explode(
+                rules(
+                    [
+                        ("long_symbol", too_long("symbol", 10)),
+                        *[(name, F.col(name)) for name in company_tests],
+                        ("duplicate_key", F.col("symbol").isNotNull() & (F.col("n_rows") > 1)),
+                    ]
+                )
+            ).alias("rule"),
+        )
+    )
     return price_rules.unionByName(company_rules).distinct()
 
 

@@ -136,6 +136,7 @@ def _recursive_pass(
     rsi_n: int,
     macd_spans: tuple[int, int, int],
     price: str,
+    newest_only: bool = False,
 ) -> DataFrame:
     new_cols: list[str] = []
     if "ema" in wanted:
@@ -157,7 +158,7 @@ def _recursive_pass(
         if "macd" in wanted:
             line, sig, hist = macd_values(x, *macd_spans)
             pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, sig, hist
-        return pdf
+        return pdf.tail(1) if newest_only else pdf
 
     return bars.groupBy("symbol").applyInPandas(per_symbol, schema)
 
@@ -167,9 +168,12 @@ def ema(bars: DataFrame, n: int = 20, price: str = "close") -> DataFrame:
     return _recursive_pass(bars, {"ema"}, n, 14, (12, 26, 9), price)
 
 
-def rsi(bars: DataFrame, n: int = 14, price: str = "close") -> DataFrame:
-    """Adds ``rsi``: relative strength index at alpha 1/n; NULL for rows 1 to n-1."""
-    return _recursive_pass(bars, {"rsi"}, 20, n, (12, 26, 9), price)
+def rsi(bars: DataFrame, n: int = 14, price: str = "close", newest_only: bool = False) -> DataFrame:
+    """Adds ``rsi``: relative strength index at alpha 1/n; NULL for rows 1 to n-1.
+
+    With ``newest_only`` just each symbol's newest bar is returned.
+    """
+    return _recursive_pass(bars, {"rsi"}, 20, n, (12, 26, 9), price, newest_only)
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, price: str = "close") -> DataFrame:

@@ -114,8 +114,8 @@ def market_data(staged: DataFrame, companies: DataFrame, as_of: datetime, days:
     bars in the look-back, and then its newest bar is among them, so the cap
     (newest close x shares, as in the company dimension) comes from a window
     over those bars without reading the older history. Prices become
-    doubles and ``adjusted_close`` copies the close. Rows are ordered by
-    symbol, then date.
+    doubles and ``adjusted_close`` copies the close. A symbol's rows lie in one
+    partition, ordered by date.
     """
     bars = staged.where(F.col("trading_date") >= F.lit(lookback_start(as_of, days)))
     if symbols is not None:
@@ -140,7 +140,7 @@ def market_data(staged: DataFrame, companies: DataFrame, as_of: datetime, days:
             "industry",
             cap.alias("market_cap"),
         )
-        .orderBy("symbol", "date")
+        .sortWithinPartitions("symbol", "date")
     )
 
 

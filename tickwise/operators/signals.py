@@ -63,6 +63,9 @@ def band_signal(ind: DataFrame) -> DataFrame:
 
 
 def with_previous_close(ind: DataFrame) -> DataFrame:
+    """Adds the close of the symbol's previous bar, if it is not there yet."""
+    if "_prev_close" in ind.columns:
+        return ind
     w = Window.partitionBy("symbol").orderBy("trading_date")
     return ind.withColumn("_prev_close", F.lag("close").over(w))
 

@@ -64,13 +64,14 @@ def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Each company's latest quote."""
-    ind = indicators.rsi(bars(spark, root).select(*KEY, "close", "volume"), 14)
+    quoted = signals.with_previous_close(bars(spark, root).select(*KEY, "close", "volume"))
+    ind = indicators.rsi(quoted, 14, newest_only=True)
     return signals.latest_quotes(ind, staged_companies(spark, root))
 
 
 def rsi_signal(spark: SparkSession, root: str) -> DataFrame:
     """RSI signal on each symbol's newest bar."""
-    return signals.rsi_signal(indicators.rsi(closes(spark, root), 14))
+    return signals.rsi_signal(indicators.rsi(closes(spark, root), 14, newest_only=True))
 
 
 def trend_signal(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +84,12 @@ def band_signal(spark: SparkSession, root: str) -> DataFrame:
     return signals.band_signal(indicators.bollinger_bands(closes(spark, root), 20, 2.0))
 
 
+def newest_figures(ind: DataFrame) -> DataFrame:
+    """Each symbol's newest bar with its previous close, SMA, bands and RSI."""
+    ind = indicators.bollinger_bands(indicators.sma(signals.with_previous_close(ind), 20), 20, 2.0)
+    return indicators.rsi(ind, 14, newest_only=True)
+
+
 def technical_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """The technical page for every company: 180 days of bars, indicators, quote and signals."""
     as_of = as_of_time(spark)
@@ -93,8 +100,7 @@ def technical_dashboard(spark: SparkSession, root: str) -> DataFrame:
     # The page shows RSI, the SMA trend and the bands; EMA and MACD do not reach
     # the summary, and only close and volume are carried through the passes.
     ind = indicators.indicator_bars(recent).select(*KEY, "close", "volume")
-    ind = indicators.rsi(indicators.bollinger_bands(indicators.sma(ind, 20), 20, 2.0), 14)
-    return signals.dashboard_summary(ind, 20)
+    return signals.dashboard_summary(newest_figures(ind), 20)
 
 
 def all_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +110,7 @@ def all_signals(spark: SparkSession, root: str) -> DataFrame:
     columns than the signals need.
     """
     ind = bars(spark, root).select(*KEY, "close", "volume")
-    ind = indicators.rsi(indicators.bollinger_bands(indicators.sma(ind, 20), 20, 2.0), 14)
-    return signals.dashboard_summary(ind, 20)
+    return signals.dashboard_summary(newest_figures(ind), 20)
 
 
 def sector_breadth(spark: SparkSession, root: str) -> DataFrame:

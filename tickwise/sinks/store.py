@@ -18,14 +18,31 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.upsert import raw_target, upsert_prices
 
+
+def finished_copy(spark: SparkSession, base: str) -> tuple[str, bool]:
+    """Where a table written once under ``base`` lies, and whether it is complete.
+
+    A write that was cut off leaves a folder without a success marker. The next
+    write then takes the next number (``base-0``, ``base-1``, ...), so nothing
+    has to be deleted before a restart.
+    """
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    files = path_of(base).getFileSystem(spark._jsc.hadoopConfiguration())
+    n = 0
+    while files.exists(path_of(f"{base}-{n}")):
+        if files.exists(path_of(f"{base}-{n}/_SUCCESS")):
+            return f"{base}-{n}", True
+        n += 1
+    return f"{base}-{n}", False
+
+
 class PriceTable:
-    """A stored raw price table that this run created.
+    """A stored raw price table that outlives the runs that load it.
 
     The table is partitioned by month of the bar date and sorted by
     (symbol, date) inside each file, so Parquet statistics skip data. Daily
     loads mostly restate and add recent bars, so an upsert rewrites only the
-    months its updates touch; older months are not read or rewritten. Only a
-    table created through :meth:`create` is ever rewritten.
+    months its updates touch; older months are not read or rewritten.
     """
 
     PARTITION = "month"
@@ -34,6 +51,12 @@ class PriceTable:
         self.spark = spark
         self.path = path
 
+    @classmethod
+    def open(cls, spark: SparkSession, base: str, raw: DataFrame) -> "PriceTable":
+        """The table under ``base``; the first load starts it from ``raw``, later ones never read ``raw``."""
+        path, complete = finished_copy(spark, base)
+        return cls(spark, path) if complete else cls.create(spark, path, raw)
+
     @classmethod
     def create(cls, spark: SparkSession, path: str, raw: DataFrame) -> "PriceTable":
         """Write a new table at ``path`` (which must not exist) from raw rows."""

@@ -5,7 +5,9 @@ arrive, each symbol keeps a small state: the last applied date and close,
 counts of applied and skipped bars, the running EMA and the last ``n``
 closes. Bars arrive in load order (created_at, then trading date); a bar
 dated after the symbol's last applied one is applied, an older one is
-skipped and left to a batch rerun. The state is bounded per symbol.
+skipped and left to a batch rerun. Copies of a delivered bar do not count
+again, for which the state keeps a short mark of each bar: one per symbol and
+trading day.
 """
 
 from __future__ import annotations
@@ -31,19 +33,24 @@ OUTPUT = (
 )
 STATE = (
     "last_date date, last_close double, bar_count bigint, skipped_count bigint, ema double, "
-    "window string, last_created timestamp, last_created_dates string"
+    "window string, seen string"
 )
 
 
+def bar_mark(created, day) -> str:
+    """Names one delivered bar by its date and load time."""
+    return f"{day}@{0 if pd.isna(created) else pd.Timestamp(created).value}"
+
+
 def update_symbol(key, batches, state):
     """Apply one micro-batch of a symbol's bars to its state and emit the new figures."""
     if state.exists:
-        last_date, last_close, count, skipped, ema, window, last_created, created_dates = state.get
+        last_date, last_close, count, skipped, ema, window, marks = state.get
         closes = [float(x) for x in window.split(",")] if window else []
-        seen_at_created = set(created_dates.split(",")) if created_dates else set()
+        seen = set(marks.split(","))
     else:
         last_date, last_close, count, skipped, ema = None, None, 0, 0, None
-        closes, last_created, seen_at_created = [], None, set()
+        closes, seen = [], set()
     alpha = 2.0 / (N + 1)
     frames = [b for b in batches if len(b)]
     if not frames:
@@ -51,14 +58,10 @@ def update_symbol(key, batches, state):
     rows = pd.concat(frames).drop_duplicates(["trading_date", "created_at"])
     rows = rows.sort_values(["created_at", "trading_date"], kind="mergesort", na_position="first")
     for created, day, close in zip(rows["created_at"], rows["trading_date"], rows["close"]):
-        stamp = pd.Timestamp(created) if created is not None and not pd.isna(created) else None
-        if stamp is not None and last_created is not None and stamp == pd.Timestamp(last_created):
-            if str(day) in seen_at_created:
-                continue
-        else:
-            seen_at_created = set()
-        last_created = stamp.to_pydatetime() if stamp is not None else None
-        seen_at_created.add(str(day))
+        mark = bar_mark(created, day)
+        if mark in seen:
+            continue
+        seen.add(mark)
         if last_date is not None and day <= last_date:
             skipped += 1
             continue
@@ -75,8 +78,7 @@ def update_symbol(key, batches, state):
             skipped,
             ema,
             ",".join(repr(c) for c in closes),
-            last_created,
-            ",".join(sorted(seen_at_created)),
+            ",".join(sorted(seen)),
         )
     )
     sma = math.fsum(closes) / N if len(closes) == N else None
