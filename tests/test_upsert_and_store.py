@@ -125,26 +125,13 @@ def test_daily_ingest_records_the_gate(spark, store_dir):
     assert audit.where(F.map_contains_key("request_params", "apikey")).count() == 0
 
 
-def test_later_loads_add_to_the_lasting_tables(spark, store_dir):
-    store = run_dir(spark, "test_lasting_store")
-    first_root, second_root = data_dir("sf0.001"), data_dir("odd")
-    first = ingest_jobs.run_daily_ingest(spark, first_root, raise_on_failure=False, store=store)
-    keys = {tuple(r) for r in first.prices.select("symbol", "date").collect()}
-    path = f"{store}/raw_stock_prices-0"
-    listing = {m: sorted(os.listdir(f"{path}/{m}")) for m in os.listdir(path) if m.startswith("month=")}
-
-    second = ingest_jobs.run_daily_ingest(spark, second_root, raise_on_failure=False, store=store)
-    bars = ingest.flatten_daily_prices(tables.price_payloads(spark, second_root), include_bundles=True)
-    updates = upsert.reduce_updates(bars)
-    landed = {tuple(r) for r in updates.select("symbol", "date").collect()}
-    assert {tuple(r) for r in second.prices.select("symbol", "date").collect()} == keys | landed
-    touched = {f"month={d:%Y-%m}" for _, d in landed}
-    assert set(listing) - touched
-    for m in set(listing) - touched:
-        assert sorted(os.listdir(f"{path}/{m}")) == listing[m]
-    assert not os.path.exists(f"{store}/raw_stock_prices-1")
-    n = [tables.price_payloads(spark, r).select("payload_id").distinct().count() for r in (first_root, second_root)]
-    assert spark.read.parquet(f"{store}/api_responses").count() == sum(n)
+def test_later_loads_add_to_the_audit_table(spark, store_dir):
+    audit = f"{run_dir(spark, 'test_lasting_audit')}/api_responses"
+    roots = (data_dir("sf0.001"), data_dir("odd"))
+    for root in roots:
+        assert ingest_jobs.run_daily_ingest(spark, root, raise_on_failure=False, audit_dir=audit).audited
+    n = [tables.price_payloads(spark, root).select("payload_id").distinct().count() for root in roots]
+    assert spark.read.parquet(audit).count() == sum(n)
 
 
 def test_nightly_snapshot_round_trip(spark, store_dir):

@@ -107,25 +107,23 @@ class IngestRun:
 
 
 def run_daily_ingest(
-    spark: SparkSession, root: str, raise_on_failure: bool = True, store: str | None = None
+    spark: SparkSession, root: str, raise_on_failure: bool = True, audit_dir: str | None = None
 ) -> IngestRun:
     """The scheduled load, end to end.
 
     Classifies every landed daily response, flattens accepted bars (bundled
     series included) and quarantines refused ones with their reason, upserts
-    the newest bar per key into the stored raw price table, appends
+    the newest bar per key into a stored copy of the raw price table, appends
     an audit record per response without the API key, and writes
     the quality report. Missing symbols fail the run: with
     ``raise_on_failure`` a :class:`~tickwise.operators.quality.QualityGateError`
     is raised once everything is written.
 
-    ``store`` is the folder of the lasting price and audit tables. The first
-    load creates them there, the price table from ``stock_prices`` of ``root``;
-    later loads add to them. Without it, the run has tables of its own.
+    ``audit_dir`` is the folder of a lasting audit table that every load
+    appends to. Without it, the run has one of its own.
     """
     as_of = as_of_time(spark)
     folder = run_dir(spark, "daily_ingest")
-    store = (store or folder).rstrip("/")
     landed = tables.price_payloads(spark, root)
     ingest.classify_payloads(landed).write.parquet(f"{folder}/classified")
     ingest.bar_entries(ingest.series_rows(landed, include_bundles=True)).write.parquet(f"{folder}/bars")
@@ -134,9 +132,9 @@ def run_daily_ingest(
         f"{folder}/quarantine"
     )
     updates = upsert.reduce_updates(bars.where(F.col("reason").isNull()))
-    table = PriceTable.open(spark, f"{store}/raw_stock_prices", tables.stock_prices(spark, root))
+    table = PriceTable.create(spark, f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
     prices = table.upsert(updates, as_of)
-    audited = append_audit(ingest.audit_records(landed, accepted_only=False), f"{store}/api_responses")
+    audited = append_audit(ingest.audit_records(landed, accepted_only=False), audit_dir or f"{folder}/api_responses")
     quality.quality_report(prices, universe(spark, root), as_of).write.parquet(f"{folder}/quality_report")
     report = spark.read.parquet(f"{folder}/quality_report")
     failed, error = False, None

@@ -37,7 +37,7 @@ def finished_copy(spark: SparkSession, base: str) -> tuple[str, bool]:
 
 
 class PriceTable:
-    """A stored raw price table that outlives the runs that load it.
+    """A stored raw price table.
 
     The table is partitioned by month of the bar date and sorted by
     (symbol, date) inside each file, so Parquet statistics skip data. Daily
@@ -51,12 +51,6 @@ class PriceTable:
         self.spark = spark
         self.path = path
 
-    @classmethod
-    def open(cls, spark: SparkSession, base: str, raw: DataFrame) -> "PriceTable":
-        """The table under ``base``; the first load starts it from ``raw``, later ones never read ``raw``."""
-        path, complete = finished_copy(spark, base)
-        return cls(spark, path) if complete else cls.create(spark, path, raw)
-
     @classmethod
     def create(cls, spark: SparkSession, path: str, raw: DataFrame) -> "PriceTable":
         """Write a new table at ``path`` (which must not exist) from raw rows."""
