@@ -137,12 +137,13 @@ def _recursive_pass(
     macd_spans: tuple[int, int, int],
     price: str,
     newest_only: bool = False,
+    previous: bool = False,
 ) -> DataFrame:
     new_cols: list[str] = []
     if "ema" in wanted:
         new_cols.append(f"ema_{ema_span}")
     if "rsi" in wanted:
-        new_cols.append("rsi")
+        new_cols += ["rsi", "prev_rsi"] if previous else ["rsi"]
     if "macd" in wanted:
         new_cols += ["macd", "macd_signal", "macd_hist"]
     schema = StructType(list(bars.schema.fields) + [StructField(c, DoubleType(), True) for c in new_cols])
@@ -155,6 +156,8 @@ def _recursive_pass(
             pdf[f"ema_{ema_span}"] = ema_values(x, ema_span)
         if "rsi" in wanted:
             pdf["rsi"] = rsi_values(x, rsi_n)
+            if previous:
+                pdf["prev_rsi"] = pdf["rsi"].shift(1)
         if "macd" in wanted:
             line, sig, hist = macd_values(x, *macd_spans)
             pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, sig, hist
@@ -168,12 +171,15 @@ def ema(bars: DataFrame, n: int = 20, price: str = "close") -> DataFrame:
     return _recursive_pass(bars, {"ema"}, n, 14, (12, 26, 9), price)
 
 
-def rsi(bars: DataFrame, n: int = 14, price: str = "close", newest_only: bool = False) -> DataFrame:
+def rsi(
+    bars: DataFrame, n: int = 14, price: str = "close", newest_only: bool = False, previous: bool = False
+) -> DataFrame:
     """Adds ``rsi``: relative strength index at alpha 1/n; NULL for rows 1 to n-1.
 
-    With ``newest_only`` just each symbol's newest bar is returned.
+    With ``newest_only`` just each symbol's newest bar is returned; with
+    ``previous`` the index of the bar before is added as ``prev_rsi``.
     """
-    return _recursive_pass(bars, {"rsi"}, 20, n, (12, 26, 9), price, newest_only)
+    return _recursive_pass(bars, {"rsi"}, 20, n, (12, 26, 9), price, newest_only, previous)
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, price: str = "close") -> DataFrame:

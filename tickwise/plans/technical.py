@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import as_of_time
-from tickwise.operators import analytics, indicators, series, signals
+from tickwise.operators import analytics, indicators, performance, range_volume, series, signals
 from tickwise.plans.marts import staged_companies, staged_prices
 
 KEY = ("symbol", "trading_date")
@@ -126,3 +126,22 @@ def return_distribution(spark: SparkSession, root: str) -> DataFrame:
 def sector_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Each company's return correlation with its sector's mean return."""
     return analytics.sector_correlation(series.daily_returns(staged_prices(spark, root)), staged_companies(spark, root))
+
+
+def range_volume_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Average true range, stochastic oscillator and on-balance volume on every daily bar."""
+    return range_volume.range_volume_indicators(staged_prices(spark, root))
+
+
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How prices moved 5 and 20 rows after each signal appeared."""
+    bands = indicators.bollinger_bands(indicators.sma(closes(spark, root), 20), 20, 2.0)
+    compared = ("close", "sma_20", "bb_upper", "bb_lower")
+    before = [F.lag(c).over(series.by_symbol()).alias(f"prev_{c}") for c in compared]
+    ahead = performance.with_changes_ahead(bands.select("*", *before))
+    return performance.signal_outcomes(indicators.rsi(ahead, 14, previous=True))
+
+
+def performance_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's return over four look-backs against its sector's mean."""
+    return performance.performance_comparison(staged_prices(spark, root), staged_companies(spark, root), as_of_time(spark))
