@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import as_of_time, run_dir
+from tickwise.functions.columns import utc_date
 from tickwise.operators import ingest, quality, upsert
 from tickwise.sinks.store import PriceTable, append_audit
 from tickwise.sources import payloads as payload_source
@@ -155,3 +157,56 @@ def run_daily_ingest(
 def daily_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The loaded raw price table of one daily load; a failed gate is recorded in the run."""
     return run_daily_ingest(spark, root, raise_on_failure=False).prices
+
+
+@dataclass
+class CatchUp:
+    """The price table after several daily loads, and one row per load."""
+
+    table: PriceTable
+    runs: DataFrame
+
+
+def run_catch_up_loads(spark: SparkSession, root: str) -> CatchUp:
+    """One load per day on which responses landed, each on the price table that the last one left.
+
+    Responses are parsed once. A load rewrites only the months that its bars
+    fall in and adds one record per response to an audit table without API
+    keys; refused bars are kept with their reason.
+    """
+    folder, as_of = run_dir(spark, "catch_up_loads"), as_of_time(spark)
+    landed = tables.price_payloads(spark, root)
+    run_date = utc_date("extracted_at").alias("run_date")
+    parsed = ingest.bar_entries(ingest.series_rows(landed, include_bundles=True)).select("*", run_date)
+    parsed.write.partitionBy("run_date").parquet(f"{folder}/bars")
+    bars = spark.read.schema(parsed.schema).parquet(f"{folder}/bars")
+    bars.where(F.col("reason").isNotNull()).select("run_date", "payload_id", "symbol", "date_key", "reason").write.parquet(
+        f"{folder}/quarantine"
+    )
+    # One row per calendar day.
+    days = landed.groupBy(run_date).agg(F.count_distinct("payload_id").alias("responses")).orderBy("run_date").collect()
+    table = PriceTable.create(spark, f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
+    price_rows, runs = table.read().count(), []
+    for day in days:
+        accepted = bars.where((F.col("run_date") == F.lit(day["run_date"])) & F.col("reason").isNull())
+        updates_path = f"{folder}/updates/{day['run_date']}"
+        upsert.reduce_updates(accepted).write.parquet(updates_path)
+        updates = spark.read.parquet(updates_path)
+        changes = upsert.upsert_preview(table.read(), updates).agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("inserts", "restated", "unchanged")]
+        ).first()
+        table.upsert(updates, datetime.combine(day["run_date"], as_of.timetz()))
+        responses = landed.where(utc_date("extracted_at") == F.lit(day["run_date"]))
+        ingest.audit_records(responses, accepted_only=False).write.mode("append").partitionBy("endpoint").parquet(
+            f"{folder}/api_responses"
+        )
+        price_rows += changes["inserts"]
+        audit_rows = spark.read.parquet(f"{folder}/api_responses").count()
+        runs.append((day["run_date"], day["responses"], *changes, price_rows, audit_rows))
+    columns = "run_date date, responses bigint, inserted bigint, restated bigint, unchanged bigint, price_rows bigint, audit_rows bigint"
+    return CatchUp(table, spark.createDataFrame(runs, columns))
+
+
+def catch_up_loads(spark: SparkSession, root: str) -> DataFrame:
+    """What each of the week's daily loads changed in the price table."""
+    return run_catch_up_loads(spark, root).runs

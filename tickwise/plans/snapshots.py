@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.config import as_of_time, run_dir
-from tickwise.operators import snapshots
+from tickwise.operators import marts, snapshots, staging
+from tickwise.sinks.store import publish_table
 from tickwise.sources import tables
 
 
@@ -52,3 +53,30 @@ def overview_load(spark: SparkSession, root: str) -> DataFrame:
 def company_history(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 history of company attributes."""
     return snapshots.company_history(tables.company_overviews(spark, root))
+
+
+def refresh_companies(spark: SparkSession, root: str, overview_dir: str | None = None) -> DataFrame:
+    """Work landed overviews into the company table and publish the dimension built from it.
+
+    ``overview_dir`` is the folder of a lasting overview table: snapshots that
+    it lacks are appended, and all that it holds count. Without it, the run has
+    one of its own. Returns the published dimension.
+    """
+    folder, as_of = run_dir(spark, "company_refresh"), as_of_time(spark)
+    landed = tables.company_overviews(spark, root).distinct()
+    history = overview_dir or f"{folder}/overviews"
+    # An append of nothing creates the table, so that it can be read on the first run.
+    landed.limit(0).write.mode("append").parquet(history)
+    known = spark.read.schema(landed.schema).parquet(history).select("snapshot_id")
+    landed.join(known, "snapshot_id", "left_anti").select(*landed.columns).write.mode("append").parquet(history)
+    snapshots.renew_companies(
+        tables.company_info(spark, root), spark.read.schema(landed.schema).parquet(history), as_of
+    ).write.parquet(f"{folder}/company_info")
+    companies = staging.stage_companies(spark.read.parquet(f"{folder}/company_info"), as_of)
+    prices = staging.stage_prices(tables.stock_prices(spark, root), as_of)
+    return publish_table(marts.dim_company(companies, prices, as_of), "dim_company", f"{folder}/dim_company")
+
+
+def company_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The company dimension after landed overviews were worked into the company table."""
+    return refresh_companies(spark, root)

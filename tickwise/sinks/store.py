@@ -118,6 +118,23 @@ def append_audit(records: DataFrame, path: str) -> bool:
         return False
 
 
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and point the catalog table ``name`` at it.
+
+    Other sessions read the table by its name. Publishing again moves the name
+    to the new folder; files of earlier versions stay where they are.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(path)
+    table = f"{spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def publish_layers(
     spark: SparkSession,
     root: str,
@@ -128,27 +145,33 @@ def publish_layers(
 ) -> DataFrame:
     """Register the staging views and rebuild the two mart tables in full.
 
-    Each mart is written to a new version folder under ``root`` and the
-    session's ``dim_company`` and ``fact_market_metrics`` are pointed at it,
-    so a rerun replaces the published marts and never appends to them.
-    Returns (name, kind, row_count) counted from what was published.
+    The marts are catalog tables, which other sessions can read. Each is
+    written to a new version folder under ``root``, so a rerun replaces what is
+    published and never appends to it. Returns (name, kind, row_count) counted
+    from what was published.
     """
     version = uuid.uuid4().hex[:12]
     staged_prices.createOrReplaceTempView("stg_daily_prices")
     staged_companies.createOrReplaceTempView("stg_company_info")
-    dim_path = f"{root}/dim_company/version={version}"
-    fact_path = f"{root}/fact_market_metrics/version={version}"
-    dim.write.mode("errorifexists").parquet(dim_path)
+    publish_table(dim, "dim_company", f"{root}/dim_company/version={version}")
     # The fact holds a handful of rows per date; range-sorted files let
     # Parquet statistics skip dates without a folder per date.
-    fact.repartitionByRange("trading_date").sortWithinPartitions("trading_date", "sector").write.mode(
-        "errorifexists"
-    ).parquet(fact_path)
-    spark.read.parquet(dim_path).createOrReplaceTempView("dim_company")
-    published_fact(spark, fact_path).createOrReplaceTempView("fact_market_metrics")
-    parts = [(name, kind, spark.table(name)) for name, kind in PUBLISHED]
-    return _manifest(parts)
-
+    ordered = fact.select(*FACT_COLUMNS).repartitionByRange("trading_date").sortWithinPartitions("trading_date", "sector")
+    publish_table(ordered, "fact_market_metrics", f"{root}/fact_market_metrics/version={version}")
+    return _manifest([(name, kind, dim.sparkSession.table(name)) for name, kind in PUBLISHED])
+
+
+FACT_COLUMNS = (
+    "trading_date",
+    "sector",
+    "companies_count",
+    "total_market_cap",
+    "gainers_count",
+    "losers_count",
+    "total_volume",
+    "avg_price_change_pct",
+    "calculated_at",
+)
 
 # Objects that a build publishes, with their kind.
 PUBLISHED = (
@@ -169,21 +192,6 @@ def _manifest(parts) -> DataFrame:
     return out
 
 
-def published_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The published fact with its columns in their declared order."""
-    return spark.read.parquet(path).select(
-        "trading_date",
-        "sector",
-        "companies_count",
-        "total_market_cap",
-        "gainers_count",
-        "losers_count",
-        "total_volume",
-        "avg_price_change_pct",
-        "calculated_at",
-    )
-
-
 def layer_status(spark: SparkSession, objects: list[tuple[str, str, str | None]]) -> DataFrame:
     """Whether each (layer, table, location) exists and how many rows it holds.
 
