@@ -87,20 +87,30 @@ KNOWN = (
 )
 
 
+#: A line that states a copyright, in canonical form, perhaps after the licence's title. Licence texts themselves
+#: speak of copyright holders, notices and so on; a line that starts with such words is part of the text.
+STATEMENT = (
+    r"^(?:[a-z0-9 ]{1,40}license (?:mit )?)?(?:copyright (?!(?:holders?|notices?|owners?|ownership|licenses?|laws?|interests?"
+    r"|statements?|disclaimers?|doctrines|treaty|patent|permission|resulting|line|and|or|of|on|are|if|also|like|those"
+    r"|the(?: software| library|$))(?: |$))|c [0-9]{4})"
+)
+#: Where the text begins if it follows the copyright on the same line.
+OPENING = r"(?:permission is hereby granted|permission to use copy|redistribution and use in source).*"
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form.
 
     Lower case; everything but letters and digits turned into single spaces;
-    equivalent spellings made one; empty lines and lines that state a
-    copyright left out.
+    equivalent spellings made one; empty lines and statements of copyright
+    left out.
     """
     text = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit("copyright ")), r"[^\p{L}\p{N}\n]+", " ")
     for other, one in EQUIVALENT.items():
         text = F.replace(text, F.lit(other), F.lit(one))
-    return F.filter(
-        F.transform(F.split(text, "\n"), lambda x: F.trim(x)),
-        lambda x: (x != "") & ~x.startswith("copyright ") & ~(x.startswith("c ") & x.rlike("^c [0-9]{4}")),
-    )
+    stated = lambda x: F.when(x.rlike(STATEMENT), F.regexp_extract(x, OPENING, 0)).otherwise(x)
+    lines = F.transform(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), stated)
+    return F.filter(lines, lambda x: (x != "") & (x != "all rights reserved"))
 
 
 def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:
