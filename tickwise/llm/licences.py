@@ -8,6 +8,10 @@ its lines, which is how short notices appear.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,13 +61,42 @@ Unless required by applicable law or agreed to in writing, software distributed
 specific language governing permissions and limitations under the License.
 """
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+#: The postal address in GNU licences, and the one that older copies hold.
+ADDRESS = re.compile(r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA\s+02110-1301")
+OLD_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307"
+
+
+def full_texts() -> Iterator[tuple[str, str]]:
+    """Identifier and text of each licence in ``licence_texts``, in the forms in which copies occur.
+
+    Copies may lack the advice after the terms, hold the older address, have
+    no numbers before their clauses, or be one long line. A file is named by
+    the identifier; what follows an underscore tells wordings apart.
+    """
+    for file in sorted(files("tickwise.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
+        terms = text.split(END_OF_TERMS)[0]
+        forms = {text, terms, terms + END_OF_TERMS} if END_OF_TERMS in text else {text}
+        forms |= {ADDRESS.sub(OLD_ADDRESS, form) for form in forms}
+        if name.startswith("BSD"):
+            forms |= {re.sub(r"(?m)^\s*[0-9]\. ", "", form) for form in forms}
+            title = name.replace("-", " ")
+            forms |= {f"{head}\n{form}" for form in forms for head in (f"{title} License", f"The {title} License")}
+        for form in sorted(forms | {" ".join(form.split()) for form in forms}):
+            yield name, form
+
+
 #: Known texts: SPDX identifier and text. Full licences first, then one-line notices.
 KNOWN = (
+    *full_texts(),
     ("MIT", "MIT License\n" + MIT),
     ("MIT", "The MIT License (MIT)\n" + MIT),
     ("MIT", MIT),
     ("ISC", "ISC License\n" + ISC),
     ("ISC", ISC),
+    ("ISC", "ISC License\n" + ISC.replace("and/or", "and")),
+    ("ISC", ISC.replace("and/or", "and")),
     ("Apache-2.0", APACHE_NOTICE),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -95,7 +128,12 @@ STATEMENT = (
     r"|the(?: software| library|$))(?: |$))|c [0-9]{4})"
 )
 #: Where the text begins if it follows the copyright on the same line.
-OPENING = r"(?:permission is hereby granted|permission to use copy|redistribution and use in source).*"
+OPENING = r"(?:permission is hereby granted|permission to use copy|redistribution and use in source|everyone is permitted to copy).*"
+#: Wordings of BSD licences that name the owner of the software, and the one that stands for all.
+OWNERS = (
+    (r"neither the names? of .{1,200}? nor the names? of (?:its|any|their|the) contributors", "neither the name of the owner nor its contributors"),
+    (r"copyright (?:owners?|holders?) (and|or) contributors", "copyright holder $1 contributors"),
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -113,10 +151,18 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(lines, lambda x: (x != "") & (x != "all rights reserved"))
 
 
+def canonical_text(lines: Column) -> Column:
+    """The canonical lines as one text, in which the owner's name does not matter."""
+    text = F.array_join(lines, " ")
+    for owner, one in OWNERS:
+        text = F.regexp_replace(text, owner, one)
+    return text
+
+
 def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:
     """Digest and identifier of each known licence text."""
     texts = spark.createDataFrame(list(known), "licence string, text string")
-    return texts.select(F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest"), "licence").distinct()
+    return texts.select(F.sha2(canonical_text(canonical_lines(F.col("text"))), 256).alias("digest"), "licence").distinct()
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known=KNOWN) -> DataFrame:
@@ -132,7 +178,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     digests = known_digests(docs.sparkSession, known)
     base = docs.select(F.col(id_col).alias("id"), canonical_lines(whole_text(F.col(text_col))).alias("lines"))
     # The whole text stands first, at position 0.
-    units = base.select("id", F.posexplode(F.concat(F.array(F.array_join("lines", " ")), "lines")).alias("at", "unit")).select(
+    units = base.select("id", F.posexplode(F.concat(F.array(canonical_text(F.col("lines"))), "lines")).alias("at", "unit")).select(
         "id", (F.col("at") == 0).alias("whole"), F.sha2("unit", 256).alias("digest")
     )
     # One row per known text, whatever the corpus.
