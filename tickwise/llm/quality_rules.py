@@ -1,12 +1,13 @@
 """Quality rules whose cut-offs are certified on labelled documents.
 
 Fixed base rules refuse texts that are too short or mostly repeat themselves.
-Further rules refuse texts whose share of symbols, repeated lines, repeated
-words, capitals or very long words is high. Their cut-offs are not guessed: in each
-stratum (language), a cut-off is used only if labelled good documents prove,
-by an exact binomial bound, that it rejects fewer good documents than allowed.
-The error probability is divided by the number of cut-offs tried (Bonferroni),
-so all bounds hold at once.
+Further texts are refused by a fault score, which adds up their shares of
+symbols, repeated lines, repeated words, capitals and exclamation marks. Its
+cut-off is not guessed: in each stratum (language), a cut-off is used only if
+labelled good documents prove, by an exact binomial bound, that it rejects
+fewer good documents than allowed. Cut-offs are tested from the loosest down
+until one fails. In such a fixed sequence each test may use the stratum's
+whole error probability, so about 230 good documents certify a cut-off.
 """
 
 from __future__ import annotations
@@ -23,17 +24,17 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 
-#: Rule name to the share it tests; a document is refused at or above the cut-off.
-RULES = {
-    "symbols": "n_symbols / word_chars",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
-    "capitals": "n_capitals / word_chars",
-    "exclamations": "n_exclamations / n_words",
+#: Shares that add up to the fault score, and how high each is in a text that is plainly faulty.
+FAULTS = {
+    "n_symbols / word_chars": 0.02,
+    "n_dup_lines / n_lines": 0.3,
+    "n_repeat_words / n_words": 0.3,
+    "n_capitals / word_chars": 0.3,
+    "n_exclamations / n_words": 0.1,
 }
-#: Cut-offs tried for each rule: 1/STEPS, 2/STEPS, ... 1.
-STEPS = 50
-#: Good documents that all rules together may refuse in a stratum, and the chance that a bound is wrong.
+#: Steps of the score for each plain fault; every step is a cut-off to test.
+STEPS = 20
+#: Good documents that the score may refuse in a stratum, and the chance that any stratum's bound is wrong.
 MAX_FALSE_REJECTION = 0.02
 ERROR = 0.05
 STRATA = ("de", "en", "es", "fr")
@@ -114,54 +115,46 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return summed["total"]
 
 
-def _shares() -> list[Column]:
-    """Each rule's share in whole steps, 0 where its divisor is 0."""
-    return [
-        F.least(F.lit(STEPS), F.coalesce(F.floor(F.expr(share.replace(" / ", f" * {STEPS}D / nullif(") + ", 0)")), F.lit(0)))
-        .cast("int")
-        .alias(rule)
-        for rule, share in RULES.items()
-    ]
+def fault_score() -> Column:
+    """The fault score in whole steps; a share counts as 0 where its divisor is 0, and as 1 at most."""
+    score = F.lit(0.0)
+    for share, plain in FAULTS.items():
+        value = F.coalesce(F.expr(share.replace(" / ", " / nullif(") + ", 0)"), F.lit(0.0))
+        score = score + F.least(value, F.lit(1.0)) / plain
+    return F.floor(score * STEPS).cast("int")
 
 
 def certified_cutoffs(good: DataFrame) -> DataFrame:
-    """Per stratum, the lowest cut-off of each rule that good documents certify.
+    """Per stratum, the lowest score that good documents certify as a cut-off.
 
-    ``good`` holds ``stratum`` and each rule's share in steps, one row per
-    labelled good document. Returns at most one row per stratum with a column
-    for each rule: the cut-off in steps, null where none is certified.
+    ``good`` holds ``stratum`` and ``score``, one row per labelled good
+    document. Returns ``stratum`` and ``cutoff`` for the strata that have one.
     """
-    tests = (len(STRATA) + 1) * len(RULES) * STEPS
-    allowed = MAX_FALSE_REJECTION / len(RULES)
-    levels = good.select(
-        "stratum", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("step")) for r in RULES])).alias("at")
-    ).groupBy("stratum", "at.rule", "at.step").count()
-    per_rule = levels.groupBy("stratum", "rule").agg(
-        F.sum("count").alias("n"), F.collect_list(F.struct("step", "count")).alias("levels")
+    # One row per stratum, with at most one level for each step of the score.
+    levels = good.groupBy("stratum", "score").count().groupBy("stratum").agg(
+        F.sum("count").alias("n"), F.collect_list(F.struct("score", "count")).alias("levels")
     )
-    tried = per_rule.select(
-        "stratum", "rule", "n", "levels", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("cutoff")
-    ).select(
+    loosest = math.ceil(STEPS * sum(1 / plain for plain in FAULTS.values()))
+    tried = levels.select("stratum", "n", "levels", F.explode(F.sequence(F.lit(1), F.lit(loosest))).alias("cutoff")).select(
         "stratum",
-        "rule",
         "n",
         "cutoff",
         F.aggregate(
-            F.filter("levels", lambda x: x["step"] >= F.col("cutoff")), F.lit(0).cast("long"), lambda acc, x: acc + x["count"]
+            F.filter("levels", lambda x: x["score"] >= F.col("cutoff")), F.lit(0).cast("long"), lambda acc, x: acc + x["count"]
         ).alias("refused"),
     )
-    safe = F.when(F.col("refused") < F.col("n") * allowed, binomial_tail(F.col("refused"), F.col("n"), allowed) <= ERROR / tests)
-    return (
-        tried.where(safe)
-        .groupBy("stratum")
-        .agg(*[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"max_{r}") for r in RULES])
+    safe = F.when(
+        F.col("refused") < F.col("n") * MAX_FALSE_REJECTION,
+        binomial_tail(F.col("refused"), F.col("n"), MAX_FALSE_REJECTION) <= ERROR / (len(STRATA) + 1),
     )
+    # A lower cut-off refuses no fewer documents, so all above the lowest safe one are safe: the sequence reaches it.
+    return tried.where(safe).groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
 
 
 def quality_verdicts(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang"
 ) -> DataFrame:
-    """Judge every document by the base rules and the certified cut-offs.
+    """Judge every document by the base rules and its stratum's certified cut-off.
 
     ``labels`` holds ``id_col`` and ``quality`` (1: good); other values and
     nulls are not used. Returns one row per input row: the id, ``n_words``,
@@ -177,12 +170,10 @@ def quality_verdicts(
     measured = text_statistics(F.col("source_text"), base).drop("source_text")
     measured = stored(measured, "quality-statistics")
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEAT_SHARE * F.col("n_words"))
-    judged = measured.select("*", *_shares(), base_failed.alias("base_failed"))
+    judged = measured.select("*", fault_score().alias("score"), base_failed.alias("base_failed"))
     good_ids = labels.where("quality = 1").select(F.col(id_col).alias("id")).distinct()
     cutoffs = certified_cutoffs(judged.where(~F.col("base_failed")).join(good_ids, "id", "left_semi"))
-    refused = F.lit(False)
-    for rule in RULES:
-        refused = refused | F.coalesce(F.col(rule) >= F.col(f"max_{rule}"), F.lit(False))
+    refused = F.coalesce(F.col("score") >= F.col("cutoff"), F.lit(False))
     # At most one row per listed stratum and one more: small whatever the corpus.
     return judged.join(F.broadcast(cutoffs), "stratum", "left").select(
         F.col("id").alias(id_col),
