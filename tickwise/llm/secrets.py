@@ -30,7 +30,7 @@ HINTS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]""",
     "access": r"AKIA[A-Z0-9]{14}",
     "hex": r"[0-9a-f]{16}",
-    "model": r"[0-9][A-Za-z0-9+/_=-]{9}",
+    "model": r"[A-Za-z0-9+/_=-]{20}",
 }
 
 BEFORE, INSIDE, AFTER = 24, 48, 24
