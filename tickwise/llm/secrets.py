@@ -152,7 +152,7 @@ class SecretNetwork:
         secret = np.sort(self.score(x)[y == 1])
         safe = [t for i, t in enumerate(secret) if binomial_lower_bound(len(secret) - i, len(secret)) >= MIN_RECALL]
         # Too few findings prove nothing; then only even odds or better count.
-        self.threshold = max(0.5, safe[-1] if safe else 0.5)
+        self.threshold = safe[-1] if safe else 0.5
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * self._forward(x)[-1] + self.offset)))
