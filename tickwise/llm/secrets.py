@@ -3,13 +3,15 @@
 Three patterns find plain cases: assigned values, access key ids and long
 hexadecimal runs. All other long runs of key-like characters are candidates. A
 small convolutional network reads each candidate's characters with those
-around it, learns from the plain cases which runs are secrets, and adds the
-candidates that it is sure of.
+around it, learns from the plain cases and from composed paths, identifiers and UUIDs
+which runs are secrets, and adds the candidates that it is sure of.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +41,8 @@ CHARACTERS = ("abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"
 FILTERS, REACH = 24, 5
 #: Findings that the network learns from at most; the choice is by hash.
 TRAINING_ROWS = 6000
+#: Composed harmless runs that it learns from at most; there are no more of them than secrets.
+HARMLESS_ROWS = 2000
 MIN_RECALL = 0.9
 SPANS = "array<struct<kind:string,start:int,end:int,snippet:string>>"
 
@@ -67,6 +71,44 @@ def find_spans(text: str, tried: set[str]) -> list[tuple[str, int, int, str]]:
     return [(k, a, b, around(a, b)) for k, a, b in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))]
 
 
+def harmless_runs(count: int, seed: int = 7) -> list[str]:
+    """Snippets of candidates that are no secrets: paths, addresses, identifiers and UUIDs.
+
+    They stand alone: words around them would teach that a run among words is harmless.
+    """
+    rng = random.Random(seed)
+    ends = ("", "", "n", "r", "s", "t", "l", "ng", "st")
+
+    def word() -> str:
+        return "".join(rng.choice("bcdfghjklmnprstvwz") + rng.choice("aeiou") + rng.choice(ends) for _ in range(rng.randint(1, 3)))
+
+    def number() -> str:
+        return str(rng.randrange(10 ** rng.randint(1, 4)))
+
+    def parts(least: int) -> list[str]:
+        found = [word() for _ in range(rng.randint(least, least + 3))]
+        found.insert(rng.randint(1, len(found)), number())
+        return found
+
+    def run() -> str:
+        kind = rng.randrange(6)
+        if kind == 0:
+            return str(uuid.UUID(int=rng.getrandbits(128), version=4))
+        if kind == 1:
+            return "/".join(["", *parts(2), "-".join(parts(1))])
+        if kind == 2:
+            return f"https://{word()}.org/" + "/".join([*parts(2), "-".join(parts(1))])
+        if kind == 3:
+            return "".join(p.capitalize() for p in parts(4))
+        joined = "_-"[kind - 4].join(parts(3))
+        return joined.upper() if rng.random() < 0.3 else joined
+
+    snippets: list[str] = []
+    while len(snippets) < count:
+        snippets += [s for _, _, _, s in find_spans(run(), {"model"})]
+    return snippets[:count]
+
+
 def _scan(batches: Iterator) -> Iterator:
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -173,10 +215,11 @@ def train(findings: list[tuple[str, int]]) -> SecretNetwork | None:
     bare = [("\0" * BEFORE + m[2].ljust(INSIDE, "\0") + "\0" * AFTER) if m else b for m, b in zip(value, bare)]
     unseen = np.arange(len(findings)) % 4 == 0
     x = np.concatenate([encode_snippets([s for s, _ in findings]), encode_snippets(bare)])
-    y, unseen = np.tile(labels, 2), np.tile(unseen, 2)
+    y, learnt = np.tile(labels, 2), np.tile(~unseen, 2)
     network = SecretNetwork()
-    network.fit(x[~unseen], y[~unseen])
-    network.calibrate(x[unseen], y[unseen])
+    network.fit(x[learnt], y[learnt])
+    # Candidates have no keyword, so recall has to be proven without one.
+    network.calibrate(x[len(labels) :][unseen], labels[unseen])
     return network
 
 
@@ -190,8 +233,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     The network learns from at most ``TRAINING_ROWS`` pattern matches:
     assigned values and access keys are secrets, runs of decimal digits (card
-    and phone numbers) are not. If either is missing in the corpus, nothing
-    is added. Null and empty texts have no spans; repeated rows have equal ones.
+    and phone numbers) are not, nor are composed paths, identifiers and UUIDs.
+    If the corpus has no plain secrets, nothing is added. Null and empty texts have no spans; repeated rows have equal ones.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -202,7 +245,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     label = F.when(F.col("kind").isin("assign", "access"), 1).when((F.col("kind") == "hex") & value.rlike("^[0-9]+$"), 0)
     labelled = found.select("snippet", label.alias("label")).where("label is not null").distinct()
     sample = labelled.orderBy(F.xxhash64("snippet"), "snippet").limit(TRAINING_ROWS).collect()
-    network = train([(r["snippet"], r["label"]) for r in sample])
+    findings = [(r["snippet"], r["label"]) for r in sample]
+    network = train(findings + [(s, 0) for s in harmless_runs(min(HARMLESS_ROWS, sum(y for _, y in findings)))])
 
     def judge(batches: Iterator) -> Iterator:
         import pyarrow as pa
