@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import ship_package, stored
+from tickwise.llm.token_files import END_ID
 
 #: Longer texts are cut into pieces of this length, which also bounds the histogram.
 MAX_LENGTH = 2048
@@ -21,6 +22,8 @@ BUCKETS = 16
 BATCH_TOKENS = 65_536
 #: Sequences of a bucket that are numbered together.
 SLOT_ROWS = 10_000
+#: Text that is encoded at once; the JVM needs memory for the ids at the same time.
+CUT_BYTES = 2_000_000
 
 
 def best_lengths(histogram: Mapping[int, int], buckets: int = BUCKETS) -> list[int]:
@@ -69,6 +72,36 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     return rows.mapInArrow(_counter(tokenizer), f"id {rows.schema['id'].dataType.simpleString()}, n_tokens bigint")
 
 
+def _cutter(definition: str, max_length: int):
+    def cut(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        from tickwise.llm.tokens import encoder, slices
+
+        for batch in batches:
+            for part in slices(batch, CUT_BYTES):
+                ids, begin = encoder(definition).encode(part.column(1))
+                ids = np.insert(ids.astype(np.int32), begin[1:], END_ID)
+                begin = begin + np.arange(len(begin))
+                pieces = -(-np.diff(begin) // max_length)
+                row = np.repeat(np.arange(len(pieces)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                offsets = np.append(begin[row] + piece * max_length, len(ids)).astype(np.int32)
+                columns = [part.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32))]
+                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*columns, tokens], ["id", "piece", "tokens"])
+
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, max_length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id``, ``piece`` and ``tokens``: each text's ids and an end id, cut into pieces of ``max_length``."""
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(_cutter(tokenizer, max_length), f"id {id_type}, piece int, tokens array<int>")
+
+
 def pack(
     docs: DataFrame,
     tokenizer: str,
@@ -82,19 +115,15 @@ def pack(
 
     Returns one row per sequence: the id, ``piece`` and ``start`` (texts longer
     than ``max_length`` are cut), ``n_tokens``, ``bucket_length`` (what the
-    sequence is padded to), ``batch`` (numbered within the bucket) and
-    ``place`` in the batch. A batch holds as many sequences as fit into
+    sequence is padded to), ``batch`` (numbered within the bucket), ``place`` in
+    the batch and ``tokens``, the sequence's token ids without padding. A batch holds as many sequences as fit into
     ``batch_tokens``; only the last batch of a bucket may hold fewer.
 
     Null and empty texts are sequences of one end id. Repeated rows are packed
     each for itself. An empty table gives an empty result.
     """
-    counts = token_counts(docs, tokenizer, id_col, text_col)
-    cut = counts.select("id", "n_tokens", F.explode(F.sequence(F.lit(0), ((F.col("n_tokens") - 1) / max_length).cast("int"))).alias("piece"))
-    pieces = stored(
-        cut.select("id", "piece", F.least(F.lit(max_length), F.col("n_tokens") - F.col("piece") * max_length).alias("length")),
-        "pack-pieces",
-    )
+    cut = token_pieces(docs, tokenizer, max_length, id_col, text_col)
+    pieces = stored(cut.select("id", "piece", F.size("tokens").cast("long").alias("length"), "tokens"), "pack-pieces")
     # At most max_length rows.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     lengths = best_lengths(histogram, buckets)
@@ -119,7 +148,7 @@ def pack(
         "slot",
         (F.sum("count").over(Window.partitionBy("bucket_length").orderBy("slot")) - F.col("count")).alias("before"),
     )
-    number = F.row_number().over(Window.partitionBy("bucket_length", "slot").orderBy("id", "piece", "length"))
+    number = F.row_number().over(Window.partitionBy("bucket_length", "slot").orderBy("id", "piece", "length", "tokens"))
     numbered = slotted.join(before, ["bucket_length", "slot"]).withColumn("number", F.col("before") + number - 1)
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket_length")))
     return numbered.select(
@@ -130,4 +159,5 @@ def pack(
         "bucket_length",
         F.floor(F.col("number") / per_batch).alias("batch"),
         (F.col("number") % per_batch).alias("place"),
+        "tokens",
     )

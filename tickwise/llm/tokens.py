@@ -138,14 +138,14 @@ def encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def slices(batch) -> Iterator:
-    """Cut a record batch of (id, text) into runs of rows of about ``SLICE_BYTES`` of text."""
+def slices(batch, slice_bytes: int = SLICE_BYTES) -> Iterator:
+    """Cut a record batch of (id, text) into runs of rows of about ``slice_bytes`` of text."""
     import pyarrow.compute as pc
 
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(size):
         before = size[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(size, before + SLICE_BYTES, side="right")))
+        last = max(first + 1, int(np.searchsorted(size, before + slice_bytes, side="right")))
         yield batch.slice(first, last - first)
         first = last
