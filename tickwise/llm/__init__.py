@@ -14,4 +14,7 @@ of ``(spark, tables_dir)``. Nothing else in the library imports this package.
 - ``chat``           conversations as training text that parses back
 - ``secrets``        passwords, keys and tokens in texts
 - ``licences``       licence texts and notices by digest
+- ``decontaminate``  benchmark passages found by shared windows and cut out
+- ``merkle``         one digest for a dataset, and proofs for its records
+- ``ranked_search``  the best matching documents of each query
 """

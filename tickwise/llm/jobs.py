@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm.decontaminate import benchmark_overlaps
 from tickwise.llm.exact_dedup import exact_duplicates
 from tickwise.llm.licences import find_licences
+from tickwise.llm.merkle import build_manifest, check_records, record_digest
 from tickwise.llm.mixing import mix_sources
 from tickwise.llm.near_dedup import near_duplicates
 from tickwise.llm.packing import pack
 from tickwise.llm.quality_model import score_quality
 from tickwise.llm.quality_rules import quality_verdicts
+from tickwise.llm.ranked_search import build_index, search
 from tickwise.llm.secrets import find_secrets, secret_summary
 from tickwise.llm.text import whole_text
 from tickwise.llm.token_files import token_digests, write_token_files
@@ -76,3 +79,33 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences stated in each document."""
     return find_licences(table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's terms inside passages of the benchmark, and the items that these come from."""
+    found = benchmark_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof against the digest of the whole table, where a seventh of the copies checked is altered."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    original = record_digest(["doc_id", "source", "lang", "n_chars", "text"])
+    changed = record_digest(["doc_id", "source", "lang", F.col("n_chars") + 1, "text"])
+    manifest = build_manifest(
+        table(spark, tables_dir, "documents"), "doc_id", "lang", original, F.when(altered, changed).otherwise(original)
+    )
+    return check_records(manifest)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(build_index(table(spark, tables_dir, "documents")), table(spark, tables_dir, "benchmark"))

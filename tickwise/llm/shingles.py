@@ -1,7 +1,7 @@
 """Word and shingle hashes of many texts at once, and sketches of their sets.
 
 All functions work on numpy arrays over a whole batch. Words are runs of bytes
-other than ASCII white space; A-Z count as a-z.
+other than ASCII white space, or other than the given separators; A-Z count as a-z.
 """
 
 from __future__ import annotations
@@ -53,12 +53,13 @@ def text_batches(texts):
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words begin (one entry more than texts).
 
     A word's hash is a polynomial over its bytes, read off running sums.
+    ``separators`` tells for each byte value whether it parts words.
     """
-    inside = ~IS_SPACE[data]
+    inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()

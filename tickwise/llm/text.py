@@ -1,4 +1,8 @@
-"""Column expressions on whole texts. Words are runs of anything but ASCII white space."""
+"""Column expressions on whole texts.
+
+Words are runs of anything but ASCII white space; terms are runs of letters and
+digits, where every character beyond ASCII counts as a letter.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
 
 
 def whole_text(text: Column) -> Column:
@@ -20,3 +26,13 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words as a long; 0 for a null text."""
     return F.regexp_count(whole_text(text), F.lit(WORD)).cast("long")
+
+
+def terms(text: Column) -> Column:
+    """The terms of a text in order, as they are written; none for a null text."""
+    return F.regexp_extract_all(whole_text(text), F.lit(TERM), 0)
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z as a-z; other letters stay as they are."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
