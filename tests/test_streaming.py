@@ -15,17 +15,22 @@ from tests.compare import assert_same_rows, same_value, spark_rows
 from tests.conftest import data_dir
 from tickwise.operators import ingest as ingest_ops
 from tickwise.operators import upsert
+from tickwise.operators.staging import stage_prices
 from tickwise.plans import ingest as ingest_jobs
 from tickwise.plans import streams
 from tickwise.sources import tables
 from tickwise.streaming import bars as bar_stream
 from tickwise.streaming import indicators as indicator_stream
 from tickwise.streaming import ingest as ingest_stream
+from tickwise.streaming import quotes as quote_stream
+
+
+KEYS = {streams.stream_ingest: ["symbol", "date"], streams.stream_bars: ["symbol", "bar_start"]}
 
 
 def write_parts(df, folder, order_col, parts):
     """Write ``df`` as ``parts`` files in ``order_col`` order, one write per file."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col, df.columns[0])))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.col(order_col).asc_nulls_last(), df.columns[0])))
     for k in range(1, parts + 1):
         ranked.where(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(f"{folder}/part-{k}")
         time.sleep(0.05)
@@ -129,7 +134,7 @@ def test_stream_indicators_match_brute_force_across_restart(spark, store_dir):
     )
     per = {}
     def load_order(r):
-        return (r["created_at"] is not None, r["created_at"] or 0, r["symbol"], r["date"])
+        return (r["created_at"] is None, r["created_at"] or 0, r["symbol"], r["date"])
 
     for r in sorted(staged, key=load_order):
         per.setdefault(r["symbol"], []).append(r)
@@ -180,8 +185,59 @@ def test_streams_read_tables_stored_as_folders(spark, store_dir):
     root, folders = data_dir("sf0.001"), tempfile.mkdtemp(prefix="folder-tables-")
     for name in ("stock_prices", "price_payloads", "trade_ticks"):
         tables.read_table(spark, root, name).repartition(3).write.parquet(f"{folders}/{name}.parquet")
-    for job in (streams.stream_ingest, streams.stream_bars, streams.stream_indicators):
-        one_file, folder = job(spark, root).count(), job(spark, folders).count()
-        assert one_file > 0 and folder > 0
+    for job in (streams.stream_ingest, streams.stream_bars, streams.stream_indicators, streams.live_quotes):
+        (columns, one_file), (_, folder) = (spark_rows(job(spark, place).drop("created_at")) for place in (root, folders))
+        assert len(one_file) > 0
+        assert_same_rows(columns, folder, columns, one_file, key=KEYS.get(job, ["symbol"]), label=job.__name__)
     newest = streams.stream_ingest(spark, folders).agg(F.max("date")).first()[0]
     assert newest > tables.stock_prices(spark, root).agg(F.max("date")).first()[0]
+
+
+def brute_force_quotes(ticks, staged):
+    trades, quotes = {}, {}
+    for r in ticks:
+        if r["price"] is not None:
+            trades.setdefault(r["symbol"], {})[r["trade_id"]] = r
+    for symbol, by_id in trades.items():
+        last = max(by_id.values(), key=lambda r: (r["trade_ts"], r["trade_id"]))
+        day = last["trade_ts"].date()
+        today = [r for r in by_id.values() if r["trade_ts"].date() == day]
+        before = [(b["trading_date"], b["close_price"]) for b in staged.get(symbol, []) if b["trading_date"] < day]
+        close = max(before)[1] if before else None
+        quotes[symbol] = (
+            last["trade_ts"],
+            last["price"],
+            max(r["price"] for r in today),
+            min(r["price"] for r in today),
+            sum(r["size"] or 0 for r in today),
+            close,
+            (last["price"] - float(close)) / float(close) * 100 if close else None,
+        )
+    return quotes
+
+
+def test_live_quotes_do_not_depend_on_arrival_or_restarts(spark, store_dir):
+    root = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="live-quotes-")
+    staging, landing = f"{work}/staging", f"{work}/landing"
+    ticks = tables.trade_ticks(spark, root)
+    write_parts(ticks, staging, "received_at", 4)
+    bars = stage_prices(tables.stock_prices(spark, root), datetime(2024, 7, 1, tzinfo=timezone.utc))
+    # The newest trades land first, and one part lands twice.
+    move_parts(staging, landing, [4, 2], spark)
+    quote_stream.live_quotes(spark, f"{landing}/*", bars, f"{work}/stream", max_files_per_trigger=1)
+    move_parts(staging, landing, [3, 1], spark)
+    spark.read.parquet(f"{staging}/part-4").coalesce(1).write.parquet(f"{landing}/part-again")
+    quotes = quote_stream.live_quotes(spark, f"{landing}/*", bars, f"{work}/stream", max_files_per_trigger=1)
+    staged = {}
+    for r in bars.collect():
+        staged.setdefault(r["symbol"], []).append(r)
+    want = brute_force_quotes(ticks.collect(), staged)
+    got = {r["symbol"]: tuple(r)[1:] for r in quotes.collect()}
+    assert set(got) == set(want)
+    for symbol, row in want.items():
+        assert all(same_value(a, b) for a, b in zip(got[symbol], row)), (symbol, got[symbol], row)
+    # A micro-batch that is repeated after a stop changes nothing.
+    board = quote_stream.QuoteBoard(spark, f"{work}/stream", bars)
+    board.write(spark.createDataFrame([], quote_stream.SHARD), 1)
+    assert {r["symbol"]: tuple(r)[1:] for r in board.current().collect()} == got

@@ -36,6 +36,24 @@ def finished_copy(spark: SparkSession, base: str) -> tuple[str, bool]:
     return f"{base}-{n}", False
 
 
+def last_finished(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The complete copy of the highest epoch under ``folder``, written as :func:`finished_copy` names them.
+
+    With ``before``, only earlier epochs count.
+    """
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    files = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path_of(folder)):
+        return None
+    found = []
+    for entry in files.listStatus(path_of(folder)):
+        name = entry.getPath().getName()
+        _, epoch, attempt = name.split("-")
+        if before is None or int(epoch) < before:
+            found.append((int(epoch), int(attempt), f"{folder}/{name}"))
+    return next((path for _, _, path in sorted(found, reverse=True) if files.exists(path_of(f"{path}/_SUCCESS"))), None)
+
+
 class PriceTable:
     """A stored raw price table.
 

@@ -5,9 +5,9 @@ arrive, each symbol keeps a small state: the last applied date and close,
 counts of applied and skipped bars, the running EMA and the last ``n``
 closes. Bars arrive in load order (created_at, then trading date); a bar
 dated after the symbol's last applied one is applied, an older one is
-skipped and left to a batch rerun. Copies of a delivered bar do not count
-again, for which the state keeps a short mark of each bar: one per symbol and
-trading day.
+skipped and left to a batch rerun. Bars without a load time come last in
+their micro-batch. Copies of a delivered bar do not count again, for which the
+state keeps one bit for each calendar day: about 1.4 KB for 30 years.
 """
 
 from __future__ import annotations
@@ -33,35 +33,49 @@ OUTPUT = (
 )
 STATE = (
     "last_date date, last_close double, bar_count bigint, skipped_count bigint, ema double, "
-    "window string, seen string"
+    "window string, first_day int, seen binary"
 )
 
 
-def bar_mark(created, day) -> str:
-    """Names one delivered bar by its date and load time."""
-    return f"{day}@{0 if pd.isna(created) else pd.Timestamp(created).value}"
+class DaySet:
+    """A set of calendar days, one bit each, counted from the earliest one."""
+
+    def __init__(self, first: int | None = None, days: bytes = b""):
+        self.first = first
+        self.bits = int.from_bytes(days, "little")
+
+    def add(self, day: int) -> bool:
+        """Add a day (its ordinal); false if it was there before."""
+        if self.first is None:
+            self.first = day
+        if day < self.first:
+            self.bits <<= self.first - day
+            self.first = day
+        new = not self.bits >> (day - self.first) & 1
+        self.bits |= 1 << (day - self.first)
+        return new
+
+    def to_bytes(self) -> bytes:
+        return self.bits.to_bytes((self.bits.bit_length() + 7) // 8, "little")
 
 
 def update_symbol(key, batches, state):
     """Apply one micro-batch of a symbol's bars to its state and emit the new figures."""
     if state.exists:
-        last_date, last_close, count, skipped, ema, window, marks = state.get
+        last_date, last_close, count, skipped, ema, window, first_day, days = state.get
         closes = [float(x) for x in window.split(",")] if window else []
-        seen = set(marks.split(","))
+        seen = DaySet(first_day, days)
     else:
         last_date, last_close, count, skipped, ema = None, None, 0, 0, None
-        closes, seen = [], set()
+        closes, seen = [], DaySet()
     alpha = 2.0 / (N + 1)
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    rows = pd.concat(frames).drop_duplicates(["trading_date", "created_at"])
-    rows = rows.sort_values(["created_at", "trading_date"], kind="mergesort", na_position="first")
-    for created, day, close in zip(rows["created_at"], rows["trading_date"], rows["close"]):
-        mark = bar_mark(created, day)
-        if mark in seen:
+    rows = pd.concat(frames).sort_values(["created_at", "trading_date"], kind="mergesort", na_position="last")
+    for day, close in zip(rows["trading_date"], rows["close"]):
+        if not seen.add(day.toordinal()):
             continue
-        seen.add(mark)
         if last_date is not None and day <= last_date:
             skipped += 1
             continue
@@ -78,7 +92,8 @@ def update_symbol(key, batches, state):
             skipped,
             ema,
             ",".join(repr(c) for c in closes),
-            ",".join(sorted(seen)),
+            seen.first,
+            seen.to_bytes(),
         )
     )
     sma = math.fsum(closes) / N if len(closes) == N else None
