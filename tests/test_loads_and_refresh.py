@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import tempfile
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows, spark_rows
+from tests.conftest import data_dir
 from tickwise.operators import snapshots
 from tickwise.plans import ingest, snapshots as snapshot_jobs, store
 from tickwise.schemas import COMPANY_INFO, COMPANY_OVERVIEWS
+from tickwise.sinks.monthly import PriceTable
 from tickwise.sources import tables
 
 NOW = datetime(2024, 7, 1, 18, 30, tzinfo=timezone.utc)
@@ -31,6 +35,20 @@ def test_daily_loads_end_at_the_table_of_one_load(spark, store_dir, tables_dir):
     assert_same_rows(columns, spark_rows(done.table.read().select(*PRICE_COLUMNS))[1], columns, expected, key=["symbol", "date"])
 
 
+def test_two_sessions_load_into_one_price_table(spark, store_dir):
+    root, lasting = data_dir("odd"), tempfile.mkdtemp(prefix="prices-")
+    first = ingest.run_daily_ingest(spark, root, raise_on_failure=False, price_dir=f"{lasting}/table").prices
+    columns, rows = spark_rows(first)
+    table = PriceTable.open(spark.newSession(), f"{lasting}/table", None)
+    # A made-up restatement and a new bar.
+    updates = first.limit(1).selectExpr("symbol", "date", "open", "high", "low", "close + 1 close", "volume")
+    updates = updates.unionByName(updates.withColumn("date", F.lit(date(2031, 1, 2))))
+    assert table.upsert(updates, NOW).count() == len(rows) + 1
+    # The same responses again: their bars return to what they say, the others stay.
+    again = ingest.run_catch_up_loads(spark, root, price_dir=f"{lasting}/table").table.read()
+    assert again.count() == len(rows) + 1 and again.where("date = '2031-01-02'").count() == 1
+
+
 def test_overviews_renew_companies(spark):
     # Companies and overviews are made up for the test.
     companies = spark.createDataFrame(

@@ -161,24 +161,26 @@ def test_stream_ingest_survives_a_stop_at_any_point(spark, store_dir):
     work = tempfile.mkdtemp(prefix="stream-stop-")
     raw = tables.stock_prices(spark, root)
     # A first start that was cut off left a folder without a success marker.
-    os.makedirs(f"{work}/prices-0/month=2024-06")
+    os.makedirs(f"{work}/prices/load=000000000-0/month=2024-06")
     table = ingest_stream.StreamedPriceTable.open(spark, f"{work}/prices", raw)
-    assert table.path == f"{work}/prices-1"
     assert table.read().count() == upsert.raw_target(raw).count()
-    assert ingest_stream.StreamedPriceTable.open(spark, f"{work}/prices", raw).path == table.path
+    folders = table.month_folders()
+    assert ingest_stream.StreamedPriceTable.open(spark, f"{work}/prices", raw).month_folders() == folders
 
     bars = ingest_ops.flatten_daily_prices(tables.price_payloads(spark, root), include_bundles=True)
     updates = upsert.newest_updates(bars)
     now = datetime(2024, 7, 1, 18, 30, tzinfo=timezone.utc)
     table.merge_batch(updates, now, 0)
     columns, rows = spark_rows(table.read())
-    # The stop came after a month was deleted and before its new files were in place.
+    # The stop came before the load was finished: it does not count, and is repeated.
     month = table.touched_months(updates)[0]
-    os.rename(f"{table.path}/month={month}", f"{work}/lost-month")
-    assert table.read().count() < len(rows)
-    table.merge_batch(updates, now, 0)
-    again_columns, again = spark_rows(table.read())
-    assert_same_rows(again_columns, again, columns, rows, key=["symbol", "date"], label="repeated batch")
+    load = os.path.dirname(table.month_folders()[month])
+    os.rename(f"{load}/_SUCCESS", f"{work}/lost-marker")
+    assert table.month_folders() == folders
+    for _ in range(2):
+        table.merge_batch(updates, now, 0)
+        again_columns, again = spark_rows(table.read())
+        assert_same_rows(again_columns, again, columns, rows, key=["symbol", "date"], label="repeated batch")
 
 
 def test_streams_read_tables_stored_as_folders(spark, store_dir):

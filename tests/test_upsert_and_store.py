@@ -15,7 +15,7 @@ from tickwise.config import run_dir
 from tickwise.operators import ingest, upsert
 from tickwise.plans import ingest as ingest_jobs
 from tickwise.plans import store as store_jobs
-from tickwise.sinks.store import PriceTable
+from tickwise.sinks.monthly import PriceTable
 from tickwise.sources import tables
 
 AS_OF = datetime(2024, 7, 1, 18, 30, tzinfo=timezone.utc)
@@ -79,24 +79,21 @@ def test_reduce_updates_prefers_latest_then_larger_id(spark):
 def test_stored_table_rewrites_only_touched_months(spark, store_dir):
     raw = tables.stock_prices(spark, data_dir("sf0.01"))
     folder = run_dir(spark, "test_price_table")
-    table = PriceTable.create(spark, f"{folder}/prices", raw)
+    table = PriceTable.open(spark, f"{folder}/prices", raw)
     before = table.read()
     n_before = before.count()
     first = before.select("symbol").distinct().orderBy("symbol").first()["symbol"]
     existed = before.where((F.col("symbol") == first) & (F.col("date") == date(2024, 6, 3))).count()
-    listing = {
-        m: sorted(os.listdir(f"{folder}/prices/{m}")) for m in os.listdir(f"{folder}/prices") if m.startswith("month=")
-    }
+    folders = table.month_folders()
     updates = spark.createDataFrame(
         [(first, date(2030, 1, 2), d(1), d(2), d(0.5), d(1.5), 7), (first, date(2024, 6, 3), d(1), d(2), d(0.5), d(1.5), 7)],
         UPDATES,
     )
     after = table.upsert(updates, AS_OF)
     assert after.count() == n_before + 1 + (1 - existed)
-    for m, files in listing.items():
-        if m != "month=2024-06":
-            assert sorted(os.listdir(f"{folder}/prices/{m}")) == files
-    assert os.path.isdir(f"{folder}/prices/month=2030-01")
+    renewed = table.month_folders()
+    assert {m for m in renewed if renewed[m] != folders.get(m)} == {"2024-06", "2030-01"}
+    assert all(os.path.isdir(f) for f in folders.values())
     row = after.where((F.col("symbol") == first) & (F.col("date") == date(2024, 6, 3))).first()
     assert row["close"] == d(1.5) and row["volume"] == 7
 

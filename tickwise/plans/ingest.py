@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tickwise.config import as_of_time, run_dir
 from tickwise.functions.columns import utc_date
 from tickwise.operators import ingest, quality, upsert
-from tickwise.sinks.store import PriceTable, append_audit
+from tickwise.sinks.monthly import PriceTable
+from tickwise.sinks.store import append_audit
 from tickwise.sources import payloads as payload_source
 from tickwise.sources import requests as request_source
 from tickwise.sources import tables
@@ -87,7 +88,7 @@ def reduced_updates(spark: SparkSession, root: str, include_bundles: bool = Fals
 def upsert_prices(spark: SparkSession, root: str) -> DataFrame:
     """Flattened daily bars merged into a stored copy of the raw price table."""
     as_of = as_of_time(spark)
-    table = PriceTable.create(spark, f"{run_dir(spark, 'upsert_prices')}/raw_stock_prices", tables.stock_prices(spark, root))
+    table = PriceTable.open(spark, f"{run_dir(spark, 'upsert_prices')}/raw_stock_prices", tables.stock_prices(spark, root))
     return table.upsert(reduced_updates(spark, root), as_of)
 
 
@@ -109,20 +110,26 @@ class IngestRun:
 
 
 def run_daily_ingest(
-    spark: SparkSession, root: str, raise_on_failure: bool = True, audit_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    raise_on_failure: bool = True,
+    audit_dir: str | None = None,
+    price_dir: str | None = None,
 ) -> IngestRun:
     """The scheduled load, end to end.
 
     Classifies every landed daily response, flattens accepted bars (bundled
     series included) and quarantines refused ones with their reason, upserts
-    the newest bar per key into a stored copy of the raw price table, appends
+    the newest bar per key into the stored price table, appends
     an audit record per response without the API key, and writes
     the quality report. Missing symbols fail the run: with
     ``raise_on_failure`` a :class:`~tickwise.operators.quality.QualityGateError`
     is raised once everything is written.
 
-    ``audit_dir`` is the folder of a lasting audit table that every load
-    appends to. Without it, the run has one of its own.
+    ``price_dir`` and ``audit_dir`` are the folders of a lasting price table,
+    which each load takes up where the last one left it, and of a lasting
+    audit table. Without them, the run has its own. A new price table starts
+    from the raw one.
     """
     as_of = as_of_time(spark)
     folder = run_dir(spark, "daily_ingest")
@@ -134,7 +141,7 @@ def run_daily_ingest(
         f"{folder}/quarantine"
     )
     updates = upsert.reduce_updates(bars.where(F.col("reason").isNull()))
-    table = PriceTable.create(spark, f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
+    table = PriceTable.open(spark, price_dir or f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
     prices = table.upsert(updates, as_of)
     audited = append_audit(ingest.audit_records(landed, accepted_only=False), audit_dir or f"{folder}/api_responses")
     quality.quality_report(prices, universe(spark, root), as_of).write.parquet(f"{folder}/quality_report")
@@ -167,12 +174,13 @@ class CatchUp:
     runs: DataFrame
 
 
-def run_catch_up_loads(spark: SparkSession, root: str) -> CatchUp:
+def run_catch_up_loads(spark: SparkSession, root: str, price_dir: str | None = None) -> CatchUp:
     """One load per day on which responses landed, each on the price table that the last one left.
 
     Responses are parsed once. A load rewrites only the months that its bars
     fall in and adds one record per response to an audit table without API
-    keys; refused bars are kept with their reason.
+    keys; refused bars are kept with their reason. ``price_dir`` is the folder
+    of a lasting price table, as in :func:`run_daily_ingest`.
     """
     folder, as_of = run_dir(spark, "catch_up_loads"), as_of_time(spark)
     landed = tables.price_payloads(spark, root)
@@ -185,7 +193,7 @@ def run_catch_up_loads(spark: SparkSession, root: str) -> CatchUp:
     )
     # One row per calendar day.
     days = landed.groupBy(run_date).agg(F.count_distinct("payload_id").alias("responses")).orderBy("run_date").collect()
-    table = PriceTable.create(spark, f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
+    table = PriceTable.open(spark, price_dir or f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
     price_rows, runs = table.read().count(), []
     for day in days:
         accepted = bars.where((F.col("run_date") == F.lit(day["run_date"])) & F.col("reason").isNull())

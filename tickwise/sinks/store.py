@@ -1,9 +1,8 @@
 """Writing to the layered store.
 
 Writers return DataFrames that read back what was written, so a caller can
-verify a write without collecting it. Overwrites are dynamic partition
-overwrites: Spark stages the new partitions and swaps them in at job commit,
-so a lost executor only re-runs tasks against intact inputs.
+verify a write without collecting it. Tables that outlive a load are in
+:mod:`tickwise.sinks.monthly`.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators.upsert import raw_target, upsert_prices
-
 
 def finished_copy(spark: SparkSession, base: str) -> tuple[str, bool]:
     """Where a table written once under ``base`` lies, and whether it is complete.
@@ -54,79 +51,6 @@ def last_finished(spark: SparkSession, folder: str, before: int | None = None) -
     return next((path for _, _, path in sorted(found, reverse=True) if files.exists(path_of(f"{path}/_SUCCESS"))), None)
 
 
-class PriceTable:
-    """A stored raw price table.
-
-    The table is partitioned by month of the bar date and sorted by
-    (symbol, date) inside each file, so Parquet statistics skip data. Daily
-    loads mostly restate and add recent bars, so an upsert rewrites only the
-    months its updates touch; older months are not read or rewritten.
-    """
-
-    PARTITION = "month"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    @classmethod
-    def create(cls, spark: SparkSession, path: str, raw: DataFrame) -> "PriceTable":
-        """Write a new table at ``path`` (which must not exist) from raw rows."""
-        table = cls(spark, path)
-        table._write(table._start_rows(raw), path, mode="errorifexists")
-        return table
-
-    def _start_rows(self, raw: DataFrame) -> DataFrame:
-        return raw_target(raw)
-
-    @staticmethod
-    def month_of(date_col="date"):
-        return F.date_format(F.col(date_col), "yyyy-MM")
-
-    def _write(self, df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-        # A range split on (month, symbol) gives each task a contiguous slice,
-        # so a month is spread over several files without a file per task
-        # and month, and each file is sorted.
-        writer = (
-            df.withColumn(self.PARTITION, self.month_of())
-            .repartitionByRange(self.PARTITION, "symbol")
-            .sortWithinPartitions(self.PARTITION, "symbol", "date")
-            .write.mode(mode)
-        )
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.PARTITION).parquet(path)
-
-    def _read_all(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        return self._read_all().drop(self.PARTITION)
-
-    def touched_months(self, updates: DataFrame) -> list[str]:
-        """Months holding an updated bar; at most one entry per calendar month."""
-        return sorted(r[0] for r in updates.select(self.month_of().alias("m")).distinct().collect())
-
-    def _merge(self, current: DataFrame, updates: DataFrame, when) -> DataFrame:
-        return upsert_prices(current, updates, when)
-
-    def upsert(self, updates: DataFrame, as_of: datetime) -> DataFrame:
-        """Merge ``updates`` (one row per key) and return the table as read back.
-
-        The touched months are read (partition pruning), merged and written
-        back by dynamic partition overwrite. Spark writes the new months to a
-        staging folder and swaps them in only when the job commits, so a task
-        lost mid-job re-reads intact inputs.
-        """
-        months = self.touched_months(updates)
-        if not months:
-            return self.read()
-        current = self._read_all().where(F.col(self.PARTITION).isin(months)).drop(self.PARTITION)
-        merged = self._merge(current, updates, as_of)
-        self._write(merged, self.path, mode="overwrite", dynamic=True)
-        return self.read()
-
-
 def append_audit(records: DataFrame, path: str) -> bool:
     """Append audit records partitioned by endpoint; a failed write is reported, not raised."""
     try:
