@@ -149,11 +149,11 @@ def benchmark_overlaps(
 
 def without_spans(text: Column, spans: Column) -> Column:
     """The text without the terms that ``spans`` name and what follows each up to the next term."""
-    pieces = F.regexp_extract_all(text, F.lit(TERM + BETWEEN_TERMS), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"{TERM}(?:{BETWEEN_TERMS})?"), 0)
     begins = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.size(pieces)))
     ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
     kept = F.flatten(F.zip_with(ends, begins, lambda a, b: F.slice(pieces, a + 1, b - a)))
-    return F.concat(F.regexp_extract(text, "^" + BETWEEN_TERMS, 0), F.array_join(kept, ""))
+    return F.concat(F.regexp_extract(text, f"^(?:{BETWEEN_TERMS})?", 0), F.array_join(kept, ""))
 
 
 def remove_benchmark_text(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickwise.llm.text import text_hash
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,6 +47,38 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers that every executor can hold, about 60 MB.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` as one side of a join: broadcast if it is counted to be small, else joined as Spark sees fit."""
+    table = stored(df, label)
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs``, all columns unchanged, without the rows whose id and text hash ``dropped`` lists (``id``, ``text_hash``)."""
+    listed = small_side(dropped.select(F.col("id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct(), "dropped-rows")
+    row = docs.select(F.struct("*").alias("row"))
+    same = F.col("row")[id_col].eqNullSafe(F.col("dropped_id")) & (text_hash(F.col("row")[text_col]) == F.col("dropped_hash"))
+    return row.join(listed, same, "left_anti").select("row.*")
+
+
+def free_memory() -> None:
+    """Give memory that this Python worker no longer uses back to its machine.
+
+    Workers live on between tasks. Without this they hold the most that any
+    batch ever took while other stages need the room.
+    """
+    import pyarrow as pa
+
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 _SHIPPED: set[str] = set()
 
 
