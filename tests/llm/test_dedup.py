@@ -39,6 +39,12 @@ def test_exact_groups(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [2, 3, 5, 7, 8]
 
 
+def test_no_text_is_lost_with_repeated_or_missing_ids(spark):
+    texts = [(None, "a"), (None, "only here"), (1, "a"), (8, "x"), (8, "only in 8"), (9, "x"), (9, "x"), (None, "twice"), (None, "twice")]
+    left = drop_exact_duplicates(docs(spark, texts)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == [(0, "only here"), (0, "twice"), (1, "a"), (8, "only in 8"), (9, "x")]
+
+
 def test_empty_tables(spark):
     assert exact_duplicates(docs(spark, [])).count() == 0
     assert near_duplicates(docs(spark, [])).count() == 0

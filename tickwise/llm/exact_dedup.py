@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import stored
-from tickwise.llm.text import whole_text
+from tickwise.llm.storage import stored, without_rows
+from tickwise.llm.text import text_hash, whole_text
 
 PREFIX_CHARS = 256
 
@@ -78,16 +78,18 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged.
 
-    The row with the largest id stays. Of rows that repeat both id and text,
-    one stays.
+    The row with the largest id stays; rows without an id go if any other has
+    one. Of rows that repeat both id and text, one stays. Rows that share an
+    id but not the text are judged apart, so no text is lost.
     """
-    dropped = (
-        exact_duplicates(docs, id_col, text_col)
-        .where(~F.col("kept"))
-        .select(F.col(id_col).alias("dropped_id"))
-        .distinct()
-    )
-    row = docs.select(F.struct("*").alias("row"))
-    left = row.join(dropped, F.col("row")[id_col].eqNullSafe(F.col("dropped_id")), "left_anti")
-    once = left.select("row", F.col("row")[id_col].alias("id"), F.sha2(whole_text(F.col("row")[text_col]), 256).alias("digest"))
-    return once.dropDuplicates(["id", "digest"]).select("row.*")
+    hashed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_hash(F.col(text_col)).alias("text_hash"))
+    groups = stored(exact_duplicates(hashed, "id", "text", carry=["text_hash"]), "exact-groups")
+    repeated = groups.where("kept").groupBy("id", "text_hash").count().where("count > 1").select("id", "text_hash")
+    repeated = stored(repeated, "exact-repeated-rows")
+    left = without_rows(docs, groups.where("not kept").select("id", "text_hash").unionByName(repeated), id_col, text_col)
+    if repeated.isEmpty():
+        return left
+    row = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("text_hash"))
+    again = repeated.toDF("again_id", "again_hash")
+    twins = row.join(again, F.col("id").eqNullSafe(F.col("again_id")) & (F.col("text_hash") == F.col("again_hash")), "left_semi")
+    return left.unionByName(twins.dropDuplicates(["id", "text_hash"]).select("row.*"))
