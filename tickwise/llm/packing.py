@@ -10,18 +10,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import ship_package, stored
+from tickwise.llm.storage import ship_package, small_side, stored
 from tickwise.llm.token_files import END_ID
 
 #: Longer texts are cut into pieces of this length, which also bounds the histogram.
 MAX_LENGTH = 2048
 BUCKETS = 16
 BATCH_TOKENS = 65_536
-#: Sequences of a bucket that are numbered together.
-SLOT_ROWS = 10_000
 #: Text that is encoded at once; the JVM needs memory for the ids at the same time.
 CUT_BYTES = 2_000_000
 
@@ -75,11 +73,15 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 def _cutter(definition: str, max_length: int):
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
+        from pyspark import TaskContext
 
+        from tickwise.llm.storage import free_memory
         from tickwise.llm.tokens import encoder, slices
 
+        task, seen = TaskContext.get().partitionId(), np.zeros(max_length + 1, np.int64)
         for batch in batches:
             for part in slices(batch, CUT_BYTES):
+                free_memory()
                 ids, begin = encoder(definition).encode(part.column(1))
                 ids = np.insert(ids.astype(np.int32), begin[1:], END_ID)
                 begin = begin + np.arange(len(begin))
@@ -89,17 +91,28 @@ def _cutter(definition: str, max_length: int):
                 offsets = np.append(begin[row] + piece * max_length, len(ids)).astype(np.int32)
                 columns = [part.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32))]
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*columns, tokens], ["id", "piece", "tokens"])
+                length = np.diff(offsets).astype(np.int64)
+                order = np.argsort(length, kind="stable")
+                first = np.searchsorted(length[order], length[order])
+                nth = np.empty(len(length), np.int64)
+                nth[order] = seen[length[order]] + np.arange(len(length)) - first
+                seen += np.bincount(length, minlength=max_length + 1)
+                place = [pa.array(np.full(len(length), task)), pa.array(nth)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(length), *place, tokens], ["id", "piece", "length", "task", "nth", "tokens"])
+        free_memory()
 
     return cut
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``piece`` and ``tokens``: each text's ids and an end id, cut into pieces of ``max_length``."""
+    """``id``, ``piece``, ``length`` and ``tokens``: each text's ids and an end id, cut into pieces of ``max_length``.
+
+    ``nth`` numbers the pieces of one length that one ``task`` cut.
+    """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_cutter(tokenizer, max_length), f"id {id_type}, piece int, tokens array<int>")
+    return rows.mapInArrow(_cutter(tokenizer, max_length), f"id {id_type}, piece int, length bigint, task bigint, nth bigint, tokens array<int>")
 
 
 def pack(
@@ -119,37 +132,31 @@ def pack(
     the batch and ``tokens``, the sequence's token ids without padding. A batch holds as many sequences as fit into
     ``batch_tokens``; only the last batch of a bucket may hold fewer.
 
+    Batches hold neighbours of the table, shorter ones first; shuffle the
+    documents beforehand, or the batches before training.
+
     Null and empty texts are sequences of one end id. Repeated rows are packed
     each for itself. An empty table gives an empty result.
     """
-    cut = token_pieces(docs, tokenizer, max_length, id_col, text_col)
-    pieces = stored(cut.select("id", "piece", F.size("tokens").cast("long").alias("length"), "tokens"), "pack-pieces")
+    pieces = stored(token_pieces(docs, tokenizer, max_length, id_col, text_col), "pack-pieces")
     # At most max_length rows.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     lengths = best_lengths(histogram, buckets)
 
-    def choose(value) -> Column:
-        """value(shortest length, length) of the bucket that a row falls into."""
-        out = F.lit(None).cast("long")
-        for low, high in reversed(list(zip([0, *lengths], lengths))):
-            out = F.when(F.col("length") <= high, F.lit(value(low, high)).cast("long")).otherwise(out)
-        return out
-
-    in_bucket = lambda low, high: sum(n for size, n in histogram.items() if low < size <= high)
-    slots = choose(lambda low, high: -(-in_bucket(low, high) // SLOT_ROWS))
-    slotted = pieces.select(
-        "*",
-        choose(lambda low, high: high).alias("bucket_length"),
-        F.pmod(F.xxhash64("id", "piece"), slots).alias("slot"),
-    )
-    sizes = slotted.groupBy("bucket_length", "slot").count()
-    before = sizes.select(
-        "bucket_length",
-        "slot",
-        (F.sum("count").over(Window.partitionBy("bucket_length").orderBy("slot")) - F.col("count")).alias("before"),
+    bucket_length = F.lit(None).cast("long")
+    for length in reversed(lengths):
+        bucket_length = F.when(F.col("length") <= length, F.lit(length).cast("long")).otherwise(bucket_length)
+    # Sequences are numbered by task and length. What comes before each task's ones is summed up in two steps, so
+    # that no window has more rows than there are tasks or lengths, and no token ids are shuffled.
+    counts = stored(pieces.groupBy("task", "length").count(), "pack-counts").withColumn("bucket_length", bucket_length)
+    by_task = counts.groupBy("bucket_length", "task").agg(F.sum("count").alias("n"))
+    earlier_tasks = F.sum("n").over(Window.partitionBy("bucket_length").orderBy("task")) - F.col("n")
+    earlier_lengths = F.sum("count").over(Window.partitionBy("bucket_length", "task").orderBy("length")) - F.col("count")
+    before = counts.withColumn("shorter", earlier_lengths).join(
+        by_task.select("bucket_length", "task", earlier_tasks.alias("before")), ["bucket_length", "task"]
     )
-    number = F.row_number().over(Window.partitionBy("bucket_length", "slot").orderBy("id", "piece", "length", "tokens"))
-    numbered = slotted.join(before, ["bucket_length", "slot"]).withColumn("number", F.col("before") + number - 1)
+    before = small_side(before.select("task", "length", "bucket_length", (F.col("before") + F.col("shorter")).alias("before")), "pack-places")
+    numbered = pieces.join(before, ["task", "length"]).withColumn("number", F.col("before") + F.col("nth"))
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket_length")))
     return numbered.select(
         F.col("id").alias(id_col),
