@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import stored
-from tickwise.llm.text import WORD, whole_text, words
+from tickwise.llm.storage import small_side, stored, without_rows
+from tickwise.llm.text import WORD, text_hash, whole_text, words
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
@@ -37,8 +37,8 @@ STEPS = 20
 #: Good documents that the score may refuse in a stratum, and the chance that any stratum's bound is wrong.
 MAX_FALSE_REJECTION = 0.02
 ERROR = 0.05
-STRATA = ("de", "en", "es", "fr")
-OTHER = "other"
+#: The error is divided by the number of strata, and by this at least, so that a few more strata change no cut-off.
+SHARES = 5
 
 
 def text_statistics(text: Column, rows: DataFrame) -> DataFrame:
@@ -133,10 +133,11 @@ def certified_cutoffs(good: DataFrame) -> DataFrame:
     # One row per stratum, with at most one level for each step of the score.
     levels = good.groupBy("stratum", "score").count().groupBy("stratum").agg(
         F.sum("count").alias("n"), F.collect_list(F.struct("score", "count")).alias("levels")
-    )
+    ).withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy()))
     loosest = math.ceil(STEPS * sum(1 / plain for plain in FAULTS.values()))
-    tried = levels.select("stratum", "n", "levels", F.explode(F.sequence(F.lit(1), F.lit(loosest))).alias("cutoff")).select(
+    tried = levels.select("stratum", "strata", "n", "levels", F.explode(F.sequence(F.lit(1), F.lit(loosest))).alias("cutoff")).select(
         "stratum",
+        "strata",
         "n",
         "cutoff",
         F.aggregate(
@@ -145,28 +146,19 @@ def certified_cutoffs(good: DataFrame) -> DataFrame:
     )
     safe = F.when(
         F.col("refused") < F.col("n") * MAX_FALSE_REJECTION,
-        binomial_tail(F.col("refused"), F.col("n"), MAX_FALSE_REJECTION) <= ERROR / (len(STRATA) + 1),
+        binomial_tail(F.col("refused"), F.col("n"), MAX_FALSE_REJECTION) <= F.lit(ERROR) / F.greatest(F.col("strata"), F.lit(SHARES)),
     )
     # A lower cut-off refuses no fewer documents, so all above the lowest safe one are safe: the sequence reaches it.
     return tried.where(safe).groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
 
 
-def quality_verdicts(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang"
-) -> DataFrame:
-    """Judge every document by the base rules and its stratum's certified cut-off.
-
-    ``labels`` holds ``id_col`` and ``quality`` (1: good); other values and
-    nulls are not used. Returns one row per input row: the id, ``n_words``,
-    ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``base_failed`` and ``kept``.
-
-    Null and empty texts have no words and fail the base rules. Null and
-    unlisted strata share one stratum. With no or few labels no cut-off is
-    certified and the base rules alone decide. Repeated rows are judged alike.
-    """
-    stratum = F.when(F.col(stratum_col).isin(*STRATA), F.col(stratum_col)).otherwise(OTHER)
-    base = docs.select(F.col(id_col).alias("id"), stratum.alias("stratum"), F.col(text_col).alias("source_text"))
+def _verdicts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, stratum_col: str) -> DataFrame:
+    """The columns of :func:`quality_verdicts`, with ``id`` and ``text_hash`` in place of the id column."""
+    # A missing stratum counts as an empty name.
+    stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit(""))
+    base = docs.select(
+        F.col(id_col).alias("id"), stratum.alias("stratum"), text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("source_text")
+    )
     measured = text_statistics(F.col("source_text"), base).drop("source_text")
     measured = stored(measured, "quality-statistics")
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEAT_SHARE * F.col("n_words"))
@@ -174,9 +166,9 @@ def quality_verdicts(
     good_ids = labels.where("quality = 1").select(F.col(id_col).alias("id")).distinct()
     cutoffs = certified_cutoffs(judged.where(~F.col("base_failed")).join(good_ids, "id", "left_semi"))
     refused = F.coalesce(F.col("score") >= F.col("cutoff"), F.lit(False))
-    # At most one row per listed stratum and one more: small whatever the corpus.
-    return judged.join(F.broadcast(cutoffs), "stratum", "left").select(
-        F.col("id").alias(id_col),
+    return judged.join(small_side(cutoffs, "quality-cutoffs"), "stratum", "left").select(
+        "id",
+        "text_hash",
         "n_words",
         "word_chars",
         "n_symbols",
@@ -187,11 +179,30 @@ def quality_verdicts(
     )
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def quality_verdicts(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang"
+) -> DataFrame:
+    """Judge every document by the base rules and its stratum's certified cut-off.
+
+    ``labels`` holds ``id_col`` and ``quality`` (1: good); other values and
+    nulls are not used. Returns one row per input row: the id, ``n_words``,
+    ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
+    ``base_failed`` and ``kept``.
+
+    Null and empty texts have no words and fail the base rules. The strata are
+    those of the documents, so the promise holds in each of them; a missing
+    stratum counts as an empty name. With no or few labels no cut-off is
+    certified and the base rules alone decide. Repeated rows are judged alike.
+    """
+    return _verdicts(docs, labels, id_col, text_col, stratum_col).drop("text_hash").withColumnRenamed("id", id_col)
+
+
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang"
+) -> DataFrame:
     """The rows of ``docs`` that the rules keep, all columns unchanged.
 
-    Of rows that share an id, all go if any is refused.
+    Rows that share or lack an id are judged each by its own text.
     """
-    refused = quality_verdicts(docs, labels, id_col).where(~F.col("kept")).select(F.col(id_col).alias("refused_id")).distinct()
-    row = docs.select(F.struct("*").alias("row"))
-    return row.join(refused, F.col("row")[id_col].eqNullSafe(F.col("refused_id")), "left_anti").select("row.*")
+    refused = _verdicts(docs, labels, id_col, text_col, stratum_col).where(~F.col("kept"))
+    return without_rows(docs, refused, id_col, text_col)
