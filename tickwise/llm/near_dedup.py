@@ -50,8 +50,10 @@ def _outlines(width: int, bands: int):
         import pyarrow as pa
 
         from tickwise.llm.shingles import mix, shingle_sets, sketches, text_batches
+        from tickwise.llm.storage import free_memory
 
         for batch in batches:
+            free_memory()
             for first, last, data, offsets in text_batches(batch.column(1)):
                 elements, begin = shingle_sets(data, offsets, width)
                 sketch = sketches(elements, begin, bands * BAND_ROWS).reshape(last - first, bands, BAND_ROWS)
@@ -70,6 +72,7 @@ def _outlines(width: int, bands: int):
                     ],
                     ["id", "n_shingles", "set_id", "bands"],
                 )
+        free_memory()
 
     return outline
 
@@ -80,8 +83,10 @@ def _full_sets(width: int):
         import pyarrow as pa
 
         from tickwise.llm.shingles import shingle_sets, sketches, text_batches
+        from tickwise.llm.storage import free_memory
 
         for batch in batches:
+            free_memory()
             for first, last, data, offsets in text_batches(batch.column(1)):
                 elements, begin = shingle_sets(data, offsets, width)
                 bits = (sketches(elements, begin, FINGERPRINT_BITS, seed=2**20) & np.uint64(1)).astype(np.uint8)
@@ -97,6 +102,7 @@ def _full_sets(width: int):
                     ],
                     ["id", "n", "print", "shingles"],
                 )
+        free_memory()
 
     return full_set
 
