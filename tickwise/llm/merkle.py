@@ -22,7 +22,6 @@ from tickwise.llm.storage import ship_package, stored
 
 #: Levels that one builder completes, and leaves in its section.
 SECTION_LEVELS = 12
-SECTION = 2**SECTION_LEVELS
 
 SIBLINGS = "array<struct<left:boolean,digest:string>>"
 
@@ -99,52 +98,53 @@ def fold(leaf: str, path: Sequence[tuple[bool, str]]) -> str:
     return leaf
 
 
-def _section_height(size: int, round_no: int) -> int:
-    return max(0, min(SECTION_LEVELS, levels_above(size) - SECTION_LEVELS * round_no))
+def section_height(size: int, round_no: int, levels: int) -> int:
+    """Levels that a section of a tree with ``size`` leaves completes in a round."""
+    return max(0, min(levels, levels_above(size) - levels * round_no))
 
 
-def _build(round_no: int):
+def _build(round_no: int, levels: int):
     def build(key, table):
         import pyarrow as pa
 
-        from tickwise.llm.merkle import _section_height, grow
+        from tickwise.llm.merkle import grow, section_height
 
         ordered = table.sort_by("at")
-        log = grow(ordered["digest"].to_pylist(), _section_height(ordered["size"][0].as_py(), round_no))
+        log = grow(ordered["digest"].to_pylist(), section_height(ordered["size"][0].as_py(), round_no, levels))
         columns = [[key[0].as_py()], [key[1].as_py()], [ordered["size"][0].as_py()], [len(ordered)], [log], [log[-1]]]
         return pa.table(columns, names=["tree", "section", "size", "n_leaves", "log", "digest"])
 
     return build
 
 
-def _sections(leaves: DataFrame, largest: int) -> list[DataFrame]:
+def _sections(leaves: DataFrame, largest: int, levels: int) -> list[DataFrame]:
     """The logs of all trees, round by round. ``leaves``: ``tree``, ``size``, ``at`` and ``digest``."""
     rounds: list[DataFrame] = []
-    while not rounds or largest > SECTION ** len(rounds):
-        grouped = leaves.withColumn("section", F.floor(F.col("at") / SECTION)).groupBy("tree", "section")
+    while not rounds or levels_above(largest) > levels * len(rounds):
+        grouped = leaves.withColumn("section", F.shiftright("at", levels)).groupBy("tree", "section")
         types = "tree bigint, section bigint, size bigint, n_leaves bigint, log array<string>, digest string"
-        rounds.append(stored(grouped.applyInArrow(_build(len(rounds)), types), "merkle-log"))
+        rounds.append(stored(grouped.applyInArrow(_build(len(rounds), levels), types), "merkle-log"))
         leaves = rounds[-1].select("tree", "size", F.col("section").alias("at"), "digest")
     return rounds
 
 
-def _paths(round_no: int):
+def _paths(round_no: int, levels: int):
     """The siblings above each leaf of a section: those in the section, then the section's own."""
 
     def climb(batches):
         import pyarrow as pa
 
-        from tickwise.llm.merkle import SECTION, _section_height, siblings
+        from tickwise.llm.merkle import section_height, siblings
 
         kind = pa.list_(pa.struct([("left", pa.bool_()), ("digest", pa.string())]))
         for batch in batches:
             for row in batch.to_pylist():
-                height, above = _section_height(row["size"], round_no), row["path"] or []
+                height, above = section_height(row["size"], round_no, levels), row["path"] or []
                 found = [
                     [{"left": a, "digest": d} for a, d in siblings(row["log"], row["n_leaves"], height, i)] + above
                     for i in range(row["n_leaves"])
                 ]
-                at = [row["section"] * SECTION + i for i in range(row["n_leaves"])]
+                at = [(row["section"] << levels) + i for i in range(row["n_leaves"])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["tree"]] * len(at), pa.int64()), pa.array(at, pa.int64()), pa.array(found, kind)], ["tree", "at", "path"]
                 )
@@ -152,12 +152,12 @@ def _paths(round_no: int):
     return climb
 
 
-def _paths_above(rounds: list[DataFrame], top: DataFrame) -> DataFrame:
+def _paths_above(rounds: list[DataFrame], top: DataFrame, levels: int) -> DataFrame:
     """Siblings above each section of the first round. ``top`` holds those above each whole tree."""
     path = top.select("tree", F.lit(0).cast("long").alias("at"), "path")
     for round_no in range(len(rounds) - 1, 0, -1):
         sections = rounds[round_no].join(path.withColumnRenamed("at", "section"), ["tree", "section"])
-        path = stored(sections.mapInArrow(_paths(round_no), f"tree bigint, at bigint, path {SIBLINGS}"), "merkle-paths")
+        path = stored(sections.mapInArrow(_paths(round_no, levels), f"tree bigint, at bigint, path {SIBLINGS}"), "merkle-paths")
     return path.withColumnRenamed("at", "section")
 
 
@@ -170,14 +170,17 @@ class Manifest:
     rounds: list[DataFrame]
     group_rounds: list[DataFrame]
     root: str
+    levels: int = SECTION_LEVELS
 
 
-def build_manifest(records: DataFrame, id_col: str, group_col: str, leaf: Column, claimed: Column | None = None) -> Manifest:
+def build_manifest(
+    records: DataFrame, id_col: str, group_col: str, leaf: Column, claimed: Column | None = None, levels: int = SECTION_LEVELS
+) -> Manifest:
     """Build the tree over all records.
 
     ``leaf`` is each record's digest (see :func:`record_digest`). ``claimed``
     is the digest of a copy of the record that is to be checked against the
-    tree; by default that is the leaf.
+    tree; by default that is the leaf. A builder completes ``levels`` levels.
 
     Leaves ascend by id inside their group, missing ids first; records that
     share an id are ordered by their digest. A null group is one of its own
@@ -214,27 +217,28 @@ def build_manifest(records: DataFrame, id_col: str, group_col: str, leaf: Column
     )
     summary = trees.agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("largest")).first()
     if not summary["n"]:
-        return Manifest(leaves, trees.select("tree", "part", F.lit("").alias("top")), [], [], digest())
-    rounds = _sections(leaves.select("tree", "size", "at", F.col("leaf").alias("digest")), summary["largest"])
+        return Manifest(leaves, trees.select("tree", "part", F.lit("").alias("top")), [], [], digest(), levels)
+    rounds = _sections(leaves.select("tree", "size", "at", F.col("leaf").alias("digest")), summary["largest"], levels)
     tops = rounds[-1].select("tree", F.col("digest").alias("top"))
     over_groups = tops.select(
         F.lit(0).cast("long").alias("tree"), F.lit(summary["n"]).cast("long").alias("size"), F.col("tree").alias("at"), F.col("top").alias("digest")
     )
-    group_rounds = _sections(over_groups, summary["n"])
-    return Manifest(leaves, trees.join(tops, "tree").select("tree", "part", "top"), rounds, group_rounds, group_rounds[-1].first()["digest"])
+    group_rounds = _sections(over_groups, summary["n"], levels)
+    groups = trees.join(tops, "tree").select("tree", "part", "top")
+    return Manifest(leaves, groups, rounds, group_rounds, group_rounds[-1].first()["digest"], levels)
 
 
-def _check(root: str):
+def _check(root: str, levels: int):
     def check(key, records, sections):
         import pyarrow as pa
 
-        from tickwise.llm.merkle import SECTION, _section_height, digest, fold, siblings
+        from tickwise.llm.merkle import digest, fold, section_height, siblings
 
         section = sections.to_pylist()[0]
-        height, above = _section_height(section["size"], 0), [(p["left"], p["digest"]) for p in section["path"]]
+        height, above = section_height(section["size"], 0, levels), [(p["left"], p["digest"]) for p in section["path"]]
         proofs, folded = [], []
         for at, claimed in zip(records["at"].to_pylist(), records["claimed"].to_pylist()):
-            path = siblings(section["log"], section["n_leaves"], height, at % SECTION) + above
+            path = siblings(section["log"], section["n_leaves"], height, at % 2**levels) + above
             proofs.append(digest(*[d for _, d in path]))
             folded.append(fold(claimed, path))
         n = len(folded)
@@ -260,11 +264,11 @@ def check_records(manifest: Manifest, id_col: str = "doc_id") -> DataFrame:
     if not manifest.rounds:
         return manifest.leaves.sparkSession.createDataFrame([], types).withColumnRenamed("id", id_col)
     top = manifest.leaves.sparkSession.createDataFrame([(0, [])], f"tree bigint, path {SIBLINGS}")
-    of_groups = _paths_above(manifest.group_rounds, top)
+    of_groups = _paths_above(manifest.group_rounds, top, manifest.levels)
     last = manifest.group_rounds[0].join(of_groups, ["tree", "section"])
-    over_trees = stored(last.mapInArrow(_paths(0), f"tree bigint, at bigint, path {SIBLINGS}"), "merkle-paths")
-    above = _paths_above(manifest.rounds, over_trees.select(F.col("at").alias("tree"), "path"))
+    over_trees = stored(last.mapInArrow(_paths(0, manifest.levels), f"tree bigint, at bigint, path {SIBLINGS}"), "merkle-paths")
+    above = _paths_above(manifest.rounds, over_trees.select(F.col("at").alias("tree"), "path"), manifest.levels)
     sections = manifest.rounds[0].drop("digest").join(above, ["tree", "section"]).join(manifest.groups.select("tree", "top"), "tree")
-    records = manifest.leaves.withColumn("section", F.floor(F.col("at") / SECTION))
-    checked = records.groupBy("tree", "section").cogroup(sections.groupBy("tree", "section")).applyInArrow(_check(manifest.root), types)
+    records = manifest.leaves.withColumn("section", F.shiftright("at", manifest.levels))
+    checked = records.groupBy("tree", "section").cogroup(sections.groupBy("tree", "section")).applyInArrow(_check(manifest.root, manifest.levels), types)
     return checked.withColumnRenamed("id", id_col)
