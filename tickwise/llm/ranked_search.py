@@ -42,7 +42,7 @@ BITS_SET = 6
 #: A longer signature is cut to this; its document then has a loose bound and is scored exactly more often.
 MAX_BITS = 2**22
 #: Bits of all signatures of a block.
-BLOCK_BITS = 2**24
+BLOCK_BITS = 2**23
 #: Terms of a query that are looked up together.
 TERMS_AT_ONCE = 256
 
@@ -103,7 +103,8 @@ def _block(bits: int, docs: list[tuple]):
     table = np.zeros((bits, -(-len(docs) // 8) * 8), dtype=bool)
     for level, least in enumerate(LEVELS):
         often = counts >= least
-        table[places(entries(terms[often], level), bits), owner[often][:, None]] = True
+        for place in places(entries(terms[often], level), bits).T:
+            table[place, owner[often]] = True
     distinct, found_in = np.unique(terms, return_counts=True)
     lengths = [d[1] for d in docs]
     row = {
@@ -127,10 +128,12 @@ def _index(batches: Iterator) -> Iterator:
     """Documents with signatures of one length wait until they fill a block."""
     from tickwise.llm.ranked_search import BITS_PER_ENTRY, BLOCK_BITS, LEVELS, MAX_BITS, _block, counted_terms, separators
     from tickwise.llm.shingles import text_batches, word_hashes
+    from tickwise.llm.storage import free_memory
 
     waiting: dict[int, list] = {}
     parting = separators()
     for batch in batches:
+        free_memory()
         keys = batch.column(0).to_pylist()
         for first, last, data, offsets in text_batches(batch.column(1)):
             terms, counts, begin = counted_terms(*word_hashes(data, offsets, parting))
@@ -146,6 +149,7 @@ def _index(batches: Iterator) -> Iterator:
                     yield _block(bits, waiting.pop(bits))
     for bits, docs in waiting.items():
         yield _block(bits, docs)
+    free_memory()
 
 
 @dataclass
