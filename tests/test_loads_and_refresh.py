@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tickwise.operators import snapshots
-from tickwise.plans import ingest, snapshots as snapshot_jobs, store
+from tickwise.plans import ingest, marts, snapshots as snapshot_jobs, store
 from tickwise.schemas import COMPANY_INFO, COMPANY_OVERVIEWS
 from tickwise.sinks.monthly import PriceTable
 from tickwise.sources import tables
@@ -87,3 +87,9 @@ def test_marts_are_tables_for_other_sessions(spark, store_dir, tables_dir):
     fact = store.build_marts(spark, tables_dir)
     assert spark.newSession().table("fact_market_metrics").count() == fact.count() > 0
     assert isinstance(fact.first()["total_market_cap"], (Decimal, type(None)))
+    store.materialize_layers(spark, tables_dir)
+    store.build_marts(spark, tables_dir)
+    staged = marts.staged_prices(spark, tables_dir)
+    for session in (spark, spark.newSession()):
+        assert session.table("stg_daily_prices").count() == staged.count()
+        assert session.table("stg_company_info").columns == marts.staged_companies(spark, tables_dir).columns

@@ -20,21 +20,21 @@ RAW_BACKUP_TABLES = (
 )
 
 
-def publish(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def publish(spark: SparkSession, root: str, folder: str, staging_tables: bool = False) -> DataFrame:
     """Build staging and marts from the raw tables and publish them under ``folder``."""
     as_of = as_of_time(spark)
     staged = staged_prices(spark, root)
     companies = staged_companies(spark, root)
     dim = marts.dim_company(companies, staged, as_of)
     fact = marts.fact_market_metrics(marts.daily_changes(staged, companies), as_of)
-    return store.publish_layers(spark, folder, staged, companies, dim, fact)
+    return store.publish_layers(spark, folder, staged, companies, dim, fact, staging_tables)
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Publish staging and both marts, run the 28 declared checks on what was
     published and write their results; returns the published fact."""
     folder = run_dir(spark, "build_marts")
-    publish(spark, root, folder)
+    publish(spark, root, folder, staging_tables=True)
     published = {
         "raw_stock_prices": tables.stock_prices(spark, root),
         "raw_company_info": tables.company_info(spark, root),

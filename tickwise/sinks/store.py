@@ -84,23 +84,30 @@ def publish_layers(
     staged_companies: DataFrame,
     dim: DataFrame,
     fact: DataFrame,
+    staging_tables: bool = False,
 ) -> DataFrame:
     """Register the staging views and rebuild the two mart tables in full.
 
-    The marts are catalog tables, which other sessions can read. Each is
+    With ``staging_tables``, staging is published as tables too, which other
+    sessions can read as they can the marts. Each table is
     written to a new version folder under ``root``, so a rerun replaces what is
     published and never appends to it. Returns (name, kind, row_count) counted
     from what was published.
     """
     version = uuid.uuid4().hex[:12]
-    staged_prices.createOrReplaceTempView("stg_daily_prices")
-    staged_companies.createOrReplaceTempView("stg_company_info")
+    for name, staged in (("stg_daily_prices", staged_prices), ("stg_company_info", staged_companies)):
+        if staging_tables:
+            # A view of the same name would hide the table from this session.
+            spark.catalog.dropTempView(name)
+            publish_table(staged, name, f"{root}/{name}/version={version}")
+        else:
+            staged.createOrReplaceTempView(name)
     publish_table(dim, "dim_company", f"{root}/dim_company/version={version}")
     # The fact holds a handful of rows per date; range-sorted files let
     # Parquet statistics skip dates without a folder per date.
     ordered = fact.select(*FACT_COLUMNS).repartitionByRange("trading_date").sortWithinPartitions("trading_date", "sector")
     publish_table(ordered, "fact_market_metrics", f"{root}/fact_market_metrics/version={version}")
-    return _manifest([(name, kind, dim.sparkSession.table(name)) for name, kind in PUBLISHED])
+    return _manifest([(name, "table" if staging_tables else kind, spark.table(name)) for name, kind in PUBLISHED])
 
 
 FACT_COLUMNS = (
