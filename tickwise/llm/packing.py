@@ -80,8 +80,8 @@ def _cutter(definition: str, max_length: int):
 
         task, seen = TaskContext.get().partitionId(), np.zeros(max_length + 1, np.int64)
         for batch in batches:
+            free_memory()
             for part in slices(batch, CUT_BYTES):
-                free_memory()
                 ids, begin = encoder(definition).encode(part.column(1))
                 ids = np.insert(ids.astype(np.int32), begin[1:], END_ID)
                 begin = begin + np.arange(len(begin))
