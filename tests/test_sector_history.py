@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import random
+import re
 import tempfile
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -11,11 +13,13 @@ from importlib.resources import files
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
 from tickwise.operators import sector_history as history
+from tickwise.operators.series import daily_returns
 from tickwise.operators.staging import stage_prices
 from tickwise.plans import renewal
-from tickwise.schemas import STOCK_PRICES
+from tickwise.schemas import COMPANY_OVERVIEWS, STOCK_PRICES
+from tickwise.sources import tables
 
 NOW = datetime(2024, 7, 1, 18, 30, tzinfo=timezone.utc)
 KEY = ["trading_date", "sector"]
@@ -37,6 +41,64 @@ def test_history_matches_sql(spark, tables_dir):
     assert_same_rows(columns, got, [c[0] for c in sql.description], want, key=KEY, label="sector_history")
 
 
+def stated(response, key):
+    """A value that an overview states, or None."""
+    try:
+        overview = json.loads(response)
+    except ValueError:
+        return None
+    value = overview.get(key) if isinstance(overview, dict) else None
+    return None if value is None or str(value) in ("None", "-", "0") else str(value)
+
+
+def test_metrics_use_what_was_known_on_the_day(spark, store_dir):
+    """A plain loop over bars and snapshots gives the same figures."""
+    root = data_dir("odd")
+    snapshots = {}
+    for r in tables.company_overviews(spark, root).distinct().collect():
+        shares = stated(r["response"], "SharesOutstanding")
+        shares = int(shares) if shares and re.fullmatch(r"-?[0-9]+", shares) else None
+        snapshots.setdefault(r["symbol"], []).append((r["extracted_at"], r["snapshot_id"], stated(r["response"], "Sector"), shares))
+
+    def known(symbol, day, place):
+        values = [s for s in sorted(snapshots[symbol], key=lambda s: s[:2]) if s[place] is not None]
+        past = [s for s in values if s[0].date() <= day]
+        return (past[-1] if past else values[0])[place] if values else None
+
+    want = {}
+    for r in daily_returns(stage_prices(tables.stock_prices(spark, root), NOW)).where("prev_close is not null").collect():
+        if r["symbol"] in snapshots:
+            day, shares = r["trading_date"], known(r["symbol"], r["trading_date"], 3)
+            cap = None if shares is None else r["close_price"] * shares
+            want.setdefault((day, known(r["symbol"], day, 2)), []).append((cap, r["close_price"] > r["prev_close"], r["volume"]))
+    got = {(r["trading_date"], r["sector"]): r for r in renewal.historical_market_metrics(spark, root).collect()}
+    assert set(got) == set(want) and len(want) > 0
+    for key, rows in want.items():
+        caps, volumes = ([r[i] for r in rows if r[i] is not None] for i in (0, 2))
+        figures = (len(rows), sum(caps) if caps else None, sum(r[1] for r in rows), sum(volumes) if volumes else None)
+        assert tuple(got[key][c] for c in ("companies_count", "total_market_cap", "gainers_count", "total_volume")) == figures, key
+    assert spark.newSession().table("historical_market_metrics").count() == len(want)
+
+
+def test_known_values_outlast_snapshots_that_lack_them(spark):
+    # Overviews are made up for the test.
+    at = lambda day, hour: datetime(2024, 5, day, hour, tzinfo=timezone.utc)
+    landed = [
+        (1, "A", '{"Sector": "-", "SharesOutstanding": "10"}', at(1, 9)),
+        (2, "A", '{"Sector": "ENERGY", "SharesOutstanding": "x"}', at(2, 9)),
+        (3, "A", '{"Sector": "RETAIL", "SharesOutstanding": "20"}', at(3, 9)),
+        (4, "A", '{"SharesOutstanding": "0"}', at(3, 10)),
+        (5, "B", "not json", at(3, 9)),
+    ]
+    rows = history.known_versions(spark.createDataFrame(landed + landed[1:3], COMPANY_OVERVIEWS)).collect()
+    assert sorted((r["symbol"], r["valid_from"].day, r["sector"], r["shares_outstanding"]) for r in rows) == [
+        ("A", 1, "ENERGY", 10),
+        ("A", 2, "ENERGY", 10),
+        ("A", 3, "RETAIL", 20),
+        ("B", 3, None, None),
+    ]
+
+
 def test_week_of_loads_equals_rebuild(spark, store_dir, tables_dir):
     from tickwise.plans.ingest import run_catch_up_loads
 

@@ -15,10 +15,12 @@ from tests.compare import assert_same_rows, same_value, spark_rows
 from tests.conftest import data_dir
 from tickwise.operators import ingest as ingest_ops
 from tickwise.operators import upsert
+from tickwise.operators.indicators import bollinger_bands, indicator_bars
 from tickwise.operators.staging import stage_prices
 from tickwise.plans import ingest as ingest_jobs
 from tickwise.plans import streams
 from tickwise.sources import tables
+from tickwise.streaming import alerts as alert_stream
 from tickwise.streaming import bars as bar_stream
 from tickwise.streaming import indicators as indicator_stream
 from tickwise.streaming import ingest as ingest_stream
@@ -243,3 +245,39 @@ def test_live_quotes_do_not_depend_on_arrival_or_restarts(spark, store_dir):
     board = quote_stream.QuoteBoard(spark, f"{work}/stream", bars)
     board.write(spark.createDataFrame([], quote_stream.SHARD), 1)
     assert {r["symbol"]: tuple(r)[1:] for r in board.current().collect()} == got
+
+
+def brute_force_alerts(ticks, bands):
+    hits = {}
+    for t in {r["trade_id"]: r for r in ticks if r["price"] is not None}.values():
+        day = t["trade_ts"].date()
+        before = [b for b in bands.get(t["symbol"], []) if b["trading_date"] < day]
+        last = max(before, key=lambda b: b["trading_date"]) if before else None
+        if last and last["upper"] is not None:
+            for signal, band, hit in (("resistance", last["upper"], t["price"] >= last["upper"]), ("support", last["lower"], t["price"] <= last["lower"])):
+                if hit:
+                    hits.setdefault((t["symbol"], day, signal), []).append((t["trade_ts"], t["trade_id"], t["price"], band))
+                    break
+    return {key: (min(of)[0], min(of)[2], of[0][3], len(of)) for key, of in hits.items()}
+
+
+def test_live_alerts_do_not_depend_on_arrival_or_restarts(spark, store_dir):
+    root = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="live-alerts-")
+    staging, landing = f"{work}/staging", f"{work}/landing"
+    ticks = tables.trade_ticks(spark, root)
+    write_parts(ticks, staging, "received_at", 3)
+    # Bars end in the middle of the trades, so later trades compare with the last one.
+    bars = stage_prices(tables.stock_prices(spark, root), datetime(2024, 7, 1, tzinfo=timezone.utc)).where("trading_date < '2024-06-14'")
+    move_parts(staging, landing, [3], spark)
+    alert_stream.live_alerts(spark, f"{landing}/*", bars, f"{work}/stream", max_files_per_trigger=1)
+    move_parts(staging, landing, [1, 2], spark)
+    spark.read.parquet(f"{staging}/part-3").coalesce(1).write.parquet(f"{landing}/part-again")
+    alerts = alert_stream.live_alerts(spark, f"{landing}/*", bars, f"{work}/stream", max_files_per_trigger=1)
+    bands = {}
+    rounded = [F.round("bb_upper", 4).alias("upper"), F.round("bb_lower", 4).alias("lower")]
+    for r in bollinger_bands(indicator_bars(bars)).select("symbol", "trading_date", *rounded).collect():
+        bands.setdefault(r["symbol"], []).append(r)
+    want = brute_force_alerts(ticks.collect(), bands)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in alerts.collect()}
+    assert got == want and {key[2] for key in want} == {"resistance", "support"}

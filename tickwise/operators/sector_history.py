@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import utc_date
+from tickwise.functions.columns import time_then_id, utc_date
+from tickwise.functions.payloads import unwrap_response, wrap_response
 from tickwise.operators.marts import fact_market_metrics, market_cap_of
-from tickwise.operators.snapshots import company_history
+from tickwise.operators.snapshots import company_history, overview_number, overview_value
 
 
 def company_versions(overviews: DataFrame) -> DataFrame:
@@ -30,6 +31,36 @@ def company_versions(overviews: DataFrame) -> DataFrame:
     return dated.groupBy("symbol", "valid_from").agg(newest).select("symbol", "valid_from", "n.*")
 
 
+def known_versions(overviews: DataFrame) -> DataFrame:
+    """What was known of each company from each snapshot day on, in the columns of :func:`company_versions`.
+
+    Sector and shares are looked up separately: a snapshot that lacks one of
+    them (absent, a missing-value marker, 0 or unparsable) leaves the last
+    value in force, and days before the first value take that first one.
+    Symbols match exactly and sectors stay as written. Repeated snapshots
+    change nothing.
+    """
+    wrapped = overviews.select("symbol", "extracted_at", "snapshot_id", wrap_response(F.col("response")).alias("wrapped"))
+    parsed = wrapped.withColumn("overview", unwrap_response(F.col("wrapped")))
+    obj = F.col("overview")
+    values = parsed.select(
+        "symbol",
+        utc_date("extracted_at").alias("valid_from"),
+        time_then_id("extracted_at", "snapshot_id").alias("key"),
+        F.when(obj["Sector"] != "0", overview_value(obj, "Sector")).alias("sector"),
+        F.when(obj["SharesOutstanding"] != "0", overview_number(obj, "SharesOutstanding", "bigint")).alias("shares_outstanding"),
+    )
+    names = ("sector", "shares_outstanding")
+    of_day = values.groupBy("symbol", "valid_from").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("key"))).alias(c) for c in names]
+    )
+    order = Window.partitionBy("symbol").orderBy("valid_from")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    onward = order.rowsBetween(0, Window.unboundedFollowing)
+    known = [F.coalesce(F.last(c, True).over(so_far), F.first(c, True).over(onward)).alias(c) for c in names]
+    return of_day.select("symbol", "valid_from", *known)
+
+
 def changes_as_of(bars: DataFrame, versions: DataFrame) -> DataFrame:
     """Each bar with its symbol's previous close, and the sector and cap of its day.
 

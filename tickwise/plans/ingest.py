@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,13 +175,20 @@ class CatchUp:
     runs: DataFrame
 
 
-def run_catch_up_loads(spark: SparkSession, root: str, price_dir: str | None = None) -> CatchUp:
+def run_catch_up_loads(
+    spark: SparkSession,
+    root: str,
+    price_dir: str | None = None,
+    after_load: Callable[[date | None, PriceTable], None] | None = None,
+) -> CatchUp:
     """One load per day on which responses landed, each on the price table that the last one left.
 
     Responses are parsed once. A load rewrites only the months that its bars
     fall in and adds one record per response to an audit table without API
     keys; refused bars are kept with their reason. ``price_dir`` is the folder
-    of a lasting price table, as in :func:`run_daily_ingest`.
+    of a lasting price table, as in :func:`run_daily_ingest`. ``after_load`` is
+    called with each load's day and the table as the load left it, and before
+    the first load with no day.
     """
     folder, as_of = run_dir(spark, "catch_up_loads"), as_of_time(spark)
     landed = tables.price_payloads(spark, root)
@@ -195,6 +203,8 @@ def run_catch_up_loads(spark: SparkSession, root: str, price_dir: str | None = N
     days = landed.groupBy(run_date).agg(F.count_distinct("payload_id").alias("responses")).orderBy("run_date").collect()
     table = PriceTable.open(spark, price_dir or f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
     price_rows, runs = table.read().count(), []
+    if after_load:
+        after_load(None, table)
     for day in days:
         accepted = bars.where((F.col("run_date") == F.lit(day["run_date"])) & F.col("reason").isNull())
         updates_path = f"{folder}/updates/{day['run_date']}"
@@ -211,6 +221,8 @@ def run_catch_up_loads(spark: SparkSession, root: str, price_dir: str | None = N
         price_rows += changes["inserts"]
         audit_rows = spark.read.parquet(f"{folder}/api_responses").count()
         runs.append((day["run_date"], day["responses"], *changes, price_rows, audit_rows))
+        if after_load:
+            after_load(day["run_date"], table)
     columns = "run_date date, responses bigint, inserted bigint, restated bigint, unchanged bigint, price_rows bigint, audit_rows bigint"
     return CatchUp(table, spark.createDataFrame(runs, columns))
 

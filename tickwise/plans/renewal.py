@@ -12,6 +12,7 @@ from tickwise.functions.columns import utc_date
 from tickwise.operators import ingest, sector_history as history, upsert
 from tickwise.operators.staging import stage_prices
 from tickwise.sinks.monthly import MonthlyTable, PriceTable
+from tickwise.sinks.store import publish_table
 from tickwise.sources import tables
 
 ENDS = "symbol string, trading_date date, close_price decimal(10,2), volume bigint"
@@ -49,8 +50,7 @@ class SectorHistory:
         newest, done = self.prices.last_load(), self.fact.last_load()
         if done == newest:
             return []
-        number = lambda folder: int(folder.split("/load=")[1].split("-")[0])
-        written = [m for m, folder in self.prices.month_folders().items() if done is None or number(folder) > done]
+        written = self.prices.months_since(done)
         self.ends.write(history.month_ends(stage_prices(self.prices.read(written), as_of)), load=newest)
         ends = self.ends.read()
         months = history.months_to_renew(written, ends)
@@ -69,6 +69,20 @@ def sector_history(spark: SparkSession, root: str) -> DataFrame:
     return history.sector_history(stage_prices(tables.stock_prices(spark, root), as_of), company_versions(spark, root), as_of)
 
 
+def historical_market_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The daily sector fact with the sector and shares known on each day, published as a table.
+
+    Sectors and share counts come from the landed overviews alone, each from
+    the newest one that states it.
+    """
+    as_of = as_of_time(spark)
+    staged = stage_prices(tables.stock_prices(spark, root), as_of)
+    fact = history.sector_history(staged, history.known_versions(tables.company_overviews(spark, root)), as_of)
+    ordered = fact.repartitionByRange("trading_date").sortWithinPartitions("trading_date", "sector")
+    name = "historical_market_metrics"
+    return publish_table(ordered, name, f"{run_dir(spark, name)}/{name}")
+
+
 def renewed_sector_history(spark: SparkSession, root: str) -> DataFrame:
     """The sector history after the week's daily loads, each of which renewed only the months that it changed."""
     folder, as_of = run_dir(spark, "sector_history"), as_of_time(spark)

@@ -51,6 +51,13 @@ def last_finished(spark: SparkSession, folder: str, before: int | None = None) -
     return next((path for _, _, path in sorted(found, reverse=True) if files.exists(path_of(f"{path}/_SUCCESS"))), None)
 
 
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` whose write was completed, sorted."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(entry.getPath().getParent().getName() for entry in found or [])
+
+
 def append_audit(records: DataFrame, path: str) -> bool:
     """Append audit records partitioned by endpoint; a failed write is reported, not raised."""
     try:
