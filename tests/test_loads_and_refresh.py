@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tickwise.operators import snapshots
+from tickwise.operators.marts import daily_changes, fact_market_metrics
+from tickwise.operators.staging import stage_prices
 from tickwise.plans import ingest, marts, snapshots as snapshot_jobs, store
 from tickwise.schemas import COMPANY_INFO, COMPANY_OVERVIEWS
 from tickwise.sinks.monthly import PriceTable
@@ -93,3 +95,25 @@ def test_marts_are_tables_for_other_sessions(spark, store_dir, tables_dir):
     for session in (spark, spark.newSession()):
         assert session.table("stg_daily_prices").count() == staged.count()
         assert session.table("stg_company_info").columns == marts.staged_companies(spark, tables_dir).columns
+
+
+def test_refresh_reports_the_sector_days_that_a_load_changed(spark, store_dir, tables_dir):
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    as_tuples = lambda prices: {
+        (r["trading_date"], r["sector"], r["symbol"], r["close_price"], r["prev_close"], r["volume"])
+        for r in daily_changes(stage_prices(prices, NOW), marts.staged_companies(spark, tables_dir)).where("prev_close is not null").collect()
+    }
+    changed = {tuple(r)[:3]: r for r in store.run_refresh(spark, tables_dir, f"{folder}/prices").collect()}
+    loaded = PriceTable(spark, f"{folder}/prices").read()
+    before, after = as_tuples(tables.stock_prices(spark, tables_dir)), as_tuples(loaded)
+    existing = {r[:2] for r in before}
+    want = {(*day, "restated" if day in existing else "new") for day in {r[:2] for r in before ^ after}}
+    assert set(changed) == want and {key[2] for key in want} == {"new", "restated"}
+    for (day, sector, _), row in list(changed.items())[:50]:
+        assert row["companies_after"] == sum(r[:2] == (day, sector) for r in after)
+        assert (row["companies_before"] or 0) == sum(r[:2] == (day, sector) for r in before)
+    rebuilt = fact_market_metrics(daily_changes(stage_prices(loaded, NOW), marts.staged_companies(spark, tables_dir)), NOW)
+    columns, rows = spark_rows(rebuilt)
+    published = spark.newSession().table("fact_market_metrics").select(*columns)
+    assert_same_rows(columns, spark_rows(published)[1], columns, rows, key=["trading_date", "sector"])
+    assert store.run_refresh(spark, tables_dir, f"{folder}/prices").count() == 0

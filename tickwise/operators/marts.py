@@ -127,7 +127,7 @@ def daily_changes(staged: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def fact_market_metrics(changes: DataFrame, as_of: datetime) -> DataFrame:
+def fact_market_metrics(changes: DataFrame, as_of: datetime, *more: F.Column) -> DataFrame:
     """How each sector did each day.
 
     Over rows with a previous close, per (trading_date, sector) with the
@@ -139,7 +139,8 @@ def fact_market_metrics(changes: DataFrame, as_of: datetime) -> DataFrame:
     ``daily_changes`` has one row per (symbol, date) and one sector per
     symbol, so counting rows counts distinct companies without a distinct
     aggregate; every aggregate here has a map-side partial step, so a sector
-    holding a large share of the rows is combined before the shuffle.
+    holding a large share of the rows is combined before the shuffle. ``more``
+    are further aggregates of the same rows.
     """
     rows = changes.where(F.col("prev_close").isNotNull())
     change_pct = F.when(
@@ -154,9 +155,35 @@ def fact_market_metrics(changes: DataFrame, as_of: datetime) -> DataFrame:
         F.sum("volume").alias("total_volume"),
         F.avg(change_pct).alias("avg_price_change_pct"),
         F.lit(as_of).alias("calculated_at"),
+        *more,
     )
 
 
+def sector_days(changes: DataFrame, as_of: datetime) -> DataFrame:
+    """The sector fact with ``bars_print``, an order-free checksum of the bars behind each row."""
+    bar = F.xxhash64("symbol", "close_price", "prev_close", "volume")
+    return fact_market_metrics(changes, as_of, F.sum(bar.cast("decimal(20,0)")).alias("bars_print"))
+
+
+def changed_sector_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of :func:`sector_days` that are new or rest on other bars than before, with their figures on both sides.
+
+    A new market cap alone is no change: it moves with every close, on all days.
+    """
+    figures = {"companies": "companies_count", "volume": "total_volume", "change_pct": "avg_price_change_pct"}
+    old = before.select(
+        F.col("trading_date").alias("_date"),
+        F.col("sector").alias("_sector"),
+        F.col("bars_print").alias("_print"),
+        *[F.col(c).alias(f"{name}_before") for name, c in figures.items()],
+    )
+    same_day = (F.col("trading_date") == F.col("_date")) & F.col("sector").eqNullSafe(F.col("_sector"))
+    pairs = [c for name, column in figures.items() for c in (F.col(f"{name}_before"), F.col(column).alias(f"{name}_after"))]
+    change = F.when(F.col("_date").isNull(), "new").otherwise("restated").alias("change")
+    other = F.col("_date").isNull() | (F.col("bars_print") != F.col("_print")) | (F.col("companies_count") != F.col("companies_before"))
+    return after.join(old, same_day, "left").where(other).select("trading_date", "sector", change, *pairs)
+
+
 # Reference SQL (DuckDB, over views named as the raw tables) used by the tests.
 AS_OF_SQL = "timestamptz '2024-07-01 18:30:00+00'"
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.config import as_of_time, run_dir
-from tickwise.operators import checks, marts, retention
+from tickwise.operators import checks, marts, retention, staging
+from tickwise.plans.ingest import run_daily_ingest
 from tickwise.plans.marts import staged_companies, staged_prices
 from tickwise.sinks import store
+from tickwise.sinks.monthly import PriceTable
 from tickwise.sources import tables
 
 RAW_BACKUP_TABLES = (
@@ -44,6 +46,34 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return spark.table("fact_market_metrics")
 
 
+def publish_marts(spark: SparkSession, root: str, prices: DataFrame, folder: str) -> DataFrame:
+    """Publish staging and both marts from the given prices; returns the fact's rows with the checksums of their bars."""
+    as_of = as_of_time(spark)
+    staged, companies = staging.stage_prices(prices, as_of), staged_companies(spark, root)
+    marts.sector_days(marts.daily_changes(staged, companies), as_of).write.parquet(f"{folder}/sector_days")
+    days = spark.read.parquet(f"{folder}/sector_days")
+    store.publish_layers(spark, folder, staged, companies, marts.dim_company(companies, staged, as_of), days, staging_tables=True)
+    return days
+
+
+def run_refresh(spark: SparkSession, root: str, price_dir: str) -> DataFrame:
+    """Load the landed responses into the price table at ``price_dir`` and bring the published marts up to date.
+
+    Returns the sector-days whose bars the load added or restated. The caps in
+    the fact follow the last closes, so both marts are written anew.
+    """
+    folder = run_dir(spark, "refresh_marts")
+    table = PriceTable.open(spark, price_dir, tables.stock_prices(spark, root))
+    before = publish_marts(spark, root, table.read(), f"{folder}/before")
+    loaded = run_daily_ingest(spark, root, raise_on_failure=False, price_dir=price_dir).prices
+    return marts.changed_sector_days(before, publish_marts(spark, root, loaded, f"{folder}/after"))
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """What one load changed in the published daily sector fact."""
+    return run_refresh(spark, root, f"{run_dir(spark, 'refreshed_prices')}/raw_stock_prices")
+
+
 def materialize_layers(spark: SparkSession, root: str) -> DataFrame:
     """Publish the layers; returns what was published with read-back counts."""
     return publish(spark, root, run_dir(spark, "materialize_layers"))
