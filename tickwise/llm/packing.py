@@ -20,8 +20,8 @@ from tickwise.llm.token_files import END_ID
 MAX_LENGTH = 2048
 BUCKETS = 16
 BATCH_TOKENS = 65_536
-#: Text that is encoded at once; the JVM needs memory for the ids at the same time.
-CUT_BYTES = 2_000_000
+#: Token ids that are handed to the JVM at once.
+SENT_TOKENS = 500_000
 
 
 def best_lengths(histogram: Mapping[int, int], buckets: int = BUCKETS) -> list[int]:
@@ -81,7 +81,7 @@ def _cutter(definition: str, max_length: int):
         task, seen = TaskContext.get().partitionId(), np.zeros(max_length + 1, np.int64)
         for batch in batches:
             free_memory()
-            for part in slices(batch, CUT_BYTES):
+            for part in slices(batch):
                 ids, begin = encoder(definition).encode(part.column(1))
                 ids = np.insert(ids.astype(np.int32), begin[1:], END_ID)
                 begin = begin + np.arange(len(begin))
@@ -98,7 +98,13 @@ def _cutter(definition: str, max_length: int):
                 nth[order] = seen[length[order]] + np.arange(len(length)) - first
                 seen += np.bincount(length, minlength=max_length + 1)
                 place = [pa.array(np.full(len(length), task)), pa.array(nth)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(length), *place, tokens], ["id", "piece", "length", "task", "nth", "tokens"])
+                names = ["id", "piece", "length", "task", "nth", "tokens"]
+                cut_up = pa.RecordBatch.from_arrays([*columns, pa.array(length), *place, tokens], names)
+                first = 0
+                while first < len(length):
+                    last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SENT_TOKENS, side="right")) - 1)
+                    yield cut_up.slice(first, last - first)
+                    first = last
         free_memory()
 
     return cut
