@@ -192,5 +192,6 @@ def token_digests(manifest: DataFrame) -> DataFrame:
     ``n_tokens`` and ``ids_crc32`` (of the ids as little-endian 32-bit integers).
     """
     files = manifest.select("path", "start")
-    spread = files.repartition(F.col("path"))
+    # A task for each file: without a number, adaptive execution would merge the short list into one task.
+    spread = files.repartitionByRange(max(1, files.count()), "start")
     return spread.mapInArrow(_digests, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
