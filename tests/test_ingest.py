@@ -10,8 +10,8 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.conftest import data_dir
-from tickwise.operators import ingest
-from tickwise.plans import ingest as ingest_jobs
+from tickwise.operators import ingest, snapshots
+from tickwise.plans import ingest as ingest_jobs, snapshots as snapshot_jobs
 from tickwise.sources import tables
 
 T0 = datetime(2024, 7, 2, 12, 0, tzinfo=timezone.utc)
@@ -316,3 +316,32 @@ def test_audit_matches_brute_force(spark, store_dir, folder):
         for r in ingest_jobs.audit_responses(spark, root).collect()
     }
     assert got == expected
+
+
+def test_copies_of_a_response_count_once(spark):
+    series = {"2024-06-03": bar(), "2024-06-04": bar(c="n/a")}
+    row = payload(1, "AAA", {"Meta Data": {"2. Symbol": "AAA"}, "Time Series (Daily)": series})
+    landed = frame(spark, [row, row, row]).repartition(3)
+    assert [r["date"] for r in ingest.flatten_daily_prices(landed).collect()] == [date(2024, 6, 3)]
+    assert [tuple(r) for r in ingest.rejected_price_rows(landed).collect()] == [(1, "AAA", "2024-06-04", "not_numeric")]
+    wanted = spark.createDataFrame([("AAA",)], "symbol string")
+    outcome = ingest.ingest_outcomes(wanted, landed, wanted).first()
+    assert (outcome["attempts"], outcome["success"]) == (1, True)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest_jobs.flatten_daily_prices,
+        ingest_jobs.rejected_price_rows,
+        ingest_jobs.split_price_bundle,
+        ingest_jobs.ingest_metrics,
+        ingest_jobs.upsert_preview,
+        snapshot_jobs.company_history,
+        lambda spark, root: snapshots.overview_load(tables.company_overviews(spark, root)),
+    ],
+)
+def test_no_shuffle_carries_response_texts(spark, capsys, job):
+    job(spark, data_dir("sf0.001")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(response|series|_obj)#", columns) for columns in shuffled)

@@ -6,7 +6,9 @@ responses, count their dates, split multi-symbol bundles, flatten series into
 typed bars (and return refused bars with a reason), and summarise each
 requested symbol's load. Everything works row by row on the JSON text;
 per-symbol choices are aggregates with a map-side partial step, so a symbol
-fetched many times is combined before any shuffle.
+fetched many times is combined before any shuffle. A response may have landed
+in several copies. They are parsed like any other, and what came out of them is
+made distinct, so the texts themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -36,11 +38,11 @@ NO_SAMPLE_NOTE = "No sample data available for "
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id.
+    """One row per payload_id, for results that keep the response texts.
 
     Rows sharing an id are copies, so a distinct over whole rows is the same
     and runs as a hash aggregate with a map-side step, without sorting the
-    response texts.
+    texts.
     """
     return payloads.distinct()
 
@@ -90,13 +92,15 @@ def _carriers(top_symbol: Column, top_series: Column, bundle: Column, top_when:
 
 
 def series_rows(payloads: DataFrame, include_bundles: bool = False) -> DataFrame:
-    """One row per (accepted response, series): payload_id, symbol, extracted_at, series text.
+    """One row per (accepted response row, series): payload_id, symbol, extracted_at, series text.
+
+    Copies of a response each give their series.
 
     The top-level series takes the metadata symbol, trimmed and upper-cased,
     or the landed symbol when the metadata has none. With ``include_bundles``
     each series under ``Additional Symbols`` is added under its own key.
     """
-    rows = with_status(distinct_payloads(payloads)).where(F.col("status") == "ok")
+    rows = with_status(payloads).where(F.col("status") == "ok")
     sym = F.coalesce(clean_symbol(meta_symbol(F.col("_obj"))), clean_symbol("symbol"))
     series = F.col("_obj")[SERIES_KEY]
     if not include_bundles:
@@ -169,8 +173,11 @@ def bar_entries(series: DataFrame) -> DataFrame:
     )
 
 
-def flatten_daily_prices(payloads: DataFrame, include_bundles: bool = False) -> DataFrame:
-    """Typed bars, one per accepted (payload_id, date) of every accepted response."""
+def accepted_bars(payloads: DataFrame, include_bundles: bool = False) -> DataFrame:
+    """Typed bars of every accepted response; copies of a response repeat them.
+
+    For merges that pick one bar per key anyway, which saves a shuffle.
+    """
     return (
         bar_entries(series_rows(payloads, include_bundles))
         .where(F.col("reason").isNull())
@@ -178,13 +185,19 @@ def flatten_daily_prices(payloads: DataFrame, include_bundles: bool = False) ->
     )
 
 
+def flatten_daily_prices(payloads: DataFrame, include_bundles: bool = False) -> DataFrame:
+    """Typed bars, one per accepted (payload_id, date) of every accepted response."""
+    return accepted_bars(payloads, include_bundles).distinct()
+
+
+def refused_bars(entries: DataFrame, *more: str) -> DataFrame:
+    """The refused among parsed entries, once each, with the first reason that applies."""
+    return entries.where(F.col("reason").isNotNull()).select(*more, "payload_id", "symbol", "date_key", "reason").distinct()
+
+
 def rejected_price_rows(payloads: DataFrame, include_bundles: bool = False) -> DataFrame:
     """The entries :func:`flatten_daily_prices` refuses, with the first reason that applies."""
-    return (
-        bar_entries(series_rows(payloads, include_bundles))
-        .where(F.col("reason").isNotNull())
-        .select("payload_id", "symbol", "date_key", "reason")
-    )
+    return refused_bars(bar_entries(series_rows(payloads, include_bundles)))
 
 
 def split_price_bundle(payloads: DataFrame, universe: DataFrame) -> DataFrame:
@@ -196,7 +209,7 @@ def split_price_bundle(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     extracted_at, then the larger payload_id. Symbols with no carrier get
     the note ``no data``.
     """
-    rows = with_status(distinct_payloads(payloads)).where(F.col("status") == "ok")
+    rows = with_status(payloads).where(F.col("status") == "ok")
     parsed = rows.select(
         "payload_id",
         "extracted_at",
@@ -257,8 +270,8 @@ def ingest_outcomes(universe: DataFrame, payloads: DataFrame, overviews: DataFra
     """Per requested symbol: daily attempts, whether a daily and an overview fetch
     succeeded, overall success and the first reason for failure."""
     daily = (
-        with_status(distinct_payloads(payloads))
-        .groupBy(clean_symbol("symbol").alias("symbol"))
+        classify_payloads(payloads)
+        .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("attempts"), F.bool_or(F.col("status") == "ok").alias("daily_ok"))
     )
     have_overview = overviews.select("symbol").distinct().withColumn("overview_ok", F.lit(True))

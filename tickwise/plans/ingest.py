@@ -82,7 +82,7 @@ def audit_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reduced_updates(spark: SparkSession, root: str, include_bundles: bool = False) -> DataFrame:
-    bars = ingest.flatten_daily_prices(tables.price_payloads(spark, root), include_bundles)
+    bars = ingest.accepted_bars(tables.price_payloads(spark, root), include_bundles)
     return upsert.reduce_updates(bars)
 
 
@@ -138,9 +138,7 @@ def run_daily_ingest(
     ingest.classify_payloads(landed).write.parquet(f"{folder}/classified")
     ingest.bar_entries(ingest.series_rows(landed, include_bundles=True)).write.parquet(f"{folder}/bars")
     bars = spark.read.parquet(f"{folder}/bars")
-    bars.where(F.col("reason").isNotNull()).select("payload_id", "symbol", "date_key", "reason").write.parquet(
-        f"{folder}/quarantine"
-    )
+    ingest.refused_bars(bars).write.parquet(f"{folder}/quarantine")
     updates = upsert.reduce_updates(bars.where(F.col("reason").isNull()))
     table = PriceTable.open(spark, price_dir or f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))
     prices = table.upsert(updates, as_of)
@@ -196,9 +194,7 @@ def run_catch_up_loads(
     parsed = ingest.bar_entries(ingest.series_rows(landed, include_bundles=True)).select("*", run_date)
     parsed.write.partitionBy("run_date").parquet(f"{folder}/bars")
     bars = spark.read.schema(parsed.schema).parquet(f"{folder}/bars")
-    bars.where(F.col("reason").isNotNull()).select("run_date", "payload_id", "symbol", "date_key", "reason").write.parquet(
-        f"{folder}/quarantine"
-    )
+    ingest.refused_bars(bars, "run_date").write.parquet(f"{folder}/quarantine")
     # One row per calendar day.
     days = landed.groupBy(run_date).agg(F.count_distinct("payload_id").alias("responses")).orderBy("run_date").collect()
     table = PriceTable.open(spark, price_dir or f"{folder}/raw_stock_prices", tables.stock_prices(spark, root))

@@ -88,7 +88,7 @@ def renewed_sector_history(spark: SparkSession, root: str) -> DataFrame:
     folder, as_of = run_dir(spark, "sector_history"), as_of_time(spark)
     company_versions(spark, root).write.parquet(f"{folder}/company_versions")
     versions = spark.read.parquet(f"{folder}/company_versions")
-    landed = ingest.flatten_daily_prices(tables.price_payloads(spark, root), include_bundles=True)
+    landed = ingest.accepted_bars(tables.price_payloads(spark, root), include_bundles=True)
     landed.withColumn("run_date", utc_date("extracted_at")).write.partitionBy("run_date").parquet(f"{folder}/bars")
     bars = spark.read.parquet(f"{folder}/bars")
     table = SectorHistory(spark, folder, tables.stock_prices(spark, root), versions, as_of)
