@@ -1,7 +1,7 @@
 """Licence texts and notices in documents, found by digest.
 
-A text is brought into one canonical form (case, punctuation, copyright lines
-and equivalent spellings do not matter) and its digest is looked up among the
+A text is brought into one canonical form (case, punctuation, line breaks,
+statements of copyright and equivalent spellings do not matter) and its digest is looked up among the
 digests of known licences. The whole document is looked up, and so is each of
 its lines, which is how short notices appear.
 """
@@ -120,15 +120,26 @@ KNOWN = (
 )
 
 
-#: A line that states a copyright, in canonical form, perhaps after the licence's title. Licence texts themselves
-#: speak of copyright holders, notices and so on; a line that starts with such words is part of the text.
-STATEMENT = (
-    r"^(?:[a-z0-9 ]{1,40}license (?:mit )?)?(?:copyright (?!(?:holders?|notices?|owners?|ownership|licenses?|laws?|interests?"
-    r"|statements?|disclaimers?|doctrines|treaty|patent|permission|resulting|line|and|or|of|on|are|if|also|like|those"
-    r"|the(?: software| library|$))(?: |$))|c [0-9]{4})"
+#: What follows a statement of copyright, in canonical form: the first words of a licence's text or notice.
+OPENINGS = (
+    "permission is hereby granted free",
+    "permission to use copy",
+    "redistribution and use in source",
+    "everyone is permitted to copy",
+    "permission is granted to copy",
+    "this software is provided as is without any express",
+    "licensed under the apache license",
+    "this program is free software",
+    "this library is free software",
+)
+#: Titles that may stand between a statement at a text's start and the licence.
+TITLES = ("gnu ", "apache license", "mozilla public license", "creative commons", "boost software license")
+#: Statements of copyright, those before a title first. Their length is bounded, so texts between them and a licence are not skipped.
+STATEMENTS = (
+    r"^(?:copyright|c [0-9]{4})\b.{0,400}?(?=\b(?:" + "|".join(TITLES) + "))",
+    r"\b(?:copyright|c [0-9]{4})\b.{0,400}?(?=\b(?:" + "|".join(OPENINGS) + "))",
+    r" copyright (?:c )?[0-9]{4}\b.{0,100}$",
 )
-#: Where the text begins if it follows the copyright on the same line.
-OPENING = r"(?:permission is hereby granted|permission to use copy|redistribution and use in source|everyone is permitted to copy).*"
 #: Wordings of BSD licences that name the owner of the software, and the one that stands for all.
 OWNERS = (
     (r"neither the names? of .{1,200}? nor the names? of (?:its|any|their|the) contributors", "neither the name of the owner nor its contributors"),
@@ -136,27 +147,34 @@ OWNERS = (
 )
 
 
+def one_spelling(text: Column) -> Column:
+    for other, one in EQUIVALENT.items():
+        text = F.replace(text, F.lit(other), F.lit(one))
+    return text
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form.
 
     Lower case; everything but letters and digits turned into single spaces;
-    equivalent spellings made one; empty lines and statements of copyright
-    left out.
+    equivalent spellings made one; empty lines left out.
     """
     text = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit("copyright ")), r"[^\p{L}\p{N}\n]+", " ")
-    for other, one in EQUIVALENT.items():
-        text = F.replace(text, F.lit(other), F.lit(one))
-    stated = lambda x: F.when(x.rlike(STATEMENT), F.regexp_extract(x, OPENING, 0)).otherwise(x)
-    lines = F.transform(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), stated)
-    return F.filter(lines, lambda x: (x != "") & (x != "all rights reserved"))
+    return F.filter(F.transform(F.split(one_spelling(text), "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def canonical_text(lines: Column) -> Column:
-    """The canonical lines as one text, in which the owner's name does not matter."""
-    text = F.array_join(lines, " ")
+    """The canonical lines as one text without statements of copyright, in which the owner's name does not matter.
+
+    Nothing here looks at where lines end. Spellings are made one again, as a
+    line may have ended inside one.
+    """
+    text = one_spelling(F.array_join(lines, " "))
+    for statement in STATEMENTS:
+        text = F.regexp_replace(text, statement, "")
     for owner, one in OWNERS:
         text = F.regexp_replace(text, owner, one)
-    return text
+    return F.trim(text)
 
 
 def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:

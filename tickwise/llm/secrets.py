@@ -57,12 +57,15 @@ def find_spans(text: str, tried: set[str]) -> list[tuple[str, int, int, str]]:
     if "hex" in tried:
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "model" in tried:
-        plain = list(spans)
-        spans += [
-            ("model", *m.span())
-            for m in LONG_RUN.finditer(text)
-            if not any(a < m.end() and m.start() < b for _, a, b in plain)
-        ]
+        # Both are in order of their starts, so one walk over the matches finds all overlaps.
+        plain = sorted((start, end) for _, start, end in spans)
+        at, reach = 0, 0
+        for m in LONG_RUN.finditer(text):
+            while at < len(plain) and plain[at][0] < m.end():
+                reach = max(reach, plain[at][1])
+                at += 1
+            if reach <= m.start():
+                spans.append(("model", *m.span()))
 
     def around(start: int, end: int) -> str:
         value = text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0")
