@@ -133,3 +133,13 @@ def test_random_loads_renew_only_what_they_change(spark):
         assert_same_rows(columns, got, columns, spark_rows(full)[1], key=KEY, label="after a load")
     assert table.catch_up(NOW) == []
     assert table.fact.read().where(F.col("sector") == "X").count() > 0
+
+
+def test_a_long_history_is_read_once_per_symbol(spark):
+    """No window frame runs from each bar to the end, which would take time in the square of a symbol's bars."""
+    bars = spark.createDataFrame([("A", date(2024, 1, 2), Decimal(1), 5)], "symbol string, trading_date date, close_price decimal(10,2), volume bigint")
+    versions = spark.createDataFrame([("A", date(2024, 3, 1), "X", 10)], "symbol string, valid_from date, sector string, shares_outstanding bigint")
+    for frame in (history.changes_as_of(bars, versions), history.known_versions(spark.createDataFrame([], COMPANY_OVERVIEWS))):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert "specifiedwindowframe" in plan and "currentrow$(), unboundedfollowing$()" not in plan
+    assert [r["sector"] for r in history.changes_as_of(bars, versions).collect()] == ["X"]

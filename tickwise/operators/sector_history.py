@@ -56,8 +56,8 @@ def known_versions(overviews: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("symbol").orderBy("valid_from")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    onward = order.rowsBetween(0, Window.unboundedFollowing)
-    known = [F.coalesce(F.last(c, True).over(so_far), F.first(c, True).over(onward)).alias(c) for c in names]
+    ever = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = [F.coalesce(F.last(c, True).over(so_far), F.first(c, True).over(ever)).alias(c) for c in names]
     return of_day.select("symbol", "valid_from", *known)
 
 
@@ -68,7 +68,9 @@ def changes_as_of(bars: DataFrame, versions: DataFrame) -> DataFrame:
     versions are laid into one sequence per symbol, in which each bar looks
     back to the last version: one shuffle, and no join by date range. Bars
     before the first version take that one, as nothing older is known. Bars
-    of symbols without a version are left out.
+    of symbols without a version are left out. The first version is looked up
+    over the whole sequence: a frame from each row onward would read a symbol's
+    remaining rows again for every bar.
     """
     version = F.struct("sector", "shares_outstanding").alias("version")
     lines = bars.select("symbol", F.col("trading_date").alias("day"), F.lit(1).alias("kind"), "close_price", "volume").unionByName(
@@ -77,7 +79,7 @@ def changes_as_of(bars: DataFrame, versions: DataFrame) -> DataFrame:
     order = Window.partitionBy("symbol").orderBy("day", "kind")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    onward = order.rowsBetween(0, Window.unboundedFollowing)
+    ever = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A version line has no close, which every bar has.
     seen = lines.select(
         "symbol",
@@ -86,7 +88,7 @@ def changes_as_of(bars: DataFrame, versions: DataFrame) -> DataFrame:
         "close_price",
         "volume",
         F.last("close_price", ignorenulls=True).over(earlier).alias("prev_close"),
-        F.coalesce(F.last("version", ignorenulls=True).over(so_far), F.first("version", ignorenulls=True).over(onward)).alias("version"),
+        F.coalesce(F.last("version", ignorenulls=True).over(so_far), F.first("version", ignorenulls=True).over(ever)).alias("version"),
     )
     valid = seen.where((F.col("kind") == 1) & F.col("version").isNotNull())
     cap = market_cap_of(F.col("close_price"), F.col("version.shares_outstanding"))
@@ -100,8 +102,10 @@ def sector_history(staged: DataFrame, versions: DataFrame, as_of: datetime) -> D
 
 def month_ends(bars: DataFrame) -> DataFrame:
     """Each symbol's last bar of each month."""
-    last = F.max_by(F.struct("trading_date", "close_price", "volume"), "trading_date").alias("last")
-    return bars.groupBy("symbol", F.date_format("trading_date", "yyyy-MM").alias("month")).agg(last).select("symbol", "last.*")
+    # Plain values keep this a hash aggregate; a struct would make it sort all bars.
+    last = [F.max_by(c, "trading_date").alias(c) for c in ("close_price", "volume")]
+    by_month = bars.groupBy("symbol", F.date_format("trading_date", "yyyy-MM").alias("month"))
+    return by_month.agg(F.max("trading_date").alias("trading_date"), *last).drop("month")
 
 
 def months_to_renew(written: list[str], ends: DataFrame) -> list[str]:

@@ -22,21 +22,22 @@ def stage_prices(raw: DataFrame, as_of: datetime) -> DataFrame:
     The de-duplication is an aggregate with a map-side partial step, so a
     heavily repeated key is collapsed before it is shuffled.
     """
+    return stage_keyed_prices(raw.where(F.col("close").isNotNull()).dropDuplicates(["symbol", "date"]), as_of)
+
+
+def stage_keyed_prices(bars: DataFrame, as_of: datetime) -> DataFrame:
+    """Staged daily prices of a table that holds one row per (symbol, date), which needs no shuffle."""
     stamp = F.lit(as_of)
-    return (
-        raw.where(F.col("close").isNotNull())
-        .dropDuplicates(["symbol", "date"])
-        .select(
-            "symbol",
-            F.col("date").alias("trading_date"),
-            to_price("open").alias("open_price"),
-            to_price("high").alias("high_price"),
-            to_price("low").alias("low_price"),
-            to_price("close").alias("close_price"),
-            F.col("volume").cast("bigint").alias("volume"),
-            stamp.alias("extracted_at"),
-            stamp.alias("transformed_at"),
-        )
+    return bars.where(F.col("close").isNotNull()).select(
+        "symbol",
+        F.col("date").alias("trading_date"),
+        to_price("open").alias("open_price"),
+        to_price("high").alias("high_price"),
+        to_price("low").alias("low_price"),
+        to_price("close").alias("close_price"),
+        F.col("volume").cast("bigint").alias("volume"),
+        stamp.alias("extracted_at"),
+        stamp.alias("transformed_at"),
     )
 
 

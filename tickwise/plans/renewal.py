@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwise.config import as_of_time, run_dir
 from tickwise.functions.columns import utc_date
 from tickwise.operators import ingest, sector_history as history, upsert
-from tickwise.operators.staging import stage_prices
+from tickwise.operators.staging import stage_keyed_prices, stage_prices
 from tickwise.sinks.monthly import MonthlyTable, PriceTable
 from tickwise.sinks.store import publish_table
 from tickwise.sources import tables
@@ -51,10 +51,10 @@ class SectorHistory:
         if done == newest:
             return []
         written = self.prices.months_since(done)
-        self.ends.write(history.month_ends(stage_prices(self.prices.read(written), as_of)), load=newest)
+        self.ends.write(history.month_ends(stage_keyed_prices(self.prices.read(written), as_of)), load=newest)
         ends = self.ends.read()
         months = history.months_to_renew(written, ends)
-        bars = stage_prices(self.prices.read(months), as_of)
+        bars = stage_keyed_prices(self.prices.read(months), as_of)
         self.fact.write(history.renewed_months(months, bars, ends, self.versions, as_of), load=newest)
         return months
 
