@@ -41,3 +41,18 @@ def test_portfolios_equal_a_replay(spark):
     columns, got = spark_rows(portfolio_tracking(spark.createDataFrame(trades + trades[:9], TRADE), staged))
     assert_same_rows(columns, got, COLUMNS, replay(trades, closes), key=COLUMNS[:2])
     assert portfolio_tracking(spark.createDataFrame([], TRADE), staged).count() == 0
+
+
+def test_holdings_over_months_are_not_shuffled_by_day(spark):
+    """One trade held for over three months, and another account's trades that set the valuation days."""
+    start = datetime(2024, 1, 30, 14, tzinfo=timezone.utc)
+    # Made-up trades: account 1 buys once; account 2 trades daily and holds nothing in between.
+    trades = [(0, 1, "A", start, 3, Decimal(2))]
+    trades += [(i, 2, "A", start + timedelta(days=i), 1 if i % 3 == 1 else -1, Decimal(1)) for i in range(1, 100) if i % 3]
+    closes = [("A", date(2024, 1, 2), Decimal(4)), ("A", date(2024, 3, 31), Decimal(5))]
+    staged = spark.createDataFrame(closes, "symbol string, trading_date date, close_price decimal(10,2)")
+    result = portfolio_tracking(spark.createDataFrame(trades, TRADE), staged)
+    columns, got = spark_rows(result)
+    assert_same_rows(columns, got, COLUMNS, replay(trades, closes), key=COLUMNS[:2])
+    shuffles = [line for line in result._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
+    assert shuffles and not any("valuation_date" in line.split("hashpartitioning(")[1].split(")")[0] and "symbol" in line for line in shuffles)
