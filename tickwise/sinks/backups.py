@@ -15,12 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators.upsert import KEY, VALUES
+from tickwise.operators.upsert import KEY, VALUES, by_key
 from tickwise.sinks.monthly import PRICE_COLUMNS, PriceTable
 from tickwise.sinks.store import finished_folders
 
 MANIFEST = "month string, source string, row_count bigint, checksum decimal(38,0)"
-COLUMNS = (*KEY, *VALUES, "created_at")
+STORED = (*VALUES, "created_at")
+COLUMNS = (*KEY, *STORED)
 
 
 class PriceBackups:
@@ -48,26 +49,37 @@ class PriceBackups:
         # A name of its own for each attempt: one that was cut off is never taken for this one.
         name = f"{len(names):09d}-{uuid.uuid4().hex[:12]}"
         now = table.read(moved).select(*COLUMNS)
-        changed = now.subtract(self._stored(names, moved)) if names else now
-        parted = changed.withColumn("month", table.month_of())
-        parted.repartitionByRange("month", *KEY).write.partitionBy("month").parquet(f"{self.folder}/bars/backup={name}")
+        changed = self._changed(now, names, moved, table) if names else table.arranged(now)
+        changed.write.partitionBy("month").parquet(f"{self.folder}/bars/backup={name}")
         prints = {month: (folders[month], *sums) for month, sums in month_prints(now).items()}
         lines = [(month, *line) for month, line in sorted({**known, **prints}.items())]
         self.spark.createDataFrame(lines, MANIFEST).coalesce(1).write.parquet(f"{self.folder}/manifests/{name}")
         return len(names)
 
-    def _stored(self, names: list[str], months: list[str] | None = None) -> DataFrame:
-        """The table as the last of the named backups found it. Loads never take a key away, so the newest bar of each key counts."""
+    def _bars(self, names: list[str]) -> DataFrame:
+        """All bars of the named backups, with the backup's number and the month."""
         folders = [f"{self.folder}/bars/backup={name}" for name in names]
         schema = f"{PRICE_COLUMNS}, backup string, month string"
         rows = self.spark.read.schema(schema).option("basePath", f"{self.folder}/bars").parquet(*folders)
-        if months is not None:
-            rows = rows.where(F.col("month").isin(months))
-        number = F.substring("backup", 1, 9).cast("int")
-        newest = rows.withColumn("number", number).groupBy(*KEY).agg(
-            *[F.max_by(c, "number").alias(c) for c in (*VALUES, "created_at")]
+        return rows.select(*COLUMNS, F.substring("backup", 1, 9).cast("int").alias("number"), "month")
+
+    def _changed(self, now: DataFrame, names: list[str], months: list[str], table: PriceTable) -> DataFrame:
+        """Bars of ``now`` that the named backups lack or hold otherwise, with their month.
+
+        Loads never take a key away, so each key's newest line is its bar of ``now``.
+        """
+        stored = self._bars(names).where(F.col("month").isin(months)).drop("month")
+        lines = now.withColumn("number", F.lit(len(names))).unionByName(stored)
+        earlier = F.when(F.col("number") < len(names), F.col("number"))
+        bars = by_key(lines, table.arranged).agg(
+            F.min("number").alias("first"),
+            *[F.max_by(c, "number").alias(c) for c in STORED],
+            *[F.max_by(c, earlier).alias(f"stored_{c}") for c in STORED],
         )
-        return newest.select(*COLUMNS)
+        differs = F.col("first") == len(names)
+        for c in STORED:
+            differs = differs | ~F.col(c).eqNullSafe(F.col(f"stored_{c}"))
+        return bars.where(differs).select(*COLUMNS, "month")
 
     def restore(self, number: int, path: str) -> PriceTable:
         """Write the table of backup ``number`` to the new folder ``path`` and check it against the manifest.
@@ -81,7 +93,9 @@ class PriceBackups:
         table = PriceTable(self.spark, path)
         if table.last_load() is not None:
             raise ValueError(f"{path} already holds a table")
-        table.write(self._stored(names), load=0)
+        # Loads never take a key away, so the newest bar of each key counts.
+        newest = by_key(self._bars(names), table.arranged).agg(*[F.max_by(c, "number").alias(c) for c in STORED])
+        table.write(newest, load=0, arranged=True)
         wanted = {month: line[1:] for month, line in self._manifest(names[-1]).items()}
         if month_prints(table.read()) != wanted:
             raise RuntimeError(f"the restored table differs from backup {number}")
